@@ -394,3 +394,35 @@ PROFILE_SQL = """SELECT count(*) AS rows, count(DISTINCT UniqueCarrier) AS carri
 HEADER_QUARANTINE_SQL = """SELECT count(*) AS rows_in,
   count(*) FILTER (WHERE ArrTime IS NOT NULL AND ArrTime <> 'ArrTime') AS rows_kept,
   count(*) FILTER (WHERE ArrTime IS NULL OR ArrTime = 'ArrTime') AS rows_dropped FROM flights"""
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming jobs
+
+
+def _stream_names(spark: SparkSession, job: str) -> tuple[str, str]:
+    schema = run_schema(job)
+    ensure_schema(spark, "spark_catalog", schema)
+    return schema, run_folder(spark, job)
+
+
+def flights_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed flight files into a table until all present files are consumed."""
+    from lakeshift.streaming.flights import ingest_stream
+    schema, folder = _stream_names(spark, "stream_ingest")
+    table = qualified("spark_catalog", schema, "flights_stream")
+    q = ingest_stream(spark, _flights_path(data_dir), table, f"{folder}/ingest", fmt="parquet")
+    q.awaitTermination()
+    return spark.read.table(table)
+
+
+def flights_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream flights into a table and keep the carrier-year summary current behind it."""
+    from lakeshift.streaming.flights import ingest_stream, summary_stream
+    schema, folder = _stream_names(spark, "summary_refresh")
+    table = qualified("spark_catalog", schema, "flights_stream")
+    summary = qualified("spark_catalog", schema, "flights_summary")
+    ingest_stream(spark, _flights_path(data_dir), table, f"{folder}/ingest",
+                  fmt="parquet").awaitTermination()
+    summary_stream(spark, table, summary, f"{folder}/summary").awaitTermination()
+    return spark.read.table(summary)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshift.sources.storage import stream_location
+
 # Flight record columns in file order, as (name, type); every column is nullable.
 FLIGHT_COLUMNS = [
     ("Year", "int"), ("Month", "int"), ("DayofMonth", "int"), ("DayOfWeek", "int"),
@@ -45,10 +47,16 @@ def read_flight_files(spark: SparkSession, path: str, fmt: str = "csv",
 
 def stream_flight_files(spark: SparkSession, path: str, fmt: str = "csv",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Incrementally read flight files as they land; files already present are included."""
+    """Incrementally read flight files as they land; files already present are included.
+
+    ``path`` is the landing folder (or a single landed file, watched through its folder).
+    """
+    folder, name = stream_location(spark, path)
     reader = spark.readStream.schema(FLIGHT_SCHEMA).format(fmt)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
     if fmt == "csv":
         reader = reader.option("header", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
+    return reader.load(folder)

@@ -38,3 +38,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark) + "/lakeshift/checkpoints")
     return df.checkpoint(eager=True)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder (through the cluster's file system, as Spark sees it)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream source needs a folder: a single file becomes its folder plus a name filter."""
+    if is_directory(spark, path):
+        return path, None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder, name
