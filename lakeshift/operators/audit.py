@@ -255,3 +255,24 @@ def policy_gate(jobs: DataFrame, violations: DataFrame) -> DataFrame:
     v = violations.agg(F.count_if(F.col("level") == "deny").alias("denies"),
                        F.count_if(F.col("level") == "warn").alias("warns"))
     return n.crossJoin(v).withColumn("passed", F.col("denies") == 0)
+
+
+def integration_checks(integrations: DataFrame, properties: DataFrame, volumes: DataFrame
+                       ) -> DataFrame:
+    """Rate catalog integrations ``(name, type, enabled)``, their properties
+    ``(integration, property, property_value)`` and external volumes ``(name, allow_writes)``
+    as PASS, WARN or FAIL by the first matching rule of each rule set.
+
+    Returns ``(object_type, name, property, status)``; ``property`` is NULL except for
+    property rows.
+    """
+    i = integrations.select(F.lit("integration").alias("object_type"), "name",
+                            F.lit(None).cast("string").alias("property"),
+                            first_matching_rule(integration_rules()).alias("status"))
+    p = properties.select(F.lit("property").alias("object_type"),
+                          F.col("integration").alias("name"), "property",
+                          first_matching_rule(property_rules()).alias("status"))
+    v = volumes.select(F.lit("volume").alias("object_type"), "name",
+                       F.lit(None).cast("string").alias("property"),
+                       first_matching_rule(volume_rules()).alias("status"))
+    return i.unionByName(p).unionByName(v)
