@@ -160,3 +160,14 @@ LEGACY_CAST_COMPARE_SQL = " UNION ALL ".join(
     ELSE ({c} % 65536 + 65536) % 65536 END AS SMALLINT) AS legacy,
   TRY_CAST({c} AS SMALLINT) AS safe
 FROM ridership WHERE {c} NOT BETWEEN -32768 AND 32767""" for c in BOARDINGS)
+
+
+def ridership_line_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-by-line matrix of mean daily total boardings; NULL where a line did not run.
+
+    One column per line (its name), besides ``year``; lines are found from the data.
+    """
+    df = ridership(spark, data_dir).withColumn("year", F.year("date"))
+    lines = [r[0] for r in df.select("skytrain_line").distinct().orderBy("skytrain_line")
+             .collect() if r[0] is not None]
+    return rd.pivot_mean(df, "year", "skytrain_line", "total_boardings", lines).orderBy("year")
