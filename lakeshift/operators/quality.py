@@ -271,7 +271,7 @@ def replicate(df: DataFrame, count_col: str) -> DataFrame:
     long as a hot row's count; memory stays bounded by the block size.
     """
     n = F.col(count_col)
-    blocks = df.withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"),
+    blocks = df.filter(n > 0).withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"),
                                                         F.ceil(n / _CHUNK).cast("bigint") - 1)))
     size = F.least(F.lit(_CHUNK).cast("bigint"), n - F.col("_blk") * _CHUNK)
     out = blocks.withColumn("_one", F.explode(F.sequence(F.lit(1).cast("bigint"), size)))
