@@ -15,7 +15,7 @@ from lakeshift.operators import flights as fl
 from lakeshift.operators import quality as q
 from lakeshift.sources.flights import FLIGHT_COLUMN_NAMES, FLIGHT_COLUMNS, read_flight_files
 from lakeshift.sources.storage import run_folder, run_schema
-from lakeshift.sources.tables import (ensure_schema, insert_typed, load, qualified,
+from lakeshift.sources.tables import (ensure_schema, insert_typed, load, qualified, read_table,
                                       sample_table, write_table)
 
 
@@ -425,4 +425,4 @@ def flights_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_stream(spark, _flights_path(data_dir), table, f"{folder}/ingest",
                   fmt="parquet").awaitTermination()
     summary_stream(spark, table, summary, f"{folder}/summary").awaitTermination()
-    return spark.read.table(summary)
+    return read_table(spark, summary)

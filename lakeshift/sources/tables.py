@@ -20,7 +20,9 @@ def read_files(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Scan a catalog table by name."""
+    """Scan a catalog table by name, refreshing its file listing first (another session, such
+    as a stream's batch writer, may have replaced its files)."""
+    spark.catalog.refreshTable(name)
     return spark.read.table(name)
 
 
@@ -61,6 +63,9 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "p
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
+    if mode == "overwrite":
+        # Readers planned before the overwrite must not keep the replaced file listing.
+        df.sparkSession.catalog.refreshTable(name)
 
 
 def sample_table(spark: SparkSession, source: DataFrame, target: str, n: int = 1000) -> DataFrame:
