@@ -474,8 +474,8 @@ def remap_rules(mapping: DataFrame, default_database: str | None = None) -> Data
     """
     m = mapping.select(F.lower(F.trim("old_name")).alias("old"),
                        F.trim("new_name").alias("new")).dropDuplicates(["old"])
-    chained = m.select(F.lower("new").alias("old"))
-    m = m.join(chained, "old", "left_anti")
+    olds = m.select(F.col("old").alias("_taken"))
+    m = m.join(olds, F.lower(m["new"]) == olds["_taken"], "left_anti")
     parts = F.split("old", r"\.")
     m = m.select("old", "new", F.element_at(parts, 2).alias("db"),
                  F.element_at(parts, 3).alias("tbl"), F.size(parts).alias("n"))
