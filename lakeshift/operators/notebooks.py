@@ -127,64 +127,82 @@ def _export_chunks(lines: Column, seps: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), k), chunk)
 
 
-def _ipynb_cells(content: Column) -> Column:
-    """Code cells of a Jupyter document at their position among all cells; invalid JSON gives
-    no cells."""
-    doc = F.try_parse_json(content)
-    entries = F.try_variant_get(doc, "$.cells", "array<variant>")
-
-    def one(e: Column, i: Column) -> Column:
-        src = F.try_variant_get(e, "$.source", "variant")
-        is_list = F.coalesce(F.schema_of_variant(src).startswith("ARRAY"), F.lit(False))
-        text = F.when(is_list, F.array_join(F.try_variant_get(src, "$", "array<string>"), ""))\
-            .otherwise(F.try_variant_get(src, "$", "string"))
-        lines = F.coalesce(split_lines(text), F.array().cast("array<string>"))
-        first = F.try_element_at(lines, F.lit(1))
-        lang = F.when(F.coalesce(strip(first).startswith("%sql"), F.lit(False)), "sql") \
-            .otherwise("python")
-        return F.struct(i.cast("int").alias("cell_index"), lang.alias("language"),
-                        lines.alias("lines"),
-                        F.try_variant_get(e, "$.cell_type", "string").alias("t"))
-
-    cells = F.filter(F.transform(entries, one), lambda c: F.coalesce(c["t"] == "code",
-                                                                     F.lit(False)))
-    return F.coalesce(F.transform(cells, lambda c: F.struct(
-        c["cell_index"].alias("cell_index"), c["language"].alias("language"),
-        c["lines"].alias("lines"))), F.array().cast(_CELL_TYPE))
+def _drop_final_empty(parts: Column) -> Column:
+    return F.when(F.try_element_at(parts, F.lit(-1)) == "", F.slice(parts, 1, F.size(parts) - 1)) \
+        .otherwise(parts)
+
+
+def _ipynb_language(lines: Column) -> Column:
+    first = F.try_element_at(lines, F.lit(1))
+    return F.when(F.coalesce(strip(first).startswith("%sql"), F.lit(False)), "sql") \
+        .otherwise("python")
 
 
 def nested_cells(sources: DataFrame) -> DataFrame:
     """One row per source with its ordered cells (see the module docstring).
 
-    Built in stages so that each intermediate array (lines, separator positions, chunks) is a
-    column computed once per row and then only referenced.
+    Built as a chain of projections so that every intermediate array (lines, separator
+    positions, Jupyter cell entries, their texts and lines) is a column computed once per row
+    and afterwards only referenced. Jupyter code cells keep their position among all entries;
+    invalid JSON gives no cells.
     """
-    parts = sources.select("path", "format", "content",
-                           F.split("content", LINE_BREAK, -1).alias("_parts"))
-    p = F.col("_parts")
-    lined = parts.select("path", "format", "content", F.when(
-        F.try_element_at(p, F.lit(-1)) == "", F.slice(p, 1, F.size(p) - 1)).otherwise(p).alias("_lines"))
+    fmt = F.col("format")
+    a = sources.select("path", "format", "content",
+                       F.split("content", LINE_BREAK, -1).alias("_parts"))
+    b = a.select("path", "format", "content", _drop_final_empty(F.col("_parts")).alias("_lines"),
+                 F.when(fmt == "ipynb", F.try_variant_get(F.try_parse_json("content"), "$.cells",
+                                                          "array<variant>")).alias("_entries"))
     seps = F.filter(F.transform("_lines", lambda l, i: F.when(strip(l) == CELL_SEPARATOR, i)),
                     lambda i: i.isNotNull())
-    marked = lined.select("path", "format", "content", "_lines", seps.alias("_seps"))
-    fmt = F.col("format")
+    entries = F.transform("_entries", lambda e, i: F.struct(
+        i.alias("idx"), F.try_variant_get(e, "$.cell_type", "string").alias("t"),
+        F.try_variant_get(e, "$.source", "variant").alias("src")))
+    c = b.select("path", "format", "_lines", seps.alias("_seps"), entries.alias("_nb"))
+
+    def text_of(x: Column) -> Column:
+        is_list = F.coalesce(F.schema_of_variant(x["src"]).startswith("ARRAY"), F.lit(False))
+        joined = F.array_join(F.try_variant_get(x["src"], "$", "array<string>"), "")
+        return F.when(is_list, joined).otherwise(F.try_variant_get(x["src"], "$", "string"))
+
+    code = F.transform(F.filter("_nb", lambda x: F.coalesce(x["t"] == "code", F.lit(False))),
+                       lambda x: F.struct(x["idx"].alias("idx"), text_of(x).alias("text")))
+    d = c.select("path", "format", "_lines", "_seps", code.alias("_nb"))
+    split = F.transform("_nb", lambda x: F.struct(
+        x["idx"].alias("idx"), F.split(F.coalesce(x["text"], F.lit("")), LINE_BREAK, -1)
+        .alias("parts")))
+    e = d.select("path", "format", "_lines", "_seps", split.alias("_nb"))
+    nb_cells = F.transform("_nb", lambda x: F.struct(
+        x["idx"].cast("int").alias("cell_index"), F.lit("python").alias("language"),
+        _drop_final_empty(x["parts"]).alias("lines")))
     sql_cell = F.array(F.struct(F.lit(0).alias("cell_index"), F.lit("sql").alias("language"),
                                 F.col("_lines").alias("lines")))
     raw_cells = (F.when(fmt == "sql", sql_cell)
-                 .when(fmt == "ipynb", _ipynb_cells(F.col("content")))
+                 .when(fmt == "ipynb", F.coalesce(nb_cells, F.array().cast(_CELL_TYPE)))
                  .otherwise(_export_chunks(F.col("_lines"), F.col("_seps")))).cast(_CELL_TYPE)
-    chunked = marked.select("path", "format", raw_cells.alias("_cells"))
-    export = ~fmt.isin("sql", "ipynb")
-    cells = F.transform("_cells", lambda c: F.struct(
-        c["cell_index"].alias("cell_index"),
-        F.when(export, _language_of(c["lines"])).otherwise(c["language"]).alias("language"),
-        c["lines"].alias("lines")))
-    return chunked.select("path", "format", cells.alias("cells"))
+    f = e.select("path", "format", raw_cells.alias("_cells"))
+    cells = F.transform("_cells", lambda x: F.struct(
+        x["cell_index"].alias("cell_index"),
+        F.when(fmt == "ipynb", _ipynb_language(x["lines"]))
+        .when(fmt == "sql", x["language"])
+        .otherwise(_language_of(x["lines"])).alias("language"),
+        x["lines"].alias("lines")))
+    return f.select("path", "format", cells.alias("cells"))
+
+
+def explode_rows(df: DataFrame, array: Column | str, alias: str, *keep) -> DataFrame:
+    """One row per element of ``array``, keeping the columns ``keep``.
+
+    ``explode_outer`` plus a NULL filter instead of ``explode``: for ``explode`` the optimizer
+    infers a non-empty-array filter and pushes it below the projections that build the array,
+    which would compute the array twice.
+    """
+    return df.select(*keep, F.explode_outer(array).alias(alias)) \
+        .filter(F.col(alias).isNotNull())
 
 
 def explode_cells(nested: DataFrame) -> DataFrame:
     """``(path, cell_index, language, lines)``, one row per cell."""
-    return nested.select("path", "format", F.explode("cells").alias("c")) \
+    return explode_rows(nested, "cells", "c", "path", "format") \
         .select("path", "format", "c.cell_index", "c.language", "c.lines")
 
 
@@ -279,8 +297,7 @@ def ansi_sites(lines: DataFrame) -> DataFrame:
     code = code_lines(lines).select("path", "cell_index", "language", "line_in_cell", "logical")
     m = with_matches(code, "logical", [p for _, _, p in ANSI_PATTERNS])
     hits = F.concat(*[_tagged(F.col(f"_m{i}"), c, k) for i, (c, k, _) in enumerate(ANSI_PATTERNS)])
-    x = m.select("path", "cell_index", "language", "line_in_cell", "logical",
-                 F.explode(hits).alias("h"))
+    x = explode_rows(m, hits, "h", "path", "cell_index", "language", "line_in_cell", "logical")
     return x.select("path", "cell_index", "language", "line_in_cell",
                     F.col("h.column").cast("int").alias("column"), "h.construct", "h.confidence",
                     _snippet(F.col("logical")).alias("snippet"))
@@ -296,7 +313,7 @@ def metastore_sites(lines: DataFrame) -> DataFrame:
     code = code_lines(lines).select("path", "cell_index", "line_in_cell", "logical")
     m = with_matches(code, "logical", METASTORE_PATTERNS)
     hits = F.concat(*[F.col(f"_m{i}") for i in range(len(METASTORE_PATTERNS))])
-    x = m.select("path", "cell_index", "line_in_cell", "logical", F.explode(hits).alias("h"))
+    x = explode_rows(m, hits, "h", "path", "cell_index", "line_in_cell", "logical")
     return x.select("path", "cell_index", "line_in_cell",
                     F.col("h.start").cast("int").alias("column"), F.col("h.text").alias("text"),
                     _snippet(F.col("logical")).alias("snippet"))
@@ -423,8 +440,8 @@ def mapping_draft(nested: DataFrame, catalog: str | None) -> DataFrame:
     same database and table under ``catalog`` (``TODO`` when unknown)."""
     names = F.flatten(F.transform(_non_md_text(F.col("cells")),
                                   lambda t: F.regexp_extract_all(t, F.lit(LEGACY_NAME), 0)))
-    found = nested.select(F.explode(F.array_distinct(F.transform(names, F.lower)))
-                          .alias("old_name")).distinct()
+    found = explode_rows(nested, F.array_distinct(F.transform(names, F.lower)), "old_name") \
+        .distinct()
     tail = F.regexp_replace("old_name", r"^hive_metastore\.", "")
     return found.select("old_name", F.concat(F.lit((catalog or "TODO") + "."), tail)
                         .alias("new_name"))
@@ -444,8 +461,7 @@ def shadowed_names(nested: DataFrame) -> DataFrame:
     texts = _non_md_text(F.col("cells"))
     found = F.flatten(F.transform(texts, lambda t: F.concat(
         *[F.regexp_extract_all(t, F.lit(p), 1) for p in SHADOW_PATTERNS])))
-    return nested.select("path", F.explode(F.array_distinct(F.transform(found, F.lower)))
-                         .alias("name"))
+    return explode_rows(nested, F.array_distinct(F.transform(found, F.lower)), "name", "path")
 
 
 # SQL keywords after which a two-part or bare name is a table reference.
@@ -527,7 +543,7 @@ def _line_keys(nested: DataFrame) -> DataFrame:
                            lambda k: F.array_join(F.slice(p, n - k + 1, k), "."))
 
     keys = F.array_distinct(F.flatten(F.transform(tokens, suffixes)))
-    return nested.select("path", F.explode(keys).alias("key"))
+    return explode_rows(nested, keys, "key", "path")
 
 
 def rules_per_source(nested: DataFrame, rules: DataFrame, shadowed: DataFrame) -> DataFrame:
@@ -577,7 +593,7 @@ def remap_lines(nested: DataFrame, mapping: DataFrame, default_database: str | N
     rules = remap_rules(mapping, default_database)
     per_src = rules_per_source(nested, rules, shadowed_names(nested))
     x = nested.join(per_src, "path", "inner")
-    cells = x.select("path", "rules", F.explode("cells").alias("c"))
+    cells = explode_rows(x, "cells", "c", "path", "rules")
     lines = cells.select("path", "rules", F.col("c.cell_index").alias("cell_index"),
                          F.posexplode("c.lines").alias("line_in_cell", "before"))
     out = lines.select("path", "cell_index", F.col("line_in_cell").cast("int"), "before",
@@ -612,11 +628,11 @@ def _sum_field(arr: Column, field: str) -> Column:
 
 def unmapped_refs(nested: DataFrame, mapping: DataFrame) -> DataFrame:
     """Distinct (cell, legacy name) pairs in non-md cells that no mapping entry covers."""
-    cells = nested.select("path", F.explode("cells").alias("c")) \
-        .filter(F.col("c.language") != "md")
-    refs = cells.select("path", F.col("c.cell_index").alias("cell_index"), F.explode(
-        F.array_distinct(F.regexp_extract_all(_cell_text(F.col("c")), F.lit(LEGACY_NAME), 0)))
-        .alias("reference"))
+    cells = explode_rows(nested, "cells", "c", "path").filter(F.col("c.language") != "md")
+    cells = cells.select("path", F.col("c.cell_index").alias("cell_index"),
+                         F.array_distinct(F.regexp_extract_all(_cell_text(F.col("c")),
+                                                               F.lit(LEGACY_NAME), 0)).alias("_r"))
+    refs = explode_rows(cells, "_r", "reference", "path", "cell_index")
     refs = refs.withColumn("name", F.lower("reference"))
     known = mapping.select(F.lower(F.trim("old_name")).alias("name"))
     return refs.join(known, "name", "left_anti").select("path", "cell_index", "name",
