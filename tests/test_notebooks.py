@@ -186,3 +186,27 @@ def test_readiness_findings_match_python(spark):
             if re.search(r.pattern, text):
                 want.append((path, idx, li + 1, r.rule_id))
     assert got == sorted(want)
+
+
+def test_read_sources_from_a_folder(spark):
+    import os
+    import tempfile
+    from lakeshift.sources.notebooks import read_sources
+    root = tempfile.mkdtemp(prefix="export-")
+    # Made-up export tree for the test.
+    files = {"a/nb.py": "# Notebook source\nx = 1\n", "a/B.SQL": "SELECT 1\n", "a/empty.py": "",
+             "a/readme.md": "doc", "_adhoc/tmp.py": "y = 2\n", "a/.hidden.py": "z = 3\n",
+             "a/__init__.py": ""}
+    for rel, text in files.items():
+        full = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w") as f:
+            f.write(text)
+    sources, skipped = read_sources(spark, root)
+    got = {r["path"].rsplit("/", 2)[-2] + "/" + r["path"].rsplit("/", 1)[-1]: (r["content"],
+                                                                               r["format"])
+           for r in sources.collect()}
+    assert got == {"a/nb.py": (files["a/nb.py"], "py"), "a/B.SQL": ("SELECT 1\n", "sql"),
+                   "a/empty.py": ("", "py")}
+    hidden = sorted(r["path"].rsplit("/", 1)[-1] for r in skipped.collect())
+    assert hidden == [".hidden.py", "__init__.py", "tmp.py"]
