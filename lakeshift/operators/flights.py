@@ -62,8 +62,12 @@ def add_audit_columns(df: DataFrame, include_time: bool = True,
 
 
 def header_passes() -> Column:
-    """The ``remove_header`` expectation: ArrTime is present and is not its own column name."""
-    return F.coalesce(F.col("ArrTime") != F.lit("ArrTime"), F.lit(False))
+    """The ``remove_header`` expectation: ArrTime is present and is not its own column name.
+
+    Written as two simple predicates so both reach the Parquet scan; for a NULL ArrTime the
+    conjunction is false, not NULL.
+    """
+    return F.col("ArrTime").isNotNull() & (F.col("ArrTime") != F.lit("ArrTime"))
 
 
 def flight_pipeline(raw: DataFrame) -> DataFrame:
@@ -114,13 +118,13 @@ def carrier_delay_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     delay sum and count), joined to carriers, then re-aggregated per description, so the mean
     is exact and no flight row crosses the join.
     """
-    clean = classify_delay(flights.filter(header_passes()))
-    delay = decimal_text("ArrDelay", "decimal(38,9)")
+    clean = classify_delay(flights.filter(header_passes())) \
+        .withColumn("_delay", decimal_text("ArrDelay", "decimal(38,9)"))
     per_code = clean.groupBy("UniqueCarrier").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("delay_type").alias("d"),
-        F.sum(delay).alias("s"),
-        F.count(delay).alias("k"),
+        F.sum("_delay").alias("s"),
+        F.count("_delay").alias("k"),
     )
     joined = per_code.join(carriers, per_code["UniqueCarrier"] == carriers["Code"], "left")
     out = joined.groupBy("Description").agg(

@@ -18,15 +18,16 @@ def spend_alerts(usage: DataFrame, as_of: dt.datetime, days: int = 7,
     """Per user and workspace over ``(as_of - days, as_of]``: spend, units and notebooks used,
     kept when spend is strictly above ``threshold``.
 
-    Records delivered twice share a ``record_id`` and are counted once. The time filter runs
-    first and reaches the scan; duplicates are removed with a shuffle on ``record_id`` (spread
-    evenly whatever the user), and the per-user totals then use partial aggregation, so a heavy
-    user adds one partial row per task. Money is summed as a decimal so the result does not
-    depend on row order.
+    Records delivered twice share a ``record_id`` and are identical, so they are removed by a
+    hash-based distinct over the columns the alert needs (partial distinct before the shuffle,
+    no sort). The time filter runs first and reaches the scan; the per-user totals then use
+    partial aggregation, so a heavy user adds one partial row per task. Money is summed as a
+    decimal so the result does not depend on row order.
     """
     start = as_of - dt.timedelta(days=days)
     window = usage.filter((F.col("ts") > _wall_clock(start)) & (F.col("ts") <= _wall_clock(as_of)))
-    once = window.dropDuplicates(["record_id"])
+    once = window.select("record_id", "user_email", "workspace_id", "notebook_path", "units",
+                         "cost").distinct()
     money = "decimal(38,12)"
     totals = once.groupBy("user_email", "workspace_id").agg(
         F.sum(F.col("cost").cast(money)).alias("cost_d"),
