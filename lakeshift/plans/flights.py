@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshift.functions.dates import date_from_parts, iso_weekday
 from lakeshift.functions.numbers import integer_text, narrow_integer, safe_div, safe_divide
 from lakeshift.operators import flights as fl
 from lakeshift.operators import quality as q
@@ -250,10 +251,8 @@ def flights_strict_numeric_cast(spark: SparkSession, data_dir: str) -> DataFrame
 def flights_safe_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar date from year, month and day (NULL when invalid) and a day-of-week check."""
     df = raw_flights(spark, data_dir)
-    ts = F.try_make_timestamp_ntz(F.col("Year"), F.col("Month"), F.col("DayofMonth"),
-                                  F.lit(0), F.lit(0), F.lit(0))
-    date = ts.cast("date")
-    iso_dow = F.weekday(F.col("flight_date")) + 1
+    date = date_from_parts("Year", "Month", "DayofMonth")
+    iso_dow = iso_weekday("flight_date")
     return (df.select("Year", "Month", "DayofMonth", "DayOfWeek", "UniqueCarrier", "FlightNum",
                       date.alias("flight_date"))
             .withColumn("dow_matches", F.col("DayOfWeek") == iso_dow))

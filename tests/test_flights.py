@@ -127,3 +127,21 @@ def test_delay_summary_laws(spark, data_root):
                 F.min("delayed_flights")).first()
     raw = spark.read.parquet(f"{d}/flights.parquet").filter(fl.header_passes()).count()
     assert agg[0] == raw and agg[1] >= 0 and agg[2] >= 0
+
+
+def test_relational_helpers_and_dates(spark):
+    from lakeshift.functions.dates import safe_date, safe_epoch
+    from lakeshift.operators import relational as rel
+    fact = spark.createDataFrame([("a",), ("a",), ("b",), ("z",), (None,)], "k string")
+    dim = spark.createDataFrame([("a", "A"), ("b", "B"), ("c", "C")], "code string, name string")
+    got = {r["name"]: r["count"] for r in
+           rel.count_by_dimension(fact, dim, "k", "code", "name").collect()}
+    assert got == {"A": 2, "B": 1}
+    notes = spark.createDataFrame([("a", "note")], "k string, note string")
+    ann = {r["k"]: (r["count"], r["note"]) for r in rel.annotate_counts(fact, notes, "k").collect()}
+    assert ann == {"a": (2, "note"), "b": (1, None), "z": (1, None), None: (1, None)}
+    texts = spark.createDataFrame([("2024-02-29",), ("2023-02-29",), ("N/A",), (None,)], "t string")
+    got = [r[0] for r in texts.select(safe_date("t", "yyyy-MM-dd")).collect()]
+    import datetime as dt
+    assert got == [dt.date(2024, 2, 29), None, None, None]
+    assert texts.select(safe_epoch("t")).first()[0] is not None
