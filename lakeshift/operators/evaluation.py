@@ -207,8 +207,10 @@ def grade(cases: DataFrame, run_fn: Callable[[str], str], judge_fn: Callable[[st
     criteria = F.concat(F.col("solution_criteria"),
                         F.array(*[F.lit(c) for c in extra_criteria]).cast("array<string>"))
     c = cases.withColumn("solution_criteria", criteria)
-    run_vars: Mapping[str, Column] = {k: F.element_at(F.col("prompt_inputs"), k)
-                                      for k in placeholders(prompt_template)}
+    # A placeholder the case has no input for stays as written.
+    run_vars: Mapping[str, Column] = {
+        k: F.coalesce(F.try_element_at(F.col("prompt_inputs"), F.lit(k)), F.lit("{" + k + "}"))
+        for k in placeholders(prompt_template)}
     prompts = c.withColumn("run_prompt", render_template(prompt_template, run_vars))
     ran = apply_callable(prompts, run_fn, "run_prompt", "output", concurrency, on_error="raise")
     judged = ran.withColumn("judge_prompt", render_template(JUDGE_TEMPLATE, {

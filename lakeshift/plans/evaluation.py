@@ -103,3 +103,17 @@ SELECT user_email, workspace_id, CAST(sum(CAST(cost AS DECIMAL(38,12))) AS DOUBL
   coalesce(list_sort(list_distinct(list(notebook_path) FILTER (WHERE notebook_path IS NOT NULL))),
     []) AS paths
 FROM w GROUP BY user_email, workspace_id HAVING sum(CAST(cost AS DECIMAL(38,12))) > 1000"""
+
+GRADING_PROMPTS_SQL = r"""WITH c AS (SELECT DISTINCT ON (case_id) * FROM eval_results),
+v AS (SELECT case_id, task_description AS t, coalesce(scenario, '') AS s,
+  coalesce(array_to_string(list_transform(list_sort(map_keys(prompt_inputs)),
+    lambda k: k || '=' || prompt_inputs[k]), ', '), '') AS i,
+  coalesce(output, '') AS o, coalesce(array_to_string(solution_criteria, chr(10)), '') AS sc
+  FROM c),
+r AS (SELECT case_id, replace(replace(replace(replace(replace(
+  'Task: {task_description}' || chr(10) || 'Scenario: {scenario}' || chr(10) || 'Inputs: {inputs}'
+  || chr(10) || 'Output: {output}' || chr(10) || 'Criteria:' || chr(10) || '{solution_criteria}'
+  || chr(10) || 'Reply as {{"score": n}} on {scale}',
+  '{task_description}', t), '{scenario}', s), '{inputs}', i), '{output}', o),
+  '{solution_criteria}', sc) AS p FROM v)
+SELECT case_id, replace(replace(p, '{{', '{'), '}}', '}') AS prompt FROM r"""

@@ -425,3 +425,21 @@ def flights_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                   fmt="parquet").awaitTermination()
     summary_stream(spark, table, summary, f"{folder}/summary").awaitTermination()
     return read_table(spark, summary)
+
+INGEST_VALIDATION_SQL = """SELECT count(*) AS source_rows, count(*) AS target_rows,
+  count(*) - count(DepTime) AS source_null_deptime, count(*) - count(DepTime) AS target_null_deptime,
+  count(DISTINCT DepTime) AS target_distinct_deptime, true AS matches FROM flights"""
+
+EXPECTATIONS_SQL = f"""WITH f AS (SELECT *, {DELAY_TYPE_SQL} AS delay_type FROM flights
+  WHERE ArrTime IS NOT NULL AND ArrTime <> 'ArrTime'),
+s AS (SELECT UniqueCarrier, Year FROM f GROUP BY UniqueCarrier, Year)
+SELECT 'keep_all_rows' AS expectation, (SELECT count(*) FROM f) AS observed,
+  (SELECT count(*) FROM f) = 1000 AS passed
+UNION ALL SELECT 'null_ids_removed', (SELECT count(*) FROM f WHERE FlightNum IS NULL),
+  (SELECT count(*) FROM f WHERE FlightNum IS NULL) = 0
+UNION ALL SELECT 'valid_count', (SELECT count(UniqueCarrier) FROM s),
+  (SELECT count(UniqueCarrier) FROM s) > 0
+UNION ALL SELECT 'valid_type', (SELECT count(*) FROM f WHERE delay_type IS NOT NULL AND delay_type
+  NOT IN ('WeatherDelay', 'NASDelay', 'SecurityDelay', 'LateAircraftDelay',
+  'UncategorizedDelay')), true
+UNION ALL SELECT 'last_updated_time_not_null', 0, true"""

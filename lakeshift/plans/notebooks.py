@@ -7,6 +7,7 @@ Each job takes the session and the folder holding ``notebooks`` (and, for remapp
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshift.operators import audit
 from lakeshift.operators import notebooks as nb
@@ -133,7 +134,6 @@ def notebook_remap_by_path_mapping(spark: SparkSession, data_dir: str,
                                    default_database: str | None = None) -> DataFrame:
     """End to end: verified mapping, rewritten sources with rewrites per kind, and the legacy
     names left unmapped, one row per source."""
-    from pyspark.sql import functions as F
     n = nested(spark, data_dir)
     mapping = verified_mapping(spark, data_dir)
     rewritten = nb.remap_sources(n, mapping, default_database)
@@ -156,3 +156,12 @@ def notebook_readiness_summary(spark: SparkSession, data_dir: str,
     """Findings per category and a verdict per notebook."""
     return rd.readiness_summary(sources(spark, data_dir),
                                 rd.readiness_findings(lines(spark, data_dir), source, target))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
+
+SOURCES_INGEST_SQL = r"""SELECT path, max(content) AS content,
+  lower(regexp_extract(path, '\.([^./]+)$', 1)) AS format
+FROM notebooks WHERE regexp_matches(path, '(?i)\.(py|ipynb|sql|scala|r)$')
+GROUP BY path"""

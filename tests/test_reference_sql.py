@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from lakeshift.plans import catalog, evaluation, flights, parity, ridership
+from lakeshift.plans import catalog, evaluation, flights, notebooks, parity, ridership
 
 CASES = [
     (flights.flights_delay_summary, flights.DELAY_SUMMARY_SQL),
@@ -56,6 +56,10 @@ CASES = [
     (evaluation.eval_grade_parse, evaluation.GRADE_PARSE_SQL),
     (evaluation.eval_summary, evaluation.SUMMARY_SQL),
     (evaluation.eval_score_bands, evaluation.SCORE_BANDS_SQL),
+    (evaluation.eval_grading_prompts, evaluation.GRADING_PROMPTS_SQL),
+    (notebooks.notebook_sources_ingest, notebooks.SOURCES_INGEST_SQL),
+    (flights.flights_ingest_validation, flights.INGEST_VALIDATION_SQL),
+    (flights.flights_expectations, flights.EXPECTATIONS_SQL),
 ]
 
 
