@@ -135,3 +135,12 @@ def test_match_by_path(spark):
           None)], TABLES)
     got = [tuple(r) for r in audit.match_by_path(t).collect()]
     assert got == [("hive_metastore.a.t", "lakehouse.a.t", "/p/1")]
+
+
+def test_policy_gate_blocks_deployment(spark, sf001):
+    import pytest
+    from lakeshift.plans import catalog
+    gate = catalog.job_policy_gate(spark, sf001).first()
+    if not gate["passed"]:
+        with pytest.raises(catalog.DeploymentBlocked):
+            catalog.job_policy_gate(spark, sf001, enforce=True)
