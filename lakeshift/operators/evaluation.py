@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshift.functions.templates import placeholders, render_template
+from lakeshift.sources.storage import cut_lineage
 
 # Variant type names of JSON numbers.
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
@@ -213,6 +214,9 @@ def grade(cases: DataFrame, run_fn: Callable[[str], str], judge_fn: Callable[[st
         for k in placeholders(prompt_template)}
     prompts = c.withColumn("run_prompt", render_template(prompt_template, run_vars))
     ran = apply_callable(prompts, run_fn, "run_prompt", "output", concurrency, on_error="raise")
+    # Keep the outputs in the shared checkpoint folder: a lost executor must not make Spark
+    # call the prompt under test again while the judge runs.
+    ran = cut_lineage(ran)
     judged = ran.withColumn("judge_prompt", render_template(JUDGE_TEMPLATE, {
         "task_description": F.col("task_description"),
         "inputs": flatten_inputs(F.col("prompt_inputs"), "=", ", "),

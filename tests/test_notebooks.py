@@ -210,3 +210,36 @@ def test_read_sources_from_a_folder(spark):
                    "a/empty.py": ("", "py")}
     hidden = sorted(r["path"].rsplit("/", 1)[-1] for r in skipped.collect())
     assert hidden == [".hidden.py", "__init__.py", "tmp.py"]
+
+
+def test_ansi_sample_counts(spark):
+    # A made-up notebook for the test with four casts in three cells, one date parse, one div,
+    # one insert and one quoted number; an existing try_cast is not a site.
+    text = "\n".join([
+        "# Notebook source",
+        "# COMMAND ----------",
+        "# MAGIC %sql",
+        "# MAGIC SELECT CAST(zone_raw AS INT), cast(fare_text AS DECIMAL(10,2)) FROM raw_taps",
+        "# COMMAND ----------",
+        "df = spark.sql(\"SELECT CAST(card_serial AS BIGINT), try_cast(x AS INT) FROM t\")",
+        "# COMMAND ----------",
+        "# MAGIC %sql",
+        "# MAGIC SELECT cast(total_taps AS SMALLINT), to_date(tap_day, 'yyyy-MM-dd') FROM t",
+        "# MAGIC SELECT total_taps div active_vehicles FROM t",
+        "# MAGIC INSERT INTO routes_typed SELECT * FROM t",
+        "# MAGIC SELECT 10 * '1.05' FROM t",
+        "",
+    ])
+    df = spark.createDataFrame([("/ws/sample.py", text)], "path string, content string")
+    nested = nb.nested_cells(nb.notebook_sources(df))
+    sites = nb.ansi_sites(nb.explode_lines(nb.explode_cells(nested)))
+    counts = {r["construct"]: r["sites"] for r in nb.ansi_site_counts(sites).collect()}
+    assert counts == {"EXPLICIT_CAST": 4, "DATE_PARSE": 1, "INT_DIVISION": 1, "INSERT_TYPED": 1,
+                      "IMPLICIT_NUMERIC": 1}
+    rewritten = nb.try_cast_rewrite(nested).first()
+    assert rewritten["sites"] == 4
+    cells_changed = {r["cell_index"] for r in
+                     nb.changed_lines(nb.explode_lines(nb.explode_cells(nested))).collect()}
+    assert cells_changed == {1, 2, 3}
+    injected = nb.inject_legacy_flag(nested).first()
+    assert injected["cells"] == 5
