@@ -467,8 +467,6 @@ def shadowed_names(nested: DataFrame) -> DataFrame:
 # SQL keywords after which a two-part or bare name is a table reference.
 TABLE_KEYWORDS = ["from", "join", "into", "update", "table"]
 _KW = r"(\b(?:" + "|".join(TABLE_KEYWORDS) + r")\s+)"
-# Kinds of reference a remap rewrites, in the order they are tried for one mapping entry.
-REMAP_KINDS = ["fully_qualified", "two_part", "two_part", "unqualified"]
 
 
 def _regex_literal(name: Column) -> Column:

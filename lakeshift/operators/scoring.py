@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from lakeshift.functions.numbers import ratio
 from lakeshift.operators import notebooks as nb
 
-CATEGORIES = ["ansi", "metastore"]
-
-
 def latest_runs(runs: DataFrame) -> DataFrame:
     """One report per run name: the latest ``finished_at``, ties to the greatest result state.
 

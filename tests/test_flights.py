@@ -145,3 +145,20 @@ def test_relational_helpers_and_dates(spark):
     import datetime as dt
     assert got == [dt.date(2024, 2, 29), None, None, None]
     assert texts.select(safe_epoch("t")).first()[0] is not None
+
+
+def test_cast_variants_and_runtime_versions(spark):
+    from lakeshift.functions.numbers import coerce_numeric, safe_cast, strict_cast
+    from lakeshift.operators.readiness import runtime_version
+    df = spark.createDataFrame([("12",), ("N/A",), ("1.9",)], "v string")
+    assert [r[0] for r in df.select(safe_cast("v", "int")).collect()] == [12, None, None]
+    assert [r[0] for r in df.select(coerce_numeric("v")).collect()] == [12.0, None, 1.9]
+    with pytest.raises(Exception):
+        df.select(strict_cast("v", "int")).collect()
+    lenient = with_legacy_semantics(df, {"c": F.col("v").cast("int")})
+    assert [r["c"] for r in lenient.collect()] == [12, None, 1]
+    rt = spark.createDataFrame([("10.4.x-scala2.12",), ("16.4 LTS",), ("7.3",)], "v string")
+    got = [r[0] for r in rt.select(runtime_version("v")).collect()]
+    assert got == [[[3, 2], [3, 8]], [[3, 5], [3, 12]], None]
+    cmp = rt.select(runtime_version("v")[1] > F.array(F.lit(3), F.lit(9))).collect()
+    assert [r[0] for r in cmp] == [False, True, None]

@@ -161,3 +161,15 @@ def test_null_counts_and_compare(spark):
     cmp = {r["column_name"]: (r["old_count"], r["new_count"], r["equal"])
            for r in q.null_count_compare(old, new).collect()}
     assert cmp == {"p": (1, 0, False), "q": (1, 0, False), "*": (2, 1, False)}
+
+
+def test_row_count_and_null_rate_parity(spark):
+    df = spark.createDataFrame([(1, None), (2, "x"), (3, "y"), (4, None)], "a int, b string")
+    r = q.row_count_parity(df, 5, tol=1).first()
+    assert (r["rows"], r["ok"]) == (4, True)
+    assert q.row_count_parity(df, 6).first()["ok"] is False
+    rates = {x["column_name"]: (x["null_rate"], x["ok"]) for x in
+             q.null_rate_parity(df, {"a": 0.0, "b": 0.4, "c": 0.0}, tol=0.05).collect()}
+    assert rates == {"a": (0.0, True), "b": (0.5, False), "c": (None, False)}
+    empty = q.null_rate_parity(df.filter("false"), {"a": 0.0}).first()
+    assert empty["null_rate"] is None and empty["ok"] is False
