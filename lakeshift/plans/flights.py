@@ -14,6 +14,7 @@ from lakeshift.functions.dates import date_from_parts, iso_weekday
 from lakeshift.functions.numbers import integer_text, narrow_integer, safe_div, safe_divide
 from lakeshift.operators import flights as fl
 from lakeshift.operators import quality as q
+from lakeshift.operators.relational import lookup
 from lakeshift.sources.flights import FLIGHT_COLUMN_NAMES, FLIGHT_COLUMNS, read_flight_files
 from lakeshift.sources.storage import run_folder, run_schema
 from lakeshift.sources.tables import (ensure_schema, insert_typed, load, qualified, read_table,
@@ -219,6 +220,17 @@ def flights_counts_with_carrier(spark: SparkSession, data_dir: str) -> DataFrame
     return fl.counts_with_carrier(raw_flights(spark, data_dir), load(spark, data_dir, "carriers"))
 
 
+def flights_with_carrier_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every classified flight with its carrier description (left join on the exact code).
+
+    The carrier list is tiny, so Spark broadcasts it from its measured size; with a large
+    dimension the same plan becomes a shuffle join.
+    """
+    flights = fl.classify_delay(raw_flights(spark, data_dir))
+    carriers = load(spark, data_dir, "carriers").select("Code", "Description")
+    return lookup(flights, carriers, "UniqueCarrier", "Code").drop("Code")
+
+
 def carrier_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per carrier description: total, delayed, and mean arrival delay; largest first."""
     return fl.carrier_delay_report(raw_flights(spark, data_dir),
@@ -342,6 +354,9 @@ FROM flights WHERE UniqueCarrier = 'V8' AND Year BETWEEN 2020 AND 2022"""
 COUNT_BY_CARRIER_NAME_SQL = """SELECT c.Description, count(*) AS flights
 FROM flights f JOIN carriers c ON f.UniqueCarrier = c.Code GROUP BY c.Description"""
 
+WITH_CARRIER_NAME_SQL = f"""SELECT f.*, {DELAY_TYPE_SQL} AS delay_type, c.Description
+FROM flights f LEFT JOIN carriers c ON f.UniqueCarrier = c.Code"""
+
 COUNTS_WITH_CARRIER_SQL = """WITH n AS (SELECT UniqueCarrier, count(*) AS flights FROM flights
   GROUP BY UniqueCarrier)
 SELECT n.UniqueCarrier, n.flights, c.Description FROM n LEFT JOIN carriers c

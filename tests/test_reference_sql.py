@@ -20,6 +20,7 @@ CASES = [
     (flights.flights_select_where, flights.SELECT_WHERE_SQL),
     (flights.flights_header_quarantine, flights.HEADER_QUARANTINE_SQL),
     (flights.carrier_delay_report, flights.CARRIER_DELAY_REPORT_SQL),
+    (flights.flights_with_carrier_name, flights.WITH_CARRIER_NAME_SQL),
     (flights.flights_count_by_carrier_name, flights.COUNT_BY_CARRIER_NAME_SQL),
     (flights.flights_counts_with_carrier, flights.COUNTS_WITH_CARRIER_SQL),
     (flights.flights_safe_numeric_cast, flights.SAFE_NUMERIC_CAST_SQL),
