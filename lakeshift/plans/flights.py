@@ -422,11 +422,16 @@ def _stream_names(spark: SparkSession, job: str) -> tuple[str, str]:
 
 def flights_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed flight files into a table until all present files are consumed."""
-    from lakeshift.streaming.flights import ingest_stream
+    from lakeshift.streaming.flights import dropped_headers, ingest_stream
     schema, folder = _stream_names(spark, "stream_ingest")
     table = qualified("spark_catalog", schema, "flights_stream")
     q = ingest_stream(spark, _flights_path(data_dir), table, f"{folder}/ingest", fmt="parquet")
     q.awaitTermination()
+    # Keep the expectation's account next to the table: rows dropped by remove_header.
+    dropped = spark.createDataFrame([(q.id, dropped_headers(q))],
+                                    "query_id string, dropped_remove_header bigint")
+    write_table(dropped, qualified("spark_catalog", schema, "flights_stream_expectations"),
+                mode="append")
     return spark.read.table(table)
 
 
