@@ -173,3 +173,12 @@ def test_row_count_and_null_rate_parity(spark):
     assert rates == {"a": (0.0, True), "b": (0.5, False), "c": (None, False)}
     empty = q.null_rate_parity(df.filter("false"), {"a": 0.0}).first()
     assert empty["null_rate"] is None and empty["ok"] is False
+
+
+@pytest.mark.parametrize("table", ["ridership", "carriers", "bundle_jobs", "eval_results",
+                                   "flights"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_checksum_of_given_tables_matches_python(spark, data_root, folder, table):
+    df = spark.read.parquet(f"{data_root}/{folder}/{table}.parquet")
+    rows = [tuple(r) for r in df.collect()]
+    assert q.table_checksum(df).first()[0] == _python_checksum(rows, df.columns)
