@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshift.functions.legacy import with_legacy_semantics
+from lakeshift.functions.numbers import wrap_to_smallint
 from lakeshift.operators import quality as q
 from lakeshift.operators import ridership as rd
 from lakeshift.sources.storage import run_schema
@@ -98,17 +98,19 @@ def ridership_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 def ridership_legacy_cast_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a lenient SMALLINT cast of boardings differs from the safe NULL-on-overflow cast.
 
-    Only overflowing values differ, so rows are filtered to those first (a pushed-down range
-    check); the lenient cast is then built with ANSI mode off.
+    Only overflowing values differ, so cells are filtered to those first. The lenient result is
+    computed with integer arithmetic (the low 16 bits as two's complement), which is what a
+    cast with ANSI mode off gives (see ``with_legacy_semantics``) without touching the
+    session's settings while other queries run.
     """
     df = ridership(spark, data_dir)
     cells = df.select("station", "date", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in BOARDINGS
     ])).alias("cell")).select("station", "date", "cell.*")
     over = cells.filter(~F.col("value").between(-32768, 32767))
-    out = with_legacy_semantics(over, {"legacy": F.col("value").cast("smallint")})
-    return out.select("station", "date", "column_name", "value", "legacy",
-                      F.col("value").try_cast("smallint").alias("safe"))
+    return over.select("station", "date", "column_name", "value",
+                       wrap_to_smallint("value").alias("legacy"),
+                       F.col("value").try_cast("smallint").alias("safe"))
 
 
 # ---------------------------------------------------------------------------------------------
