@@ -63,21 +63,25 @@ class Expectation:
     passes: "callable"
 
 
-def expectation_report(checks: list[tuple[DataFrame, list[Expectation]]]) -> DataFrame:
-    """Evaluate expectations, one aggregation per checked DataFrame, into rows
-    ``(expectation, observed, passed)`` in the given order."""
+def expectation_report(checks: list[tuple[DataFrame, list[Expectation]]],
+                       order: list[str] | None = None) -> DataFrame:
+    """Evaluate expectations into rows ``(expectation, observed, passed)``.
+
+    Each checked DataFrame is scanned once: all its expectations are one aggregation. Rows come
+    out in ``order`` (expectation names) when given, else in the order listed.
+    """
+    names = order or [e.name for _, exps in checks for e in exps]
+    pos = {n: i for i, n in enumerate(names)}
     parts = []
-    order = 0
     for df, exps in checks:
         aggs = [e.observed.cast("bigint").alias(f"o{i}") for i, e in enumerate(exps)]
         one = df.agg(*aggs)
         rows = []
         for i, e in enumerate(exps):
             obs = F.col(f"o{i}")
-            rows.append(F.struct(F.lit(order).alias("pos"), F.lit(e.name).alias("expectation"),
-                                 obs.alias("observed"),
+            rows.append(F.struct(F.lit(pos[e.name]).alias("pos"),
+                                 F.lit(e.name).alias("expectation"), obs.alias("observed"),
                                  F.coalesce(e.passes(obs), F.lit(False)).alias("passed")))
-            order += 1
         parts.append(one.select(F.explode(F.array(*rows)).alias("r")).select("r.*"))
     out = parts[0]
     for p in parts[1:]:

@@ -92,23 +92,23 @@ def flight_expectations(ingested: DataFrame, summary: DataFrame, expected_rows:
                         ) -> DataFrame:
     """The flight job's five named expectations over the ingested table and its summary."""
     valid_types = F.col("delay_type").isin(*fl.DELAY_TYPES)
-    rows_checks = [
+    row_checks = [
         q.Expectation("keep_all_rows", F.count(F.lit(1)), lambda o: o == expected_rows),
         q.Expectation("null_ids_removed", F.count_if(F.col("FlightNum").isNull()),
                       lambda o: o == 0),
-    ]
-    summary_checks = [
-        q.Expectation("valid_count", F.count("UniqueCarrier"), lambda o: o > 0),
-    ]
-    type_checks = [
         q.Expectation("valid_type",
                       F.count_if(F.col("delay_type").isNotNull() & ~valid_types),
                       lambda o: o == 0),
         q.Expectation("last_updated_time_not_null",
                       F.count_if(F.col("last_updated_time").isNull()), lambda o: o == 0),
     ]
-    return q.expectation_report([(ingested, rows_checks), (summary, summary_checks),
-                                 (ingested, type_checks)])
+    summary_checks = [
+        q.Expectation("valid_count", F.count("UniqueCarrier"), lambda o: o > 0),
+    ]
+    return q.expectation_report(
+        [(ingested, row_checks), (summary, summary_checks)],
+        order=["keep_all_rows", "null_ids_removed", "valid_count", "valid_type",
+               "last_updated_time_not_null"])
 
 
 def flights_expectations(spark: SparkSession, data_dir: str, expected_rows: int = 1000,
