@@ -1,0 +1,80 @@
+"""Randomly assembled notebooks (seeded) checked against the plain-Python statement of the rules.
+
+Lines are drawn from fragments that exercise separators with stray white space, magic prefixes,
+bare magic lines, comments, casts in every spelling, quoted numbers, legacy names, line breaks of
+all three kinds and Unicode word characters.
+"""
+
+from __future__ import annotations
+
+import json
+import random
+
+import pytest
+
+from lakeshift.operators import notebooks as nb
+from tests import notebook_brute as brute
+
+FRAGMENTS = [
+    "# COMMAND ----------", "  # COMMAND ----------\t", "# Notebook source", "# MAGIC %sql",
+    "# MAGIC %md", "# MAGIC %r", "# MAGIC %run ./other", "# MAGIC", "# MAGIC ", "",
+    "   ", "x = CAST(a AS INT) + cast (b as int)", "y = try_cast(c as int)", "éCAST(z)",
+    "# MAGIC SELECT Cast(x AS BIGINT), to_date(d) FROM hive_metastore.db.t",
+    "-- cast(in a comment)", "# cast(in a comment)", "v = a div b", "w = '12' * 3",
+    "INSERT  OVERWRITE t SELECT 1", "USE `hive_metastore`", "q = hive_metastore . Db . T1",
+    "spark.sql('select * from `hive_metastore`.`s`.`t`')", "%sql", "%md heading",
+    "k = unix_timestamp (s) - \"3.5\"", "df.write.saveAsTable('x')",
+]
+
+
+def _random_notebook(rng: random.Random, i: int) -> tuple[str, str]:
+    n = rng.randint(0, 25)
+    lines = [rng.choice(FRAGMENTS) for _ in range(n)]
+    breaks = [rng.choice(["\n", "\r\n", "\r"]) for _ in range(n)]
+    text = "".join(line + br for line, br in zip(lines, breaks))
+    if text and rng.random() < 0.3:
+        text = text.rstrip("\r\n")
+    kind = rng.choice(["py", "PY", "sql", "scala", "r", "ipynb"])
+    if kind == "ipynb":
+        cells = [{"cell_type": rng.choice(["code", "markdown", "raw"]),
+                  "source": rng.choice([text.splitlines(True), text])}
+                 for _ in range(rng.randint(0, 4))]
+        text = json.dumps({"cells": cells}) if rng.random() < 0.9 else text
+    return f"/ws/random/nb_{i:04d}.{kind}", text
+
+
+@pytest.fixture(scope="module")
+def corpus(spark):
+    rng = random.Random(20270110)
+    rows = [_random_notebook(rng, i) for i in range(300)]
+    df = spark.createDataFrame(rows, "path string, content string")
+    return rows, nb.nested_cells(nb.notebook_sources(df)).cache()
+
+
+def _same(df, expected):
+    assert sorted(tuple(r) for r in df.collect()) == sorted(tuple(e) for e in expected)
+
+
+def test_cells(corpus):
+    rows, nested = corpus
+    got = sorted((r[0], r[1], r[2], r[3], tuple(r[4])) for r in nb.explode_cells(nested).collect())
+    assert got == sorted((p, f, i, lang, tuple(ls)) for p, f, i, lang, ls in brute.all_cells(rows))
+
+
+def test_lines_and_sites(corpus):
+    rows, nested = corpus
+    lines = nb.explode_lines(nb.explode_cells(nested))
+    _same(lines.select("path", "cell_index", "language", "line_in_cell", "raw", "logical",
+                       "is_magic"), brute.all_lines(rows))
+    _same(nb.ansi_sites(lines), brute.ansi_sites(rows))
+    _same(nb.metastore_sites(lines), brute.metastore_sites(rows))
+    _same(nb.executable_cells(nb.explode_cells(nested)), brute.executable_cells(rows))
+
+
+def test_rewrites(corpus):
+    rows, nested = corpus
+    _same(nb.try_cast_rewrite(nested), brute.try_cast_rewrite(rows))
+    _same(nb.inject_legacy_flag(nested), brute.flag_injection(rows))
+    _same(nb.legacy_flag_check(nested), brute.flag_check(rows))
+    _same(nb.shadowed_names(nested), brute.shadowed(rows))
+    _same(nb.mapping_draft(nested, "lakehouse"), brute.mapping_draft(rows, "lakehouse"))
