@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeshift.functions import uris
+from lakeshift.operators.relational import explode_rows
 
 
 def dedupe_scope(tables: DataFrame, catalog: str) -> DataFrame:
@@ -25,8 +26,8 @@ def dedupe_scope(tables: DataFrame, catalog: str) -> DataFrame:
 def _prefixes(df: DataFrame, col: str, out: str) -> DataFrame:
     """One row per prefix of ``col`` (the empty prefix included)."""
     c = F.col(col)
-    return df.withColumn(out, F.explode(F.transform(
-        F.sequence(F.lit(0), F.length(c)), lambda n: F.substring(c, F.lit(1), n))))
+    prefixes = F.transform(F.sequence(F.lit(0), F.length(c)), lambda n: F.substring(c, F.lit(1), n))
+    return explode_rows(df, prefixes, out, *df.columns)
 
 
 def prefix_matches(paths: DataFrame, path_col: str, locs: DataFrame, url_col: str,

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.operators.relational import explode_rows
+
 # File extensions of notebook and script sources (compared ignoring case).
 SOURCE_EXTENSIONS = ["py", "ipynb", "sql", "scala", "r"]
 # Separator line between cells of a source export, and its first (header) line.
@@ -189,17 +191,6 @@ def nested_cells(sources: DataFrame) -> DataFrame:
     return f.select("path", "format", cells.alias("cells"))
 
 
-def explode_rows(df: DataFrame, array: Column | str, alias: str, *keep) -> DataFrame:
-    """One row per element of ``array``, keeping the columns ``keep``.
-
-    ``explode_outer`` plus a NULL filter instead of ``explode``: for ``explode`` the optimizer
-    infers a non-empty-array filter and pushes it below the projections that build the array,
-    which would compute the array twice.
-    """
-    return df.select(*keep, F.explode_outer(array).alias(alias)) \
-        .filter(F.col(alias).isNotNull())
-
-
 def explode_cells(nested: DataFrame) -> DataFrame:
     """``(path, cell_index, language, lines)``, one row per cell."""
     return explode_rows(nested, "cells", "c", "path", "format") \
