@@ -162,3 +162,16 @@ def test_cast_variants_and_runtime_versions(spark):
     assert got == [[[3, 2], [3, 8]], [[3, 5], [3, 12]], None]
     cmp = rt.select(runtime_version("v")[1] > F.array(F.lit(3), F.lit(9))).collect()
     assert [r[0] for r in cmp] == [False, True, None]
+
+
+def test_quarantine_tables_hold_the_split(spark, data_root):
+    import tempfile
+    d = os.path.join(data_root, "odd")
+    raw = jobs.raw_flights(spark, d)
+    folder = os.path.join(tempfile.mkdtemp(prefix="quarantine-"), "flights")
+    clean, quarantine, m = jobs.quarantine_headers(raw, folder, spark, "quarantine_test")
+    kept, dropped = spark.read.table(clean), spark.read.table(quarantine)
+    assert kept.count() == m["rows_kept"] and dropped.count() == m["rows_in"] - m["rows_kept"]
+    assert kept.filter(~fl.header_passes()).count() == 0
+    assert dropped.filter(fl.header_passes()).count() == 0
+    assert sorted(kept.columns) == sorted(raw.columns)
