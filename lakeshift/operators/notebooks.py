@@ -350,6 +350,27 @@ def join_cells(cells: Column, fmt: Column) -> Column:
                     .otherwise(F.array_join(body, sep)), F.lit("\n"))
 
 
+def assemble(lines: DataFrame, cells: DataFrame, text: str = "raw") -> DataFrame:
+    """Put exploded (possibly edited) lines back together into ``(path, content)``.
+
+    ``cells`` lists every cell (``path, format, cell_index``) so that cells without lines are
+    kept; ``text`` names the line column to use. Lines are ordered by their position, cells by
+    their index; the result is serialised like a rewritten source. A notebook's lines are
+    regrouped within its own path, so a group is never larger than one source file.
+    """
+    per_cell = lines.groupBy("path", "cell_index").agg(
+        F.array_sort(F.collect_list(F.struct("line_in_cell", F.col(text).alias("t"))))
+        .alias("_l"))
+    c = cells.select("path", "format", "cell_index", "language") \
+        .join(per_cell, ["path", "cell_index"], "left")
+    c = c.select("path", "format", F.struct(
+        F.col("cell_index").alias("cell_index"), F.col("language").alias("language"),
+        F.coalesce(F.transform("_l", lambda x: x["t"]), F.array().cast("array<string>"))
+        .alias("lines")).alias("cell"))
+    per_src = c.groupBy("path", "format").agg(F.array_sort(F.collect_list("cell")).alias("cells"))
+    return per_src.select("path", join_cells(F.col("cells"), F.col("format")).alias("content"))
+
+
 def try_cast_rewrite(nested: DataFrame) -> DataFrame:
     """Every explicit cast of a non-Jupyter source prefixed ``try_`` (``TRY_`` when upper case);
     everything else byte-for-byte; the number of sites per source."""

@@ -243,3 +243,18 @@ def test_ansi_sample_counts(spark):
     assert cells_changed == {1, 2, 3}
     injected = nb.inject_legacy_flag(nested).first()
     assert injected["cells"] == 5
+
+
+def test_assemble_round_trip(corpus):
+    """Exploding a source into lines and assembling them again gives its serialised cells."""
+    rows, nested = corpus
+    cells = nb.explode_cells(nested)
+    got = {r["path"]: r["content"] for r in
+           nb.assemble(nb.explode_lines(cells), cells).collect()}
+    src = brute.sources(rows)
+    want = {}
+    for path, (content, fmt) in src.items():
+        if fmt == "ipynb":
+            continue
+        want[path] = brute._serialise([c[2] for c in brute.cells_of(content, fmt)], fmt)
+    assert {p: c for p, c in got.items() if src[p][1] != "ipynb"} == want
