@@ -175,3 +175,33 @@ def test_quarantine_tables_hold_the_split(spark, data_root):
     assert kept.filter(~fl.header_passes()).count() == 0
     assert dropped.filter(fl.header_passes()).count() == 0
     assert sorted(kept.columns) == sorted(raw.columns)
+
+
+def test_integer_and_decimal_text_against_python(spark):
+    import random
+    import re
+    from decimal import Decimal
+    from lakeshift.functions.numbers import decimal_text
+    rng = random.Random(7)
+    alphabet = " \t+-0123456789.eNA"
+    vals = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(3000)]
+    vals += ["2147483647", "2147483648", "-2147483648", "-2147483649", "007", "+0", "-0"]
+    df = spark.createDataFrame([(v,) for v in vals], "v string")
+    got = df.select("v", integer_text("v").alias("i"),
+                    decimal_text("v", "decimal(38,9)").alias("d")).collect()
+
+    def as_int(v):
+        m = re.fullmatch(r"\s*([+-]?[0-9]+)\s*", v)
+        if not m:
+            return None
+        n = int(m.group(1))
+        return n if -2**31 <= n < 2**31 else None
+
+    def as_dec(v):
+        m = re.fullmatch(r"\s*([+-]?[0-9]+(\.[0-9]+)?)\s*", v)
+        return Decimal(m.group(1)) if m else None
+
+    for r in got:
+        assert r["i"] == as_int(r["v"]), r["v"]
+        want = as_dec(r["v"])
+        assert (r["d"] is None and want is None) or r["d"] == want, r["v"]
