@@ -54,6 +54,20 @@ def expect_or_drop_stream(df: DataFrame, rules: Mapping[str, Column],
     return df.observe(name, *metrics).filter(keep)
 
 
+def expect_or_fail_rows(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    """Fail the query at the first row violating a named predicate (NULL counts as a violation).
+
+    Row by row, so it works on streams too: the micro-batch fails and the stream stops with the
+    rule's name in the error, before anything of that batch is committed.
+    """
+    out = df
+    for name, rule in rules.items():
+        ok = F.coalesce(rule, F.lit(False))
+        out = out.filter(F.when(ok, F.lit(True)).otherwise(
+            F.raise_error(F.lit(f"expectation {name} failed"))).cast("boolean"))
+    return out
+
+
 @dataclass(frozen=True)
 class Expectation:
     """A named check: an aggregate ``observed`` over a table and a predicate on its value."""

@@ -182,3 +182,12 @@ def test_checksum_of_given_tables_matches_python(spark, data_root, folder, table
     df = spark.read.parquet(f"{data_root}/{folder}/{table}.parquet")
     rows = [tuple(r) for r in df.collect()]
     assert q.table_checksum(df).first()[0] == _python_checksum(rows, df.columns)
+
+
+def test_expect_or_fail_rows(spark):
+    good = spark.createDataFrame([("a",), ("b",)], "ArrTime string")
+    rule = {"remove_header": F.col("ArrTime") != "ArrTime"}
+    assert q.expect_or_fail_rows(good, rule).count() == 2
+    bad = spark.createDataFrame([("a",), ("ArrTime",)], "ArrTime string")
+    with pytest.raises(Exception, match="expectation remove_header failed"):
+        q.expect_or_fail_rows(bad, rule).collect()

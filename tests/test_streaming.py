@@ -87,3 +87,20 @@ def test_stream_equals_batch_across_restart(spark):
     # A rerun with nothing new adds nothing.
     ingest_stream(spark, landing, table, cp_ingest, fmt="csv").awaitTermination()
     assert spark.read.table(table).count() == len(_rows(_batch(spark, landing)))
+
+
+def test_stream_fails_on_a_violated_expectation(spark):
+    import pytest
+    from lakeshift.operators.quality import expect_or_fail_rows
+    from lakeshift.sources.flights import stream_flight_files
+    root = tempfile.mkdtemp(prefix="stream-fail-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    _land(landing, "f1.csv", FILE_1)
+    checked = expect_or_fail_rows(stream_flight_files(spark, landing, "csv"),
+                                  {"remove_header": fl.header_passes()})
+    q = (checked.writeStream.format("noop").option("checkpointLocation",
+                                                   os.path.join(root, "cp"))
+         .trigger(availableNow=True).start())
+    with pytest.raises(Exception, match="remove_header"):
+        q.awaitTermination()
