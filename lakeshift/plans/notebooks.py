@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeshift.operators import audit
 from lakeshift.operators import notebooks as nb
 from lakeshift.operators import readiness as rd
+from lakeshift.sources.notebooks import read_sources
 from lakeshift.sources.storage import run_folder
 from lakeshift.sources.tables import load
 
@@ -165,3 +166,16 @@ SOURCES_INGEST_SQL = r"""SELECT path, max(content) AS content,
   lower(regexp_extract(path, '\.([^./]+)$', 1)) AS format
 FROM notebooks WHERE regexp_matches(path, '(?i)\.(py|ipynb|sql|scala|r)$')
 GROUP BY path"""
+
+
+def readiness_of_folder(spark: SparkSession, root: str, source: str = SOURCE_RUNTIME,
+                        target: str = TARGET_RUNTIME) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scan an exported workspace folder for upgrade risks.
+
+    Returns ``(summary, findings, skipped)``: the per-notebook verdicts, the findings, and the
+    hidden or underscore-prefixed files Spark's readers skip (reported, not scanned).
+    """
+    src, skipped = read_sources(spark, root)
+    found = rd.readiness_findings(nb.explode_lines(nb.explode_cells(nb.nested_cells(src))),
+                                  source, target)
+    return rd.readiness_summary(src, found), found, skipped

@@ -258,3 +258,25 @@ def test_assemble_round_trip(corpus):
             continue
         want[path] = brute._serialise([c[2] for c in brute.cells_of(content, fmt)], fmt)
     assert {p: c for p, c in got.items() if src[p][1] != "ipynb"} == want
+
+
+def test_readiness_of_a_folder(spark):
+    import os
+    import tempfile
+    from lakeshift.plans.notebooks import readiness_of_folder
+    root = tempfile.mkdtemp(prefix="scan-")
+    # Made-up workspace export for the test.
+    files = {"jobs/load.py": "# Notebook source\nimport imp\nrows = rows.append(x)\n",
+             "jobs/clean.sql": "SELECT 1\n", "_adhoc/tmp.py": "import imp\n"}
+    for rel, text in files.items():
+        full = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w") as f:
+            f.write(text)
+    summary, findings, skipped = readiness_of_folder(spark, root, "13.3", "16.4")
+    verdicts = {r["path"].rsplit("/", 1)[-1]: r["verdict"] for r in summary.collect()}
+    assert verdicts == {"load.py": "Ready-with-changes", "clean.sql": "Ready"}
+    # From engine 3.4 to 3.5 the pandas rules (gated at 3.4) are not active; Python 3.10 to 3.12
+    # crosses the removal of imp.
+    assert sorted(r["rule_id"] for r in findings.collect()) == ["py-imp"]
+    assert [r["path"].rsplit("/", 1)[-1] for r in skipped.collect()] == ["tmp.py"]
