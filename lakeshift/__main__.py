@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"lakeshift-{args.job}").getOrCreate()
     df = find_job(args.job)(spark, args.data_dir)
+    if isinstance(df, tuple):  # jobs that also return side reports lead with their result
+        df = df[0]
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     if args.show:
