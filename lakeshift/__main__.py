@@ -18,6 +18,7 @@ PLAN_MODULES = ["flights", "ridership", "parity", "catalog", "evaluation", "note
 
 
 def find_job(name: str):
+    """The job function called ``name`` in the plan modules."""
     for mod in PLAN_MODULES:
         m = importlib.import_module(f"lakeshift.plans.{mod}")
         fn = getattr(m, name, None)
@@ -27,6 +28,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and write or show its result."""
     ap = argparse.ArgumentParser(prog="python -m lakeshift", description=__doc__,
                                  formatter_class=argparse.RawDescriptionHelpFormatter)
     ap.add_argument("job")

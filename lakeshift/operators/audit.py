@@ -198,10 +198,12 @@ def metadata_checks(tables: DataFrame) -> DataFrame:
 
 # Rule sets for catalog integrations, their properties and external volumes, in priority order.
 def integration_rules() -> list[tuple[Column, str]]:
+    """Catalog integrations: disabled fails; a type other than Iceberg REST warns."""
     return [(F.col("enabled") == "false", "FAIL"), (F.col("type") != "ICEBERG_REST", "WARN")]
 
 
 def property_rules() -> list[tuple[Column, str]]:
+    """Integration properties: disabled, wrong source or REST path fail; bearer auth warns."""
     p, v = F.col("property"), F.col("property_value")
     return [
         ((p == "ENABLED") & (v == "false"), "FAIL"),
@@ -212,6 +214,7 @@ def property_rules() -> list[tuple[Column, str]]:
 
 
 def volume_rules() -> list[tuple[Column, str]]:
+    """External volumes: read-only warns."""
     return [(F.col("allow_writes") == "false", "WARN")]
 
 

@@ -54,6 +54,7 @@ def split_lines(text: Column) -> Column:
 
 
 def is_magic(raw: Column) -> Column:
+    """The line carries another language's cell content behind the magic prefix."""
     return raw.startswith(MAGIC_PREFIX) | raw.rlike(rf"(?U)^# MAGIC{_WS}*$")
 
 
@@ -82,6 +83,7 @@ def is_code_line(language: Column, raw: Column, text: Column | None = None) -> C
 
 
 def has_md_line(raw: Column) -> Column:
+    """The line starts a markdown cell."""
     return strip(logical(raw)).startswith("%md")
 
 

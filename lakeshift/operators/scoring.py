@@ -25,6 +25,7 @@ def latest_runs(runs: DataFrame) -> DataFrame:
 
 
 def run_success(runs: DataFrame) -> Column:
+    """A run succeeded: state SUCCESS and no error text."""
     return (F.col("result_state") == "SUCCESS") & F.coalesce(
         F.col("error").isNull() | (F.col("error") == ""), F.lit(False))
 

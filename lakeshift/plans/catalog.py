@@ -16,6 +16,7 @@ FEDERATED_CATALOG = "ext_iceberg"
 
 
 def federated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory rows of the federated catalog, repeated identical rows once."""
     return audit.dedupe_scope(load(spark, data_dir, "catalog_tables"), FEDERATED_CATALOG)
 
 

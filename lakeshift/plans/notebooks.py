@@ -24,18 +24,22 @@ TARGET_RUNTIME = "15.4"
 
 
 def sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notebook and script sources, one row per path."""
     return nb.notebook_sources(load(spark, data_dir, "notebooks"))
 
 
 def nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per source with its ordered cells."""
     return nb.nested_cells(sources(spark, data_dir))
 
 
 def cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per cell."""
     return nb.explode_cells(nested(spark, data_dir))
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per physical line."""
     return nb.explode_lines(cells(spark, data_dir))
 
 

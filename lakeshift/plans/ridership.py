@@ -27,6 +27,7 @@ BOARDINGS = ["total_boardings", "adult_boardings", "concession_boardings",
 
 
 def ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily station ridership table."""
     return load(spark, data_dir, "ridership")
 
 
