@@ -30,13 +30,40 @@ def calendar_features(df: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def group_stats(df: DataFrame, keys: Sequence[str], value: str, places: int = 0) -> DataFrame:
-    """Per group: non-null ``count``, ``mean`` and exact ``median`` rounded half to even."""
+    """Per group: non-null ``count``, ``mean`` and exact ``median`` rounded half to even.
+
+    The median comes from a value histogram instead of gathering each group's values: rows are
+    first counted per (group, value), which spreads even a group holding a large share of the
+    rows over many tasks, then a running count over each group's distinct values (a sorted,
+    spillable window) finds the middle one or two values. Groups whose values are all NULL keep
+    a row with count 0 and NULL statistics.
+    """
     v = F.col(value)
-    return df.groupBy(*keys).agg(
-        F.count(v).alias("count"),
-        F.bround(F.avg(v), places).alias("mean"),
-        F.bround(F.median(v), places).alias("median"),
-    )
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    c = F.when(F.col(value).isNotNull(), F.col("_c")).otherwise(0)
+    running = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    h = hist.select(*keys, value, c.alias("_c"),
+                    F.sum(c).over(running).alias("_cum"), F.sum(c).over(whole).alias("_n"))
+    n = F.col("_n")
+    # 1-based positions of the middle value(s): equal for an odd count, adjacent for an even one.
+    lo = ((n + 1) - F.pmod(n + 1, F.lit(2))) / 2
+    hi = (n - F.pmod(n, F.lit(2))) / 2 + 1
+
+    def at(k: Column) -> Column:
+        return F.max(F.when((F.col("_c") > 0) & (F.col("_cum") - F.col("_c") < k)
+                            & (k <= F.col("_cum")), v))
+
+    out = h.groupBy(*keys).agg(
+        F.sum("_c").alias("count"),
+        F.sum(v.cast("double") * F.col("_c")).alias("_s"),
+        at(lo).alias("_lo"), at(hi).alias("_hi"))
+    mean = F.when(F.col("count") > 0, F.col("_s") / F.col("count"))
+    median = ((F.col("_lo").cast("decimal(38,1)") + F.col("_hi")) / 2).cast("double")
+    return out.select(*keys, F.col("count").cast("bigint").alias("count"),
+                      F.bround(mean, places).alias("mean"), F.bround(median, places)
+                      .alias("median"))
 
 
 def period_average(df: DataFrame, keys: Sequence[str], value: str, places: int = 0,
