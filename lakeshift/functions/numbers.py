@@ -93,7 +93,17 @@ def round_half_even(c, places: int) -> Column:
 
 
 def ratio(num, den, places: int = 4, empty: float = 1.0) -> Column:
-    """``num / den`` rounded half up to ``places``, exact on integers; ``empty`` when ``den`` is 0."""
+    """``num / den`` for non-negative integer counts, rounded half up to ``places``;
+    ``empty`` when ``den`` is 0.
+
+    Computed with integer arithmetic only, ``floor((2 * num * 10^places + den) / (2 * den))``,
+    so no intermediate rounding can move a value across a rounding boundary.
+    """
+    scale = 10 ** places
     n = _col(num).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
-    return F.when(d == 0, F.lit(empty)).otherwise(F.round(n / d, places).cast("double"))
+    a = n * (2 * scale) + d
+    b = d * 2
+    q = (a - F.pmod(a, b)) / b
+    return F.when(d == 0, F.lit(empty)).otherwise((q.cast("decimal(38,0)") / scale)
+                                                  .cast("double"))

@@ -125,3 +125,12 @@ def test_scorecards_rules(spark):
     assert summary[0]["total"] == 4 and summary[0]["passing"] == 1
     assert summary[0]["success_rate"] == 25.0
     assert [r["pass"] for r in summary] == [False, False, False, True]
+
+
+def test_ratio_rounds_half_up_exactly(spark):
+    from lakeshift.functions.numbers import ratio
+    cases = [(1, 32), (1, 160), (5, 6), (0, 7), (7, 7), (3, 0), (12345, 100001), (1, 3), (2, 3)]
+    df = spark.createDataFrame(cases, "n bigint, d bigint")
+    got = [r[0] for r in df.select(ratio("n", "d")).collect()]
+    assert got == [_ratio(n, d) for n, d in cases]
+    assert got[:3] == [0.0313, 0.0063, 0.8333]
