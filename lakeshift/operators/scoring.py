@@ -78,8 +78,9 @@ def change_coverage(nested: DataFrame, runs: DataFrame) -> tuple[DataFrame, Data
 
     ansi_n = ansi.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
     meta_k = meta.withColumn("key", _normalise(F.col("text")))
-    meta_n = meta_k.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
+    # Per-path totals are derived from the per-text counts, so both share one aggregation.
     req_key = meta_k.groupBy("path", "key").agg(F.count(F.lit(1)).alias("cap"))
+    meta_n = req_key.groupBy("path").agg(F.sum("cap").alias("n"))
 
     p = pairs.alias("p")
     a_req = ansi_n.select(F.col("path").alias("original_path"), F.col("n").alias("ansi_required"))
