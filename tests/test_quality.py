@@ -191,3 +191,39 @@ def test_expect_or_fail_rows(spark):
     bad = spark.createDataFrame([("a",), ("ArrTime",)], "ArrTime string")
     with pytest.raises(Exception, match="expectation remove_header failed"):
         q.expect_or_fail_rows(bad, rule).collect()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_baseline_parity_check_against_python(spark, data_root, folder):
+    from lakeshift.plans import parity
+    d = f"{data_root}/{folder}"
+    got = {r["table_name"]: (r["rows"], r["row_count_ok"], r["failed_null_rates"],
+                             r["checksum_ok"], r["result"])
+           for r in parity.baseline_parity_check(spark, d).collect()}
+    base = {}
+    for r in spark.read.parquet(f"{d}/table_baselines.parquet").collect():
+        base.setdefault(r["table_name"], r)
+    want = {}
+    for t in parity.PARITY_TABLES:
+        df = spark.read.parquet(f"{d}/{t}.parquet")
+        rows = [tuple(r) for r in df.collect()]
+        n = len(rows)
+        rates = {c: (sum(1 for r in rows if r[i] is None) / n if n else None)
+                 for i, c in enumerate(df.columns)}
+        b = base.get(t)
+        if b is None:
+            want[t] = (n, None, None, None, "not_evaluated")
+            continue
+        rtol = b["row_count_tol"] if b["row_count_tol"] is not None else 0
+        ntol = b["null_rate_tol"] if b["null_rate_tol"] is not None else 0.0
+        row_ok = None if b["row_count"] is None else abs(n - b["row_count"]) <= rtol
+        failed = sorted(c for c, v in (b["null_rates"] or {}).items()
+                        if rates.get(c) is None or abs(rates[c] - v) > ntol)
+        sum_ok = None if b["checksum"] is None else \
+            b["checksum"] == _python_checksum(rows, df.columns)
+        checks = [x for x in (row_ok, sum_ok) if x is not None]
+        evaluated = bool(checks) or bool(b["null_rates"])
+        ok = all(checks) and not failed
+        want[t] = (n, row_ok, failed, sum_ok,
+                   "not_evaluated" if not evaluated else ("pass" if ok else "fail"))
+    assert got == want
