@@ -42,3 +42,26 @@ def test_top_groups_and_preview(spark):
     assert top == [(1, "L1", "s2", 30.0), (2, "L2", "s3", 30.0), (3, None, "s5", 20.0)]
     first = [r["station"] for r in rd.preview(df, 2, ["line", "station"]).collect()]
     assert first == ["s5", "s1"]
+
+
+def test_line_year_pivot_against_python(spark, sf001):
+    from lakeshift.plans import ridership as jobs
+    pivot = jobs.ridership_line_year_pivot(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/ridership.parquet").collect()
+    sums = {}
+    for r in raw:
+        if r["skytrain_line"] is None or r["total_boardings"] is None:
+            continue
+        key = (r["date"].year if r["date"] else None, r["skytrain_line"])
+        s, n = sums.get(key, (0, 0))
+        sums[key] = (s + r["total_boardings"], n + 1)
+    lines = sorted({r["skytrain_line"] for r in raw if r["skytrain_line"] is not None})
+    assert pivot.columns == ["year"] + lines
+    years = {r["date"].year if r["date"] else None for r in raw}
+    got = {r["year"]: r for r in pivot.collect()}
+    assert set(got) == years
+    for y in years:
+        for line in lines:
+            want = sums.get((y, line))
+            cell = got[y][line]
+            assert (cell is None and want is None) or abs(cell - want[0] / want[1]) < 1e-9
