@@ -280,3 +280,28 @@ def test_readiness_of_a_folder(spark):
     # crosses the removal of imp.
     assert sorted(r["rule_id"] for r in findings.collect()) == ["py-imp"]
     assert [r["path"].rsplit("/", 1)[-1] for r in skipped.collect()] == ["tmp.py"]
+
+
+def test_readiness_findings_and_summary_on_corpus(corpus):
+    import re
+    rows, nested = corpus
+    lines = nb.explode_lines(nb.explode_cells(nested))
+    found = rd.readiness_findings(lines, "10.4", "15.4")
+    got = sorted((r["path"], r["cell_index"], r["line"], r["rule_id"], r["category"])
+                 for r in found.collect())
+    active = rd.active_rules("10.4", "15.4")
+    want = []
+    for path, idx, lang, li, raw, text, _ in brute.all_lines(rows):
+        s = text.strip()
+        if not s or s.startswith("#"):
+            continue
+        want += [(path, idx, li + 1, r.rule_id, r.category) for r in active
+                 if re.search(r.pattern, text)]
+    assert got == sorted(want)
+    srcs = brute.sources(rows)
+    summary = {r["path"]: (r["category_1"], r["category_2"], r["category_3"], r["verdict"])
+               for r in rd.readiness_summary(nested.select("path"), found).collect()}
+    for path in srcs:
+        c = [sum(1 for w in want if w[0] == path and w[4] == k) for k in (1, 2, 3)]
+        verdict = "Blocked" if c[2] else ("Ready" if sum(c) == 0 else "Ready-with-changes")
+        assert summary[path] == (c[0], c[1], c[2], verdict)
