@@ -104,3 +104,22 @@ def test_stream_fails_on_a_violated_expectation(spark):
          .trigger(availableNow=True).start())
     with pytest.raises(Exception, match="remove_header"):
         q.awaitTermination()
+
+
+def test_batch_ingest_of_csv_landing_files(spark):
+    from lakeshift.plans.flights import ingest_flights
+    root = tempfile.mkdtemp(prefix="batch-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    _land(landing, "f1.csv", FILE_1)
+    _land(landing, "f2.csv", FILE_2)
+    name = ingest_flights(spark, landing, "spark_catalog", "batch_csv_test", mode="overwrite")
+    out = read_table(spark, name)
+    first = out.count()
+    assert first == len(FILE_1) + len(FILE_2) + 2  # header lines are kept
+    headers = out.filter(F.col("Year").isNull())
+    assert headers.count() == 2
+    assert {r["delay_type"] for r in headers.collect()} == {"WeatherDelay"}
+    assert {r["source_file"].rsplit("/", 1)[-1] for r in out.collect()} == {"f1.csv", "f2.csv"}
+    again = ingest_flights(spark, landing, "spark_catalog", "batch_csv_test", mode="append")
+    assert read_table(spark, again).count() == 2 * first
