@@ -70,3 +70,12 @@ def test_pandas_conversions(spark):
     assert len(frames.to_pandas(df, 3)) == 3
     with pytest.raises(ValueError):
         frames.to_pandas(df, 2)
+
+
+def test_command_line_runner(spark, sf001):
+    from lakeshift.__main__ import find_job, main
+    out = os.path.join(_scratch(), "profile")
+    assert main(["flights_profile", sf001, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
