@@ -1,37 +1,23 @@
 """Vectorised 64-bit fingerprints of words and word runs, for use inside Arrow batches.
 
 A word is a maximal run of bytes other than space, tab, line feed, vertical tab, form feed and
-carriage return; A-Z count as a-z. The fingerprints depend on the bytes alone, so every task and
-every run gives the same values.
+carriage return. The fingerprints depend on the bytes alone, so every task and every run gives the
+same values. Callers fold case or punctuation first, with `bytes.lower` (A-Z only) or `PLAIN`.
 """
 
 from __future__ import annotations
 
+import string
+
 import numpy as np
 
 WHITE_SPACE = b" \t\n\v\f\r"
-_SEED = 20_240_229
-_BLOCK = 4096
-
-
-def _byte_values() -> np.ndarray:
-    values = np.random.default_rng(_SEED).integers(1, 2**63, size=256, dtype=np.uint64)
-    values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    values[list(WHITE_SPACE)] = 0
-    return values
-
-
-def _powers(base: int, count: int) -> np.ndarray:
-    out = np.ones(count, np.uint64)
-    np.multiply.accumulate(np.full(count - 1, base, np.uint64), out=out[1:])
-    return out
-
-
-_VALUES = _byte_values()
-_INSIDE = _VALUES != 0
-_NEAR = _powers(0x9E3779B97F4A7C15, _BLOCK)
-_FAR = _powers(pow(0x9E3779B97F4A7C15, _BLOCK, 2**64), _BLOCK)
-_STEP = 0xD6E8FEB86659FD93
+#: For `bytes.translate`: A-Z in lower case, ASCII punctuation as spaces.
+PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + string.punctuation.encode(),
+                        string.ascii_lowercase.encode() + b" " * len(string.punctuation))
+_INSIDE = ~np.isin(np.arange(256), list(WHITE_SPACE))
+_FIRST = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
+_STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -43,34 +29,31 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets at which the words of `text` start and end."""
-    inside = np.zeros(len(text) + 2, np.int8)
-    inside[1:-1] = _INSIDE[np.frombuffer(text, np.uint8)]
-    edges = np.flatnonzero(np.diff(inside))
+    inside = np.zeros(len(text) + 2, bool)
+    np.take(_INSIDE, np.frombuffer(text, np.uint8), out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
     return edges[::2], edges[1::2]
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    """One fingerprint per word, in order."""
+    """One fingerprint per word, in order, taking eight bytes of all words at a time."""
     starts, ends = word_spans(text)
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    raw = np.frombuffer(text, np.uint8)
-    at = np.arange(len(raw)) - np.repeat(starts, np.diff(starts, append=len(raw)), axis=0) if not starts[0] else None
-    if at is None:
-        at = np.arange(len(raw) - starts[0]) - np.repeat(starts - starts[0], np.diff(starts, append=len(raw)))
-        raw = raw[starts[0] :]
-    weights = _NEAR[at % _BLOCK]
-    if (ends - starts).max() > _BLOCK:
-        weights = weights * _FAR[(at // _BLOCK) % _BLOCK]
-    return mix(np.add.reduceat(_VALUES[raw] * weights, starts - starts[0]) + (ends - starts).astype(np.uint64))
+    eight = np.ndarray(len(text) + 1, "<u8", text + bytes(8), strides=(1,))
+    sizes = ends - starts
+    out = mix((eight[starts] & _FIRST[np.minimum(sizes, 8)]) + sizes.astype(np.uint64) * _STEP)
+    longer, at = np.flatnonzero(sizes > 8), 8
+    while len(longer):
+        rest = np.minimum(sizes[longer] - at, 8)
+        out[longer] = mix(out[longer] * _STEP + (eight[starts[longer] + at] & _FIRST[rest]))
+        at += 8
+        longer = longer[sizes[longer] > at]
+    return out
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """One fingerprint for every run of `length` consecutive words (Karp-Rabin over word values)."""
-    count = len(words) - length + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
+    """One fingerprint for every run of `length` consecutive words."""
+    count = max(0, len(words) - length + 1)
     total = np.zeros(count, np.uint64)
     for i in range(length):
-        total = total * np.uint64(_STEP) + words[i : i + count]
+        total = total * _STEP + words[i : i + count]
     return mix(total)
