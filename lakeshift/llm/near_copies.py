@@ -15,9 +15,11 @@ large group of near copies so costs one comparison per document and not one per
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.llm.common import stored
@@ -27,9 +29,10 @@ from lakeshift.sources.tables import load
 
 WORDS = 5
 SIMILAR = 75  # per cent
-RANGE_SHINGLES = 4_000_000  # shingles in one range of the inverted lists, about 200 MB for its task
-BATCH_SHINGLES = 2_000_000
+RANGE_SHINGLES = 3_000_000  # shingles in one range of the inverted lists, about 150 MB for its task
+BATCH_SHINGLES = 1_000_000
 LOW_BITS = 40
+FIRST = 12
 
 LISTS = "range int, keys binary, sizes binary, counts binary, shingles binary"
 SHARED = LISTS + ", texts binary"
@@ -192,33 +195,56 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .mapInArrow(probe, "a long, b long"))
 
 
-def _near_sizes(a: str, b: str):
-    return F.expr(f"100 * least({a}, {b}) >= {SIMILAR} * greatest({a}, {b})")
+def _can_reach(other: str) -> Column:
+    """Whether two sets that first meet in this list can still share enough: `after` counts the
+    shared shingles of a set from this list on, in the order of the lists."""
+    return F.expr(f"{100 + SIMILAR} * least(after, {other}after) >= {SIMILAR} * (size + {other}size)")
 
 
-def set_components(sets: DataFrame) -> DataFrame:
-    """(node, component) for all sets that are similar to another one."""
-    entries = stored(sets.select("set_key", "size", F.explode("rare").alias("shingle")), "near_copies_lists")
-    pivots = entries.groupBy("shingle").agg(F.min(F.struct("set_key", "size")).alias("pivot"))
-    pairs = (entries.join(pivots, "shingle").where(F.col("set_key") != F.col("pivot.set_key")).where(_near_sizes("size", "pivot.size"))
-             .groupBy(F.col("set_key").alias("b")).agg(F.min("pivot.set_key").alias("a")))
-    links = stored(similar(pairs, sets), "near_copies_links")
-    found = components(links)
-
-    # Lists whose documents are in different components: compare all but the largest component's
-    # documents with every document outside their own component.
+def _mixed_lists(entries: DataFrame, found: DataFrame) -> DataFrame:
+    """The entries of lists whose sets are in several components, with their component and the
+    largest one of their list. `others` is the number of entries outside it, `entries` of all."""
     named = entries.join(found.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn(
         "component", F.coalesce("component", "set_key"))
-    named = stored(named, "near_copies_named")
-    largest = (named.groupBy("shingle", "component").count().groupBy("shingle")
-               .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1"))
-    mixed = named.join(largest, "shingle")
-    few = mixed.where("component != largest").select("shingle", F.col("set_key").alias("few_key"), F.col("size").alias("few_size"),
-                                                     F.col("component").alias("few_component"))
-    rest = (few.join(mixed, "shingle").where("component != few_component").where(_near_sizes("size", "few_size"))
-            .select(F.least("set_key", "few_key").alias("a"), F.greatest("set_key", "few_key").alias("b")).distinct())
-    more = similar(stored(rest, "near_copies_pairs"), sets)
-    return components(links.select("a", "b").union(more))
+    parts = named.groupBy("shingle", "component").count()
+    lists = (parts.groupBy("shingle").agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("entries"))
+             .where("top.count < entries").select("shingle", F.col("top.component").alias("largest"), "entries",
+                                                  (F.col("entries") - F.col("top.count")).alias("others")))
+    return stored(named.join(lists, "shingle"), "near_copies_mixed")
+
+
+def set_components(sets: DataFrame) -> DataFrame:
+    """(node, component) for all sets that are similar to another one.
+
+    Round by round, each list names a pivot in its largest component, and the sets outside that
+    component are compared with it. Once that links little more, the sets still outside are compared
+    with every set of their lists that is in another component, which leaves no link out.
+    """
+    entries = sets.select("set_key", "size", (F.octet_length("shingles") / 8).cast("int").alias("shared"), F.posexplode("rare").alias("at", "shingle"))
+    entries = stored(entries.select("shingle", "set_key", "size", (F.col("shared") - F.col("at")).alias("after")), "near_copies_lists")
+    before, found = None, sets.select(F.col("set_key").alias("node"), F.col("set_key").alias("component"))
+    for turn in count():
+        mixed = _mixed_lists(entries, found)
+        left = mixed.agg(F.sum("others")).first()[0] or 0
+        if before is not None and left > 0.8 * before:
+            break
+        before = left
+        pivots = (mixed.where("component = largest").groupBy("shingle")
+                  .agg(F.min(F.struct(F.xxhash64("set_key", F.lit(turn)).alias("order"), "set_key", "size", "after")).alias("pivot")))
+        pairs = (mixed.where("component != largest").join(pivots, "shingle").where(_can_reach("pivot."))
+                 .select(F.col("pivot.set_key").alias("a"), F.col("set_key").alias("b")).distinct())
+        links = stored(similar(pairs, sets), "near_copies_links")
+        found = components(found.where("node != component").union(links))
+    # A pair is compared once: it counts in the first list that both sets are in, as far as FIRST lists tell.
+    first = sets.select("set_key", F.slice("rare", 1, FIRST).alias("first"))
+    place = F.array_position("first", F.col("shingle")).cast("int")
+    mixed = mixed.join(first, "set_key").withColumn("first", F.when(place > 0, F.slice("first", F.lit(1), place - 1)).otherwise(F.col("first")))
+    few = mixed.where("component != largest").select(
+        "shingle", *[F.col(c).alias(f"few_{c}") for c in ("set_key", "size", "after", "component", "first")])
+    rest = (few.join(mixed, "shingle").where("component != few_component AND NOT arrays_overlap(first, few_first)")
+            .where("component = largest OR set_key < few_set_key").where(_can_reach("few_"))
+            .select(F.least("set_key", "few_set_key").alias("a"), F.greatest("set_key", "few_set_key").alias("b")).distinct())
+    return components(found.where("node != component").union(similar(stored(rest, "near_copies_pairs"), sets)))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
