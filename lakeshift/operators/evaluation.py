@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshift.functions.json_text import one_json_value
 from lakeshift.functions.templates import placeholders, render_template
 from lakeshift.sources.storage import cut_lineage
 
@@ -42,7 +43,7 @@ def parse_judge_response(response: Column) -> Column:
     when that is a JSON number from 1 to 10. ``reasoning``: its ``reasoning`` member when that is
     a JSON string.
     """
-    v = F.try_parse_json(unfence(response))
+    v = one_json_value(unfence(response))
     is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     parsed = response.isNotNull() & v.isNotNull() & is_obj
     num = F.try_variant_get(v, "$.score", "double")
@@ -149,9 +150,9 @@ def apply_callable(df: DataFrame, fn: Callable[[str], str], input_col: str, outp
 
 
 # Prompt asking for test scenarios; the model replies with a JSON array of strings.
-IDEA_TEMPLATE = ("Generate {num_cases} unique, diverse ideas for testing a prompt that does this "
-                 "task:\n{task_description}\nThe prompt receives these inputs: {prompt_inputs}\n"
-                 "Reply with a JSON array of short scenario descriptions only.")
+IDEA_TEMPLATE = ("Task under test:\n{task_description}\nInputs it is given: {prompt_inputs}\n"
+                 "List {num_cases} situations in which this task could go wrong or be hard, one "
+                 "sentence each, as a JSON array of strings and nothing else.")
 
 # Prompt asking for one test case; the model replies with a JSON object holding
 # prompt_inputs (an object of strings) and solution_criteria (an array of strings).

@@ -133,7 +133,10 @@ def carrier_delay_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
         F.sum("s").alias("s"),
         F.sum("k").alias("k"),
     )
-    avg = F.when(F.col("k") > 0, F.round(F.col("s") / F.col("k"), 2))
+    # Hundredths in whole numbers, so that the mean is rounded once: (200 s + k) div 2k.
+    billionths = "cast(cast(abs(s) AS decimal(25,9)) * 1000000000 AS decimal(33,0))"
+    hundredths = F.expr(f"(200 * {billionths} + k * 1000000000BD) div (2 * k * 1000000000BD)")
+    avg = F.when(F.col("k") > 0, F.signum(F.col("s")) * hundredths / 100)
     return (out.select("Description", "total_flights", "delayed_flights",
                        avg.cast("double").alias("avg_arrival_delay"))
             .orderBy(F.col("total_flights").desc(), F.col("Description").asc_nulls_first()))

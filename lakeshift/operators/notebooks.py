@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshift.functions.json_text import one_json_value
 from lakeshift.operators.relational import explode_rows
 
 # File extensions of notebook and script sources (compared ignoring case).
@@ -154,7 +155,7 @@ def nested_cells(sources: DataFrame) -> DataFrame:
     a = sources.select("path", "format", "content",
                        F.split("content", LINE_BREAK, -1).alias("_parts"))
     b = a.select("path", "format", "content", _drop_final_empty(F.col("_parts")).alias("_lines"),
-                 F.when(fmt == "ipynb", F.try_variant_get(F.try_parse_json("content"), "$.cells",
+                 F.when(fmt == "ipynb", F.try_variant_get(one_json_value(F.col("content")), "$.cells",
                                                           "array<variant>")).alias("_entries"))
     seps = F.filter(F.transform("_lines", lambda l, i: F.when(strip(l) == CELL_SEPARATOR, i)),
                     lambda i: i.isNotNull())

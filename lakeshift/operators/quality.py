@@ -167,7 +167,8 @@ def profile(df: DataFrame, distinct_cols: Mapping[str, str], range_cols: Mapping
 
 def row_crc(df: DataFrame) -> Column:
     """Unsigned CRC-32 of each row's compact JSON object of its non-null fields, in column order."""
-    return F.crc32(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    return F.crc32(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                             {"ignoreNullFields": "true"}))
 
 
 def checksum_expr(df: DataFrame) -> Column:

@@ -276,7 +276,7 @@ def flights_safe_division(spark: SparkSession, data_dir: str) -> DataFrame:
     dist, air = integer_text("Distance", "bigint"), integer_text("AirTime", "bigint")
     tin, tout = integer_text("TaxiIn", "bigint"), integer_text("TaxiOut", "bigint")
     return df.select("UniqueCarrier", "FlightNum", "Distance", "AirTime", "TaxiIn", "TaxiOut",
-                     safe_divide(dist * 60, air).alias("speed_mph"),
+                     safe_divide(dist.cast("double") * 60, air).alias("speed_mph"),
                      safe_div(tout, tin).alias("taxi_ratio"))
 
 
