@@ -119,7 +119,7 @@ def carrier_delay_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
     is exact and no flight row crosses the join.
     """
     clean = classify_delay(flights.filter(header_passes())) \
-        .withColumn("_delay", decimal_text("ArrDelay", "decimal(38,9)"))
+        .withColumn("_delay", decimal_text("ArrDelay", "decimal(38,18)"))
     per_code = clean.groupBy("UniqueCarrier").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("delay_type").alias("d"),
@@ -134,8 +134,8 @@ def carrier_delay_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
         F.sum("k").alias("k"),
     )
     # Hundredths in whole numbers, so that the mean is rounded once: (200 s + k) div 2k.
-    billionths = "cast(cast(abs(s) AS decimal(25,9)) * 1000000000 AS decimal(33,0))"
-    hundredths = F.expr(f"(200 * {billionths} + k * 1000000000BD) div (2 * k * 1000000000BD)")
+    unscaled = "cast(replace(cast(abs(s) AS string), '.', '') AS decimal(38,0))"  # s has 18 places
+    hundredths = F.expr(f"(200 * {unscaled} + k * 1000000000000000000BD) div (2 * k * 1000000000000000000BD)")
     avg = F.when(F.col("k") > 0, F.signum(F.col("s")) * hundredths / 100)
     return (out.select("Description", "total_flights", "delayed_flights",
                        avg.cast("double").alias("avg_arrival_delay"))
