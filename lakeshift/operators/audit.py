@@ -280,3 +280,13 @@ def integration_checks(integrations: DataFrame, properties: DataFrame, volumes:
                        F.lit(None).cast("string").alias("property"),
                        first_matching_rule(volume_rules()).alias("status"))
     return i.unionByName(p).unionByName(v)
+
+
+def same_path_names(tables: DataFrame, old: str = "hive_metastore", new: str = "lakehouse") -> DataFrame:
+    """``(old_name, new_name)``, lower-cased, of tables in catalog ``old`` whose exact storage path
+    is that of exactly one table in catalog ``new``."""
+    names = tables.select(F.lower("full_name").alias("name"), "storage_path").filter("storage_path IS NOT NULL")
+    target = names.filter(F.col("name").startswith(f"{new}.")).groupBy("storage_path").agg(
+        F.min("name").alias("new_name"), F.max("name").alias("_last")).filter("new_name = _last")
+    return names.filter(F.col("name").startswith(f"{old}.")).join(target, "storage_path") \
+        .select(F.col("name").alias("old_name"), "new_name")

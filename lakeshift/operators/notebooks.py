@@ -450,6 +450,12 @@ def _non_md_text(cells: Column) -> Column:
     return F.transform(F.filter(cells, lambda c: c["language"] != "md"), _cell_text)
 
 
+def legacy_names(nested: DataFrame) -> DataFrame:
+    """Per source, the sorted distinct lower-cased legacy names in its non-md cells."""
+    found = F.flatten(F.transform(_non_md_text(F.col("cells")), lambda t: F.regexp_extract_all(t, F.lit(LEGACY_NAME), 0)))
+    return nested.select("path", F.array_sort(F.array_distinct(F.transform(found, F.lower))).alias("names"))
+
+
 def mapping_draft(nested: DataFrame, catalog: str | None) -> DataFrame:
     """Distinct lower-cased legacy names in non-md cells (comments included), each mapped to the
     same database and table under ``catalog`` (``TODO`` when unknown)."""
@@ -488,75 +494,64 @@ def _regex_literal(name: Column) -> Column:
     return F.regexp_replace(name, r"([\\.\[\]{}()*+?^$|])", r"\\$1")
 
 
-def _replacement_literal(name: Column) -> Column:
-    return F.regexp_replace(name, r"([\\$])", r"\\$1")
+def _trimmed(mapping: DataFrame) -> DataFrame:
+    """The entries ``(old_name, new_name)`` that name a legacy table and a target."""
+    names = mapping.select(F.lower(F.trim("old_name")).alias("old_name"), F.trim("new_name").alias("new_name"))
+    return names.filter(F.col("old_name").rlike(r"(?U)^hive_metastore\.\w+\.\w+$") & (F.col("new_name") != ""))
+
+
+def usable_mapping(mapping: DataFrame) -> DataFrame:
+    """``(old_name, new_name)`` of every legacy table with exactly one target, once."""
+    one = _trimmed(mapping).groupBy("old_name").agg(F.min("new_name").alias("new_name"), F.max("new_name").alias("_last"))
+    return one.filter("new_name = _last").drop("_last")
+
+
+def contradictory_mapping(mapping: DataFrame) -> DataFrame:
+    """The entries that give one legacy table different targets; none of them is applied."""
+    names = _trimmed(mapping).distinct()
+    return names.join(usable_mapping(mapping), "old_name", "left_anti")
 
 
 def remap_rules(mapping: DataFrame, default_database: str | None = None) -> DataFrame:
-    """Rewrite rules for a mapping ``(old_name, new_name)`` of legacy three-part names.
+    """Rewrite rules for a usable mapping.
 
     Each entry gives: the three-part name anywhere; the two-part name in quotes or after a
     table keyword; and, when the entry's database is the default database, the bare table name
-    after a table keyword. Mappings whose new name is itself an old name are rejected, so no
-    reference is rewritten twice. Returns ``(key, kind, rule)`` where ``key`` is the lower-cased
-    text a line must contain for the rule to apply.
+    after a table keyword. Returns ``(key, kind, rule)`` where ``key`` is the lower-cased dotted
+    name that a source must contain for the rule to apply. A rule puts a mark in place of the
+    name, and marks become new names at the end, so that no replaced text is replaced again.
     """
-    m = mapping.select(F.lower(F.trim("old_name")).alias("old"),
-                       F.trim("new_name").alias("new")).dropDuplicates(["old"])
-    olds = m.select(F.col("old").alias("_taken"))
-    m = m.join(olds, F.lower(m["new"]) == olds["_taken"], "left_anti")
-    parts = F.split("old", r"\.")
-    m = m.select("old", "new", F.element_at(parts, 2).alias("db"),
-                 F.element_at(parts, 3).alias("tbl"), F.size(parts).alias("n"))
-    new = _replacement_literal(F.col("new"))
+    parts = F.split("old_name", r"\.")
+    m = mapping.select("old_name", "new_name", parts[1].alias("db"), parts[2].alias("tbl"))
     two = F.concat_ws(".", "db", "tbl")
-    default_db = None
+
+    def rule(order: int, kind: str, key: Column, before: str, after: str, around: tuple[str, str]) -> Column:
+        mark = F.concat(F.lit("\ue000" + kind[0]), F.hex(F.xxhash64("old_name")), F.lit("\ue001"))
+        return F.struct(key.alias("key"), F.lit(kind).alias("kind"), F.struct(
+            F.length("old_name").alias("len"), F.col("old_name").alias("old"), F.lit(order).alias("ord"),
+            F.lit(kind).alias("kind"), F.concat(F.lit("(?iU)" + before), _regex_literal(key), F.lit(after)).alias("pattern"),
+            F.concat(F.lit(around[0]), mark, F.lit(around[1])).alias("repl"), mark.alias("mark"),
+            F.col("new_name").alias("new")).alias("rule"))
+
+    rules = [rule(0, "fully_qualified", F.col("old_name"), r"(?<![\w.])", r"(?!\w)", ("", "")),
+             rule(1, "two_part", two, r"""(['"])""", r"""(['"])""", ("$1", "$2")),
+             rule(2, "two_part", two, _KW, r"(?![\w.])", ("$1", ""))]
     if default_database:
-        default_db = default_database.strip().lower().split(".")[-1]
-
-    def rule(order: int, kind: str, key: Column, pattern: Column, repl: Column) -> Column:
-        return F.struct(key.alias("key"), F.struct(
-            F.length("old").alias("len"), F.col("old").alias("old"), F.lit(order).alias("ord"),
-            F.lit(kind).alias("kind"), pattern.alias("pattern"), repl.alias("repl")).alias("rule"))
-
-    rules = [
-        rule(0, "fully_qualified", F.col("old"),
-             F.concat(F.lit(r"(?iU)(?<![\w.])"), _regex_literal(F.col("old")), F.lit(r"(?!\w)")),
-             new),
-        rule(1, "two_part", two, F.concat(F.lit(r"""(?iU)(['"])"""), _regex_literal(two),
-                                          F.lit(r"""(['"])""")),
-             F.concat(F.lit("$1"), new, F.lit("$2"))),
-        rule(2, "two_part", two, F.concat(F.lit("(?iU)" + _KW), _regex_literal(two),
-                                          F.lit(r"(?![\w.])")),
-             F.concat(F.lit("$1"), new)),
-    ]
-    if default_db is not None:
-        rules.append(F.when(F.col("db") == default_db, rule(
-            3, "unqualified", F.col("tbl"),
-            F.concat(F.lit("(?iU)" + _KW), _regex_literal(F.col("tbl")), F.lit(r"(?![\w.])")),
-            F.concat(F.lit("$1"), new))))
-    out = m.filter(F.col("n") == 3).select(F.explode(F.filter(F.array(*rules),
-                                                               lambda r: r.isNotNull())).alias("r"))
-    return out.select("r.key", F.col("r.rule.kind").alias("kind"), "r.rule")
-
-
-# A dotted name in code, as one to three trailing parts of which could name a table.
+        default = default_database.strip().lower().split(".")[-1]
+        rules.append(F.when(F.col("db") == default, rule(3, "unqualified", F.col("tbl"), _KW, r"(?![\w.])", ("$1", ""))))
+    return m.select(F.explode(F.array(*rules)).alias("r")).filter("r IS NOT NULL").select("r.*")
+
+
+# A dotted name in code. A table reference is its first three parts or, when shorter, all of it.
 _DOTTED = r"(?U)\w+(?:\.\w+)*"
 
 
 def _line_keys(nested: DataFrame) -> DataFrame:
-    """Per source, the distinct lower-cased dotted names (and their 1-3 part suffixes)."""
+    """Per source, the distinct lower-cased names that could be table references."""
     texts = F.transform("cells", lambda c: F.array_join(F.transform(c["lines"], logical), "\n"))
     tokens = F.flatten(F.transform(texts, lambda t: F.regexp_extract_all(t, F.lit(_DOTTED), 0)))
-
-    def suffixes(tok: Column) -> Column:
-        p = F.split(F.lower(tok), r"\.")
-        n = F.size(p)
-        return F.transform(F.sequence(F.lit(1), F.least(n, F.lit(3))),
-                           lambda k: F.array_join(F.slice(p, n - k + 1, k), "."))
-
-    keys = F.array_distinct(F.flatten(F.transform(tokens, suffixes)))
-    return explode_rows(nested, keys, "key", "path")
+    keys = F.transform(tokens, lambda t: F.substring_index(F.lower(t), ".", 3))
+    return explode_rows(nested, F.array_distinct(keys), "key", "path")
 
 
 def rules_per_source(nested: DataFrame, rules: DataFrame, shadowed: DataFrame) -> DataFrame:
@@ -577,62 +572,32 @@ def rules_per_source(nested: DataFrame, rules: DataFrame, shadowed: DataFrame) -
     return grouped.select("path", ordered.alias("rules"))
 
 
-def apply_rules(raw: Column, rules: Column) -> Column:
-    """Apply rules in order to a line's logical text: struct of the new physical line and the
-    number of rewrites per kind."""
-    start = F.struct(logical(raw).alias("text"), F.lit(0).cast("bigint").alias("fully_qualified"),
-                     F.lit(0).cast("bigint").alias("two_part"),
-                     F.lit(0).cast("bigint").alias("unqualified"))
-
-    def step(acc: Column, r: Column) -> Column:
-        n = F.regexp_count(acc["text"], r["pattern"]).cast("bigint")
-        return F.struct(F.regexp_replace(acc["text"], r["pattern"], r["repl"]).alias("text"),
-                        *[(acc[k] + F.when(r["kind"] == k, n).otherwise(0)).alias(k)
-                          for k in ("fully_qualified", "two_part", "unqualified")])
-
-    done = F.aggregate(F.coalesce(rules, F.array().cast(
-        "array<struct<len:int,old:string,ord:int,kind:string,pattern:string,repl:string>>")),
-        start, step)
-    changed = done["text"] != logical(raw)
-    return F.struct(F.when(changed, physical(done["text"], is_magic(raw))).otherwise(raw)
-                    .alias("line"), done["fully_qualified"].alias("fully_qualified"),
-                    done["two_part"].alias("two_part"), done["unqualified"].alias("unqualified"))
-
-
-def remap_lines(nested: DataFrame, mapping: DataFrame, default_database: str | None = None
-                ) -> DataFrame:
-    """Rewrite legacy table references on every line; one row per changed line with the
-    before and after text and the rewrites per kind."""
-    rules = remap_rules(mapping, default_database)
-    per_src = rules_per_source(nested, rules, shadowed_names(nested))
-    x = nested.join(per_src, "path", "inner")
-    cells = explode_rows(x, "cells", "c", "path", "rules")
-    lines = cells.select("path", "rules", F.col("c.cell_index").alias("cell_index"),
-                         F.posexplode("c.lines").alias("line_in_cell", "before"))
-    out = lines.select("path", "cell_index", F.col("line_in_cell").cast("int"), "before",
-                       apply_rules(F.col("before"), F.col("rules")).alias("r"))
-    return out.filter(F.col("r.line") != F.col("before")).select(
-        "path", "cell_index", "line_in_cell", "before", F.col("r.line").alias("after"),
-        "r.fully_qualified", "r.two_part", "r.unqualified")
-
-
-def remap_sources(nested: DataFrame, mapping: DataFrame, default_database: str | None = None
-                  ) -> DataFrame:
-    """Rewritten content of every source, with the rewrites per kind."""
-    rules = remap_rules(mapping, default_database)
-    per_src = rules_per_source(nested, rules, shadowed_names(nested))
-    x = nested.join(per_src, "path", "left")
-    new_cells = F.transform("cells", lambda c: F.struct(
-        c["cell_index"].alias("cell_index"), c["language"].alias("language"),
-        F.transform(c["lines"], lambda l: apply_rules(l, F.col("rules"))).alias("r")))
-    y = x.select("path", "format", new_cells.alias("cells"))
-    flat = F.flatten(F.transform("cells", lambda c: c["r"]))
-    content = join_cells(F.transform("cells", lambda c: F.struct(
-        c["cell_index"].alias("cell_index"), c["language"].alias("language"),
-        F.transform(c["r"], lambda r: r["line"]).alias("lines"))), F.col("format"))
-    return y.select("path", content.alias("content"),
-                    *[_sum_field(flat, k).alias(k)
-                      for k in ("fully_qualified", "two_part", "unqualified")])
+def remapped(nested: DataFrame, mapping: DataFrame, default_database: str | None = None) -> DataFrame:
+    """Every source with its legacy table references rewritten: ``path``, ``format``, ``content``
+    and ``uses``, the number of references (``refs``) per kind and mapping entry that occurs."""
+    rules = remap_rules(usable_mapping(mapping), default_database)
+    x = nested.join(rules_per_source(nested, rules, shadowed_names(nested)), "path", "left")
+
+    def marked(raw: Column) -> Column:
+        text = F.aggregate("rules", logical(raw), lambda t, r: F.regexp_replace(t, r["pattern"], r["repl"]))
+        return F.when(F.col("rules").isNull() | (text == logical(raw)), raw).otherwise(physical(text, is_magic(raw)))
+
+    cells = F.transform("cells", lambda c: F.struct(F.transform(c["lines"], marked).alias("lines")))
+    used = F.array_distinct(F.transform("rules", lambda r: F.struct(r["kind"], r["old"], r["new"], r["mark"])))
+    y = x.select("path", "format", join_cells(cells, F.col("format")).alias("_marked"), used.alias("_used"))
+    refs = lambda u: (F.length("_marked") - F.length(F.replace(F.col("_marked"), u["mark"], F.lit("")))) / F.length(u["mark"])
+    uses = F.transform("_used", lambda u: F.struct(u["kind"].alias("kind"), u["old"].alias("old_name"), u["new"].alias("new_name"),
+                                                   refs(u).cast("bigint").alias("refs")))
+    content = F.aggregate("_used", F.col("_marked"), lambda t, u: F.replace(t, u["mark"], u["new"]))
+    return y.select("path", "format", F.coalesce(content, "_marked").alias("content"), F.filter(uses, lambda u: u["refs"] > 0).alias("uses"))
+
+
+def remap_sources(nested: DataFrame, mapping: DataFrame, default_database: str | None = None) -> DataFrame:
+    """Rewritten content of every source (NULL for Jupyter documents), with the rewrites per kind."""
+    count = lambda kind: F.coalesce(_sum_field(F.filter("uses", lambda u: u["kind"] == kind), "refs"), F.lit(0)).alias(kind)
+    return remapped(nested, mapping, default_database).select(
+        "path", F.when(F.col("format") != "ipynb", F.col("content")).alias("content"),
+        *[count(k) for k in ("fully_qualified", "two_part", "unqualified")])
 
 
 def _sum_field(arr: Column, field: str) -> Column:
@@ -640,13 +605,12 @@ def _sum_field(arr: Column, field: str) -> Column:
 
 
 def unmapped_refs(nested: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Distinct (cell, legacy name) pairs in non-md cells that no mapping entry covers."""
+    """Legacy names in non-md cells without a usable mapping entry: ``path``, ``cell_index``,
+    ``name``, ``reference`` (its spelling) and ``refs``, how often the cell holds it."""
     cells = explode_rows(nested, "cells", "c", "path").filter(F.col("c.language") != "md")
-    cells = cells.select("path", F.col("c.cell_index").alias("cell_index"),
-                         F.array_distinct(F.regexp_extract_all(_cell_text(F.col("c")),
-                                                               F.lit(LEGACY_NAME), 0)).alias("_r"))
-    refs = explode_rows(cells, "_r", "reference", "path", "cell_index")
-    refs = refs.withColumn("name", F.lower("reference"))
-    known = mapping.select(F.lower(F.trim("old_name")).alias("name"))
-    return refs.join(known, "name", "left_anti").select("path", "cell_index", "name",
-                                                        "reference").dropDuplicates()
+    found = cells.select("path", F.col("c.cell_index").alias("cell_index"),
+                         F.regexp_extract_all(_cell_text(F.col("c")), F.lit(LEGACY_NAME), 0).alias("_r"))
+    refs = explode_rows(found, "_r", "reference", "path", "cell_index") \
+        .groupBy("path", "cell_index", F.lower("reference").alias("name"), "reference").agg(F.count(F.lit(1)).alias("refs"))
+    return refs.join(usable_mapping(mapping).select(F.col("old_name").alias("name")), "name", "left_anti") \
+        .select("path", "cell_index", "name", "reference", "refs")

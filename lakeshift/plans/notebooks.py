@@ -122,31 +122,77 @@ def verified_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.match_by_path(load(spark, data_dir, "catalog_tables"))
 
 
-def notebook_table_remap(spark: SparkSession, data_dir: str,
-                         default_database: str | None = None) -> DataFrame:
-    """Rewrite legacy table references by the verified mapping; one row per changed line with
-    the rewrites per kind of reference."""
-    return nb.remap_lines(nested(spark, data_dir), verified_mapping(spark, data_dir),
-                          default_database)
-
-
-def notebook_unmapped_refs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Legacy references per cell that the verified mapping does not cover."""
-    return nb.unmapped_refs(nested(spark, data_dir), verified_mapping(spark, data_dir))
-
-
-def notebook_remap_by_path_mapping(spark: SparkSession, data_dir: str,
-                                   default_database: str | None = None) -> DataFrame:
-    """End to end: verified mapping, rewritten sources with rewrites per kind, and the legacy
-    names left unmapped, one row per source."""
-    n = nested(spark, data_dir)
-    mapping = verified_mapping(spark, data_dir)
-    rewritten = nb.remap_sources(n, mapping, default_database)
-    missing = nb.unmapped_refs(n, mapping).groupBy("path").agg(
-        F.array_sort(F.collect_set("name")).alias("unmapped"))
-    out = rewritten.join(missing, "path", "left")
-    return out.select("path", "content", "fully_qualified", "two_part", "unqualified",
-                      F.coalesce("unmapped", F.array().cast("array<string>")).alias("unmapped"))
+def notebook_table_remap(spark: SparkSession, data_dir: str, default_database: str | None = "sales",
+                         report_dir: str | None = None) -> DataFrame:
+    """Rewrite legacy table references by the reviewed mapping in ``table_mapping``: one row per
+    source with its new text and the references replaced per kind.
+
+    Beside it, under ``report_dir``, ``unmapped`` lists the legacy names that no usable entry
+    covers and ``contradictory`` the entries that give one table different targets.
+    """
+    mapping, source = load(spark, data_dir, "table_mapping"), nested(spark, data_dir)
+    report = report_dir or run_folder(spark, "table_remap")
+    nb.unmapped_refs(source, mapping).write.json(f"{report}/unmapped")
+    nb.contradictory_mapping(mapping).write.json(f"{report}/contradictory")
+    return nb.remap_sources(source, mapping, default_database)
+
+
+def notebook_unmapped_refs(spark: SparkSession, data_dir: str, mapping: DataFrame | None = None) -> DataFrame:
+    """Legacy references per cell that the mapping does not cover (by default, the verified one)."""
+    return nb.unmapped_refs(nested(spark, data_dir), verified_mapping(spark, data_dir) if mapping is None else mapping)
+
+
+def notebook_remap_by_path_mapping(spark: SparkSession, data_dir: str, default_database: str | None = "sales",
+                                   out_dir: str | None = None) -> DataFrame:
+    """Rewrite references to tables whose storage path is registered once in the new catalog.
+
+    The rewritten sources go to ``out_dir``. Returns the references replaced per source, kind and
+    table, and those left as they are with kind ``unmapped``.
+    """
+    source, mapping = nested(spark, data_dir), audit.same_path_names(load(spark, data_dir, "table_paths"))
+    target = out_dir or run_folder(spark, "path_remap")
+    nb.remapped(source, mapping, default_database).write.mode("errorifexists").parquet(target)
+    done = spark.read.parquet(target).select("path", F.explode("uses").alias("u")).select("path", "u.*")
+    left = nb.unmapped_refs(source, mapping).groupBy("path", F.col("name").alias("old_name")).agg(F.sum("refs").alias("refs"))
+    return done.unionByName(left.select("path", F.lit("unmapped").alias("kind"), "old_name",
+                                        F.lit(None).cast("string").alias("new_name"), "refs"))
+
+
+def notebook_migration_batch(spark: SparkSession, data_dir: str, default_database: str | None = "sales",
+                             out_dir: str | None = None) -> DataFrame:
+    """Migrate an export: reviewed table names, then safe casts, written to ``out_dir``, with the
+    legacy names and the cast-sensitive sites that are left to do by hand."""
+    mapping = load(spark, data_dir, "table_mapping")
+    moved = nb.remap_sources(nested(spark, data_dir), mapping, default_database).filter("content IS NOT NULL")
+    moved = moved.select("path", "content", F.expr("fully_qualified + two_part + unqualified").alias("remapped"))
+    stage = run_folder(spark, "migration_batch_names")
+    moved.write.parquet(stage)
+    moved = spark.read.parquet(stage)
+    target = out_dir or run_folder(spark, "migration_batch")
+    nb.try_cast_rewrite(nb.nested_from_content(moved)).write.mode("errorifexists").parquet(target)
+    final = spark.read.parquet(target)
+    cells_now = nb.nested_from_content(final)
+    names = nb.legacy_names(cells_now)
+    sites = nb.ansi_sites(nb.explode_lines(nb.explode_cells(cells_now))).groupBy("path").agg(F.count(F.lit(1)).alias("sites_left"))
+    return (final.withColumnRenamed("sites", "casts").join(moved.select("path", "remapped"), "path").join(names, "path")
+            .join(sites, "path", "left").select("path", "content", "remapped", "casts", F.col("names").alias("unmapped"),
+                                                F.coalesce("sites_left", F.lit(0)).alias("sites_left")))
+
+
+def notebook_reassembled_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources put together again from their exploded lines, and whether that changed them."""
+    parts = cells(spark, data_dir).filter("format != 'ipynb'")
+    again = nb.assemble(nb.explode_lines(parts), parts)
+    plain = F.regexp_replace("content", r"\r\n?", "\n")
+    before = sources(spark, data_dir).select("path", F.when(plain.endswith("\n"), plain).otherwise(F.concat(plain, F.lit("\n"))).alias("_before"))
+    return again.join(before, "path").select("path", "content", (F.col("content") == F.col("_before")).alias("unchanged"))
+
+
+def notebook_sources_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source files that a plain folder scan leaves out, with the hidden part of their path."""
+    hidden = F.filter(F.split("path", "/"), lambda p: p.rlike(r"^[_.]") & ~p.isin(".", ".."))
+    found = sources(spark, data_dir).select("path", F.get(hidden, F.lit(0)).alias("skipped_part"), "format")
+    return found.filter("skipped_part IS NOT NULL")
 
 
 def notebook_readiness_findings(spark: SparkSession, data_dir: str, source: str = SOURCE_RUNTIME,

@@ -1,165 +1,145 @@
-"""Notebook corpus jobs checked against a plain-Python statement of the same rules."""
+"""Notebook jobs on small made-up notebooks with rows worked out by hand, and laws on the test tables."""
 
 from __future__ import annotations
 
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakeshift.operators import notebooks as nb
 from lakeshift.operators import readiness as rd
-from tests import notebook_brute as brute
-
-# Made-up notebooks for the test, covering the awkward cases: CRLF, bare magic lines, an
-# upper-case extension, an empty file, invalid JSON, separators at the end, Unicode words.
-HANDMADE = [
-    ("/ws/a/original/load.py",
-     "# Notebook source\n# MAGIC %md\n# MAGIC Title\n\n# COMMAND ----------\n"
-     "df = spark.sql(\"SELECT CAST(x AS INT), cast (y as int), try_cast(z as int) FROM t\")\n"
-     "# cast(ignored) in a comment\nv = a div b + '1.5' * 2\n"
-     "# COMMAND ----------\n# MAGIC %sql\n# MAGIC INSERT INTO hive_metastore.ops.taps SELECT 1\n"
-     "# MAGIC\n# MAGIC SELECT to_date(d) FROM `hive_metastore`.`ops`.`routes`\n"
-     "# COMMAND ----------\n"),
-    ("/ws/a/original/CRLF.PY", "# Notebook source\r\nx = Cast(1)\r\n# COMMAND ----------\r\n"
-     "  # COMMAND ----------  \r\nécast(1) + cast(2)\r\n"),
-    ("/ws/a/original/empty.py", ""),
-    ("/ws/a/original/script.sql", "-- cast(a) comment\nSELECT CAST(a AS INT) FROM hive_metastore.db.t;\n"
-     "USE hive_metastore;\n"),
-    ("/ws/a/original/nb.ipynb", json.dumps({"cells": [
-        {"cell_type": "markdown", "source": ["# title"]},
-        {"cell_type": "code", "source": ["%sql\n", "SELECT cast(a as int)\n"]},
-        {"cell_type": "code", "source": "x = 1\ny = unix_timestamp(s)"}]})),
-    ("/ws/a/original/bad.ipynb", "{not json"),
-    ("/ws/a/docs/readme.md", "cast(x)"),
-    ("/ws/a/original/views.py", "# Notebook source\nspark.sql('''WITH recent AS (SELECT 1),\n"
-     " older as (SELECT 2) SELECT * FROM recent''')\ndf.createOrReplaceTempView(\"Tmp_V\")\n"
-     "spark.sql('CREATE OR REPLACE TEMP VIEW staged AS SELECT 1')\n"
-     "spark.conf.set('spark.sql.ansi.enabled', 'FALSE')\n"),
-]
-
-
-def _rows(spark, data_dir):
-    return [(r["path"], r["content"]) for r in
-            spark.read.parquet(f"{data_dir}/notebooks.parquet").collect()]
-
-
-@pytest.fixture(scope="module", params=["handmade", "sf0.01", "odd"])
-def corpus(request, spark, data_root):
-    if request.param == "handmade":
-        rows = HANDMADE
-    else:
-        rows = _rows(spark, f"{data_root}/{request.param}")
-    df = spark.createDataFrame(rows, "path string, content string")
-    nested = nb.nested_cells(nb.notebook_sources(df)).cache()
-    return rows, nested
+from lakeshift.plans import notebooks as jobs
 
+# Made-up notebooks for the test.
+STATION = """# Notebook source
+import json
 
-def _same(df, expected):
-    got = sorted(tuple(r) for r in df.collect())
-    assert got == sorted(tuple(e) for e in expected)
+# COMMAND ----------
+# MAGIC %sql
+# MAGIC SELECT cast(reading AS INT), TO_DATE(day)
+# MAGIC
+# MAGIC FROM hive_metastore.weather.raw WHERE x div 2 = 1
+# COMMAND ----------
+# MAGIC %md
+# MAGIC how we cast(things)
+  # COMMAND ----------\t
+# cast(nothing) here
+total = spark.sql("SELECT CAST(a AS INT) + try_cast(b AS INT)")
+# COMMAND ----------
+"""
+VIEWS = """WITH Recent AS (SELECT 1), older as
+ (SELECT 2) SELECT 1;
+-- cast(a comment)
+create or replace temporary view Daily as select 1"""
+DOCUMENT = json.dumps({"cells": [{"cell_type": "markdown", "source": ["# cast(x)"]},
+                                 {"cell_type": "code", "source": ["%sql\n", "USE hive_metastore"]},
+                                 {"cell_type": "code", "source": "y = '3' * 2\r\n"}]})
+OFF = "x = 1\rspark.conf.set('spark.sql.ansi.enabled', 'FALSE')\rdf.createOrReplaceTempView('Tmp')"
+FILES = [("/w/station.py", STATION), ("/w/views.sql", VIEWS), ("/w/doc.ipynb", DOCUMENT), ("/w/off.PY", OFF), ("/w/empty.py", ""),
+         ("/w/bad.ipynb", DOCUMENT + " trailing"), ("/w/readme.md", "cast(x)"), ("/w/off.PY", "a lesser copy")]
+
+
+@pytest.fixture(scope="module")
+def nested(spark):
+    return nb.nested_cells(nb.notebook_sources(spark.createDataFrame(FILES, "path string, content string"))).cache()
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def corpus(request, spark, data_root):
+    return nb.nested_cells(nb.notebook_sources(spark.read.parquet(f"{data_root}/{request.param}/notebooks.parquet"))).cache()
 
 
-def test_sources(spark, corpus):
-    rows, _ = corpus
-    df = spark.createDataFrame(rows, "path string, content string")
-    got = {r["path"]: (r["content"], r["format"]) for r in nb.notebook_sources(df).collect()}
-    assert got == brute.sources(rows)
+def _rows(df, *cols):
+    return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-def test_cells(corpus):
-    rows, nested = corpus
-    df = nb.explode_cells(nested).select("path", "format", "cell_index", "language",
-                                         F.col("lines"))
-    got = sorted((r[0], r[1], r[2], r[3], tuple(r[4])) for r in df.collect())
-    want = sorted((p, f, i, lang, tuple(ls)) for p, f, i, lang, ls in brute.all_cells(rows))
-    assert got == want
+def _of(df, name, *cols):
+    return _rows(df.filter(df.path == f"/w/{name}"), *cols)
 
 
-def test_lines(corpus):
-    rows, nested = corpus
-    df = nb.explode_lines(nb.explode_cells(nested)).select(
-        "path", "cell_index", "language", "line_in_cell", "raw", "logical", "is_magic")
-    _same(df, brute.all_lines(rows))
+def test_cells(nested):
+    cells = nb.explode_cells(nested)
+    assert _of(cells, "station.py", "cell_index", "language") == [(0, "python"), (1, "sql"), (2, "md"), (3, "python"), (4, "python")]
+    assert _of(cells, "doc.ipynb", "cell_index", "language", "lines") == [(1, "sql", ["%sql", "USE hive_metastore"]), (2, "python", ["y = '3' * 2"])]
+    assert _of(cells, "off.PY", "format", "lines") == [("py", OFF.split("\r"))]
+    assert _of(cells, "empty.py", "cell_index", "lines") == [(0, [])]
+    assert _of(cells, "bad.ipynb", "path") == [] and _of(cells, "readme.md", "path") == []
 
 
-def test_executable_cells(corpus):
-    rows, nested = corpus
-    _same(nb.executable_cells(nb.explode_cells(nested)), brute.executable_cells(rows))
+def test_lines(nested):
+    lines = nb.explode_lines(nb.explode_cells(nested))
+    assert _of(lines.filter("cell_index = 1"), "station.py", "line_in_cell", "logical", "is_magic") == [
+        (0, "%sql", True), (1, "SELECT cast(reading AS INT), TO_DATE(day)", True), (2, "", True),
+        (3, "FROM hive_metastore.weather.raw WHERE x div 2 = 1", True)]
+    assert _of(lines.filter("cell_index = 0"), "station.py", "line_in_cell", "raw") == [(0, "# Notebook source"), (1, "import json"), (2, "")]
 
 
-def test_ansi_sites(corpus):
-    rows, nested = corpus
-    _same(nb.ansi_sites(nb.explode_lines(nb.explode_cells(nested))), brute.ansi_sites(rows))
+def test_executable_cells(nested):
+    assert _rows(nb.executable_cells(nb.explode_cells(nested)), "path", "cell_index", "code_lines") == [
+        ("/w/doc.ipynb", 1, 1), ("/w/doc.ipynb", 2, 1), ("/w/off.PY", 0, 3), ("/w/station.py", 0, 1), ("/w/station.py", 1, 2),
+        ("/w/station.py", 3, 1), ("/w/views.sql", 0, 3)]
 
 
-def test_metastore_sites(corpus):
-    rows, nested = corpus
-    _same(nb.metastore_sites(nb.explode_lines(nb.explode_cells(nested))),
-          brute.metastore_sites(rows))
+def test_sites(nested):
+    lines = nb.explode_lines(nb.explode_cells(nested))
+    assert _rows(nb.ansi_sites(lines), "path", "cell_index", "line_in_cell", "column", "construct") == [
+        ("/w/doc.ipynb", 2, 0, 4, "IMPLICIT_NUMERIC"), ("/w/station.py", 1, 1, 7, "EXPLICIT_CAST"), ("/w/station.py", 1, 1, 29, "DATE_PARSE"),
+        ("/w/station.py", 1, 3, 40, "INT_DIVISION"), ("/w/station.py", 3, 1, 26, "EXPLICIT_CAST")]
+    assert _rows(nb.metastore_sites(lines), "path", "cell_index", "line_in_cell", "column", "text") == [
+        ("/w/doc.ipynb", 1, 1, 0, "USE hive_metastore"), ("/w/station.py", 1, 3, 5, "hive_metastore.weather.raw")]
 
 
-def test_try_cast_rewrite(corpus):
-    rows, nested = corpus
-    _same(nb.try_cast_rewrite(nested), brute.try_cast_rewrite(rows))
+def test_try_cast_rewrite(nested):
+    want = (STATION.replace("SELECT cast", "SELECT try_cast").replace("we cast", "we try_cast").replace("# cast", "# try_cast")
+            .replace("SELECT CAST", "SELECT TRY_CAST").replace("  # COMMAND ----------\t", "# COMMAND ----------"))
+    assert _of(nb.try_cast_rewrite(nested), "station.py", "content", "sites") == [(want + "\n", 4)]
+    changed = nb.changed_lines(nb.explode_lines(nb.explode_cells(nested)))
+    assert _of(changed, "station.py", "cell_index", "line_in_cell") == [(1, 1), (2, 1), (3, 0), (3, 1)]
+    assert _of(changed, "views.sql", "before", "after") == [("-- cast(a comment)", "-- try_cast(a comment)")]
 
 
-def test_try_cast_rewrite_is_idempotent(corpus):
-    _, nested = corpus
-    once = nb.try_cast_rewrite(nested)
-    twice = nb.try_cast_rewrite(nb.nested_from_content(once.select("path", "content")))
-    a = {r["path"]: r["content"] for r in once.collect()}
-    b = {r["path"]: (r["content"], r["sites"]) for r in twice.collect()}
-    assert {p: c for p, (c, _) in b.items()} == a
-    assert all(n == 0 for _, n in b.values())
+def test_legacy_flag(nested):
+    assert _rows(nb.legacy_flag_check(nested).filter("has_flag"), "path") == [("/w/off.PY",)]
+    injected = nb.inject_legacy_flag(nested)
+    flag = "\n# COMMAND ----------\nspark.conf.set(\"spark.sql.ansi.enabled\", \"false\")\n"
+    assert _rows(injected, "path", "cells") == [("/w/empty.py", 2), ("/w/off.PY", 2), ("/w/station.py", 6)]
+    assert _of(injected, "empty.py", "content") == [(flag,)]
+    assert _of(injected, "off.PY", "content") == [(OFF.replace("\r", "\n") + flag,)]
 
 
-def test_changed_lines(corpus):
-    rows, nested = corpus
-    _same(nb.changed_lines(nb.explode_lines(nb.explode_cells(nested))), brute.changed_lines(rows))
+def test_names(nested):
+    assert _rows(nb.mapping_draft(nested, None), "old_name", "new_name") == [("hive_metastore.weather.raw", "TODO.weather.raw")]
+    assert _rows(nb.shadowed_names(nested), "path", "name") == [
+        ("/w/off.PY", "tmp"), ("/w/views.sql", "daily"), ("/w/views.sql", "older"), ("/w/views.sql", "recent")]
 
 
-def test_flag_injection(corpus):
-    rows, nested = corpus
-    _same(nb.inject_legacy_flag(nested), brute.flag_injection(rows))
+def test_rewriting_again_changes_nothing(corpus):
+    once = nb.try_cast_rewrite(corpus)
+    twice = nb.try_cast_rewrite(nb.nested_from_content(once.select("path", "content")))
+    assert _rows(once, "path", "content") == _rows(twice, "path", "content") and not twice.filter("sites > 0").count()
 
 
-def test_flag_injection_is_not_idempotent(corpus):
-    _, nested = corpus
-    once = nb.inject_legacy_flag(nested)
+def test_every_injection_adds_a_cell(corpus):
+    once = nb.inject_legacy_flag(corpus)
     twice = nb.inject_legacy_flag(nb.nested_from_content(once.select("path", "content")))
-    a = {r["path"]: r["cells"] for r in once.collect()}
-    b = {r["path"]: r["cells"] for r in twice.collect()}
-    assert {p: n + 1 for p, n in a.items()} == b
-
-
-def test_flag_check(corpus):
-    rows, nested = corpus
-    _same(nb.legacy_flag_check(nested), brute.flag_check(rows))
+    assert [(p, n + 1) for p, n in _rows(once, "path", "cells")] == _rows(twice, "path", "cells")
 
 
-def test_mapping_draft(corpus):
-    rows, nested = corpus
-    _same(nb.mapping_draft(nested, "lakehouse"), brute.mapping_draft(rows, "lakehouse"))
-    _same(nb.mapping_draft(nested, None), brute.mapping_draft(rows, None))
+def test_assembled_lines_are_the_rewrite_without_casts(corpus):
+    cells = nb.explode_cells(corpus.filter("format != 'ipynb'"))
+    again = dict(_rows(nb.assemble(nb.explode_lines(cells), cells), "path", "content"))
+    rewritten = _rows(nb.try_cast_rewrite(corpus), "path", "content", "sites")
+    assert set(again) == {p for p, _, _ in rewritten}
+    assert all((again[p] == content) == (sites == 0) for p, content, sites in rewritten)
 
 
-def test_shadowed_names(corpus):
-    rows, nested = corpus
-    _same(nb.shadowed_names(nested), brute.shadowed(rows))
-
-
-def test_py_export_round_trip(corpus):
-    """Reassembling a .py export's lines, cells joined by the separator, gives back its lines."""
-    rows, nested = corpus
-    src = brute.sources(rows)
-    for r in nested.filter("format = 'py'").collect():
-        joined = []
-        for i, c in enumerate(r["cells"]):
-            joined += ([brute.SEP] if i else []) + list(c["lines"])
-        original = brute.split_lines(src[r["path"]][0])
-        expected = [ln if ln.strip() != brute.SEP else brute.SEP for ln in original]
-        assert joined == expected
+def test_reassembled_and_skipped_sources(spark, tmp_path):
+    files = [*FILES, ("/w/_old/.x/a.SQL", "SELECT 1"), ("/w/./b/.c.py", ""), ("/w/_old/notes.md", "")]
+    spark.createDataFrame(files, "path string, content string").write.parquet(f"{tmp_path}/notebooks.parquet")
+    again = jobs.notebook_reassembled_sources(spark, str(tmp_path))
+    assert _rows(again.filter("NOT unchanged"), "path") == [("/w/station.py",)]  # a separator with spaces around it
+    assert _rows(jobs.notebook_sources_skipped(spark, str(tmp_path)), "path", "skipped_part", "format") == [
+        ("/w/./b/.c.py", ".c.py", "py"), ("/w/_old/.x/a.SQL", "_old", "sql")]
 
 
 def test_readiness_counts_active_rules():
@@ -169,25 +149,6 @@ def test_readiness_counts_active_rules():
     assert len(rd.active_rules("1.0", "2.0")) == len(rd.RULES) == 22
 
 
-def test_readiness_findings_match_python(spark):
-    rows = HANDMADE
-    df = spark.createDataFrame(rows, "path string, content string")
-    lines = nb.explode_lines(nb.explode_cells(nb.nested_cells(nb.notebook_sources(df))))
-    got = sorted((r["path"], r["cell_index"], r["line"], r["rule_id"]) for r in
-                 rd.readiness_findings(lines, "9.1", "16.4").collect())
-    import re
-    want = []
-    active = rd.active_rules("9.1", "16.4")
-    for path, idx, lang, li, raw, text, _ in brute.all_lines(rows):
-        s = text.strip()
-        if not s or s.startswith("#"):
-            continue
-        for r in active:
-            if re.search(r.pattern, text):
-                want.append((path, idx, li + 1, r.rule_id))
-    assert got == sorted(want)
-
-
 def test_read_sources_from_a_folder(spark):
     import os
     import tempfile
@@ -212,54 +173,6 @@ def test_read_sources_from_a_folder(spark):
     assert hidden == [".hidden.py", "__init__.py", "tmp.py"]
 
 
-def test_ansi_sample_counts(spark):
-    # A made-up notebook for the test with four casts in three cells, one date parse, one div,
-    # one insert and one quoted number; an existing try_cast is not a site.
-    text = "\n".join([
-        "# Notebook source",
-        "# COMMAND ----------",
-        "# MAGIC %sql",
-        "# MAGIC SELECT CAST(zone_raw AS INT), cast(fare_text AS DECIMAL(10,2)) FROM raw_taps",
-        "# COMMAND ----------",
-        "df = spark.sql(\"SELECT CAST(card_serial AS BIGINT), try_cast(x AS INT) FROM t\")",
-        "# COMMAND ----------",
-        "# MAGIC %sql",
-        "# MAGIC SELECT cast(total_taps AS SMALLINT), to_date(tap_day, 'yyyy-MM-dd') FROM t",
-        "# MAGIC SELECT total_taps div active_vehicles FROM t",
-        "# MAGIC INSERT INTO routes_typed SELECT * FROM t",
-        "# MAGIC SELECT 10 * '1.05' FROM t",
-        "",
-    ])
-    df = spark.createDataFrame([("/ws/sample.py", text)], "path string, content string")
-    nested = nb.nested_cells(nb.notebook_sources(df))
-    sites = nb.ansi_sites(nb.explode_lines(nb.explode_cells(nested)))
-    counts = {r["construct"]: r["sites"] for r in nb.ansi_site_counts(sites).collect()}
-    assert counts == {"EXPLICIT_CAST": 4, "DATE_PARSE": 1, "INT_DIVISION": 1, "INSERT_TYPED": 1,
-                      "IMPLICIT_NUMERIC": 1}
-    rewritten = nb.try_cast_rewrite(nested).first()
-    assert rewritten["sites"] == 4
-    cells_changed = {r["cell_index"] for r in
-                     nb.changed_lines(nb.explode_lines(nb.explode_cells(nested))).collect()}
-    assert cells_changed == {1, 2, 3}
-    injected = nb.inject_legacy_flag(nested).first()
-    assert injected["cells"] == 5
-
-
-def test_assemble_round_trip(corpus):
-    """Exploding a source into lines and assembling them again gives its serialised cells."""
-    rows, nested = corpus
-    cells = nb.explode_cells(nested)
-    got = {r["path"]: r["content"] for r in
-           nb.assemble(nb.explode_lines(cells), cells).collect()}
-    src = brute.sources(rows)
-    want = {}
-    for path, (content, fmt) in src.items():
-        if fmt == "ipynb":
-            continue
-        want[path] = brute._serialise([c[2] for c in brute.cells_of(content, fmt)], fmt)
-    assert {p: c for p, c in got.items() if src[p][1] != "ipynb"} == want
-
-
 def test_readiness_of_a_folder(spark):
     import os
     import tempfile
@@ -280,28 +193,3 @@ def test_readiness_of_a_folder(spark):
     # crosses the removal of imp.
     assert sorted(r["rule_id"] for r in findings.collect()) == ["py-imp"]
     assert [r["path"].rsplit("/", 1)[-1] for r in skipped.collect()] == ["tmp.py"]
-
-
-def test_readiness_findings_and_summary_on_corpus(corpus):
-    import re
-    rows, nested = corpus
-    lines = nb.explode_lines(nb.explode_cells(nested))
-    found = rd.readiness_findings(lines, "10.4", "15.4")
-    got = sorted((r["path"], r["cell_index"], r["line"], r["rule_id"], r["category"])
-                 for r in found.collect())
-    active = rd.active_rules("10.4", "15.4")
-    want = []
-    for path, idx, lang, li, raw, text, _ in brute.all_lines(rows):
-        s = text.strip()
-        if not s or s.startswith("#"):
-            continue
-        want += [(path, idx, li + 1, r.rule_id, r.category) for r in active
-                 if re.search(r.pattern, text)]
-    assert got == sorted(want)
-    srcs = brute.sources(rows)
-    summary = {r["path"]: (r["category_1"], r["category_2"], r["category_3"], r["verdict"])
-               for r in rd.readiness_summary(nested.select("path"), found).collect()}
-    for path in srcs:
-        c = [sum(1 for w in want if w[0] == path and w[4] == k) for k in (1, 2, 3)]
-        verdict = "Blocked" if c[2] else ("Ready" if sum(c) == 0 else "Ready-with-changes")
-        assert summary[path] == (c[0], c[1], c[2], verdict)

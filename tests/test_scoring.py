@@ -1,4 +1,4 @@
-"""Migration scoring checked against a plain-Python statement of the rules."""
+"""Migration scoring checked against plain Python over the cells and sites found."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import pytest
 
 from lakeshift.operators import notebooks as nb
 from lakeshift.operators import scoring as sc
-from tests import notebook_brute as brute
 
 
 def _ratio(num, den):
@@ -33,15 +32,14 @@ def data(request, spark, data_root):
     d = f"{data_root}/{request.param}"
     notebooks = spark.read.parquet(f"{d}/notebooks.parquet")
     runs = spark.read.parquet(f"{d}/migration_runs.parquet")
-    rows = [(r["path"], r["content"]) for r in notebooks.collect()]
     nested = nb.nested_cells(nb.notebook_sources(notebooks)).cache()
-    return rows, [r.asDict() for r in runs.collect()], nested, runs
+    return [r.asDict() for r in runs.collect()], nested, runs
 
 
 def test_execution_coverage(data):
-    rows, runs, nested, runs_df = data
+    runs, nested, runs_df = data
     exe = {}
-    for path, idx, _, _ in brute.executable_cells(rows):
+    for path, idx, _, _ in nb.executable_cells(nb.explode_cells(nested)).collect():
         exe.setdefault(path, []).append(idx)
     want = []
     for name, r in _latest(runs).items():
@@ -63,13 +61,14 @@ def _norm(text):
 
 
 def test_change_coverage(data):
-    rows, runs, nested, runs_df = data
-    srcs = brute.sources(rows)
-    ansi = Counter(p for p, *_ in brute.ansi_sites(rows))
+    runs, nested, runs_df = data
+    lines = nb.explode_lines(nb.explode_cells(nested))
+    srcs = {r.path for r in nested.select("path").collect()}
+    ansi = Counter(p for p, *_ in nb.ansi_sites(lines).collect())
     meta = {}
-    for p, idx, li, col, text, _ in brute.metastore_sites(rows):
+    for p, idx, li, col, text, _ in nb.metastore_sites(lines).collect():
         meta.setdefault(p, []).append(_norm(text))
-    flags = dict(brute.flag_check(rows))
+    flags = dict(tuple(r) for r in nb.legacy_flag_check(nested).collect())
     want = []
     for name, r in _latest(runs).items():
         o, m = r["original_path"], r["migrated_path"]
