@@ -2,9 +2,9 @@
 
 Prefix coverage ("does location U cover path P") is a non-equi condition. Rather than a nested
 loop, each side's string is expanded into its prefixes and matched with an ordinary equi-join:
-``P`` starts with ``U`` exactly when ``U`` is one of ``P``'s prefixes. Both inputs may grow;
-the expansion is bounded by the length of a path, and the join is a normal shuffle or
-broadcast join chosen by Spark from the actual sizes.
+``P`` starts with ``U`` exactly when ``U`` is one of ``P``'s prefixes. Only prefixes as long as
+some string of the other side are made, so short ones that all paths share never become join
+keys. Both inputs may grow, and Spark chooses the join from the actual sizes.
 """
 
 from __future__ import annotations
@@ -23,11 +23,13 @@ def dedupe_scope(tables: DataFrame, catalog: str) -> DataFrame:
     return tables.filter(F.col("catalog") == catalog).dropDuplicates()
 
 
-def _prefixes(df: DataFrame, col: str, out: str) -> DataFrame:
-    """One row per prefix of ``col`` (the empty prefix included)."""
+def _prefixes(df: DataFrame, col: str, out: str, others: DataFrame, other_col: str) -> DataFrame:
+    """One row per prefix of ``col`` that is as long as some ``other_col`` of ``others``."""
     c = F.col(col)
-    prefixes = F.transform(F.sequence(F.lit(0), F.length(c)), lambda n: F.substring(c, F.lit(1), n))
-    return explode_rows(df, prefixes, out, *df.columns)
+    lengths = others.agg(F.collect_set(F.length(other_col)).alias("_lengths"))
+    prefixes = F.transform(F.filter("_lengths", lambda n: n <= F.length(c)),
+                           lambda n: F.substring(c, F.lit(1), n))
+    return explode_rows(df.crossJoin(lengths), prefixes, out, *df.columns)
 
 
 def prefix_matches(paths: DataFrame, path_col: str, locs: DataFrame, url_col: str,
@@ -39,11 +41,11 @@ def prefix_matches(paths: DataFrame, path_col: str, locs: DataFrame, url_col: st
     """
     p = paths.filter(F.col(path_col).isNotNull())
     u = locs.filter(F.col(url_col).isNotNull())
-    p_pre = _prefixes(p, path_col, "_pre")
+    p_pre = _prefixes(p, path_col, "_pre", u, url_col)
     one = p_pre.join(u, p_pre["_pre"] == u[url_col], "inner").drop("_pre")
     if not both_ways:
         return one
-    u_pre = _prefixes(u, url_col, "_pre")
+    u_pre = _prefixes(u, url_col, "_pre", p, path_col)
     two = p.join(u_pre, u_pre["_pre"] == p[path_col], "inner").drop("_pre")
     return one.unionByName(two).dropDuplicates()
 

@@ -189,12 +189,13 @@ def delay_summary_table(flights: DataFrame, name: str) -> DataFrame:
     return flights.sparkSession.read.table(name)
 
 
-def flights_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per carrier and year, flights and delayed flights over rows passing the header check."""
+def flights_delay_summary(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Per carrier and year, flights and delayed flights over rows passing the header check.
+
+    Replaces the contents of ``table``; a run without one writes a new table.
+    """
     ingested = raw_flights(spark, data_dir).filter(fl.header_passes())
-    schema = run_schema("summary")
-    ensure_schema(spark, "spark_catalog", schema)
-    return delay_summary_table(ingested, qualified("spark_catalog", schema, "flights_summary"))
+    return delay_summary_table(ingested, table or _new_table(spark, "summary", "flights_summary"))
 
 
 def flights_select_where(spark: SparkSession, data_dir: str, carrier: str = "V8",
@@ -414,36 +415,53 @@ HEADER_QUARANTINE_SQL = """SELECT count(*) AS rows_in,
 # Streaming jobs
 
 
-def _stream_names(spark: SparkSession, job: str) -> tuple[str, str]:
+def _new_table(spark: SparkSession, job: str, name: str) -> str:
+    """The name of a table in a new schema, for a run that was given none."""
     schema = run_schema(job)
     ensure_schema(spark, "spark_catalog", schema)
-    return schema, run_folder(spark, job)
-
-
-def flights_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed flight files into a table until all present files are consumed."""
-    from lakeshift.streaming.flights import dropped_headers, ingest_stream
-    schema, folder = _stream_names(spark, "stream_ingest")
-    table = qualified("spark_catalog", schema, "flights_stream")
-    q = ingest_stream(spark, _flights_path(data_dir), table, f"{folder}/ingest", fmt="parquet")
-    q.awaitTermination()
-    # Keep the expectation's account next to the table: rows dropped by remove_header.
-    dropped = spark.createDataFrame([(q.id, dropped_headers(q))],
-                                    "query_id string, dropped_remove_header bigint")
-    write_table(dropped, qualified("spark_catalog", schema, "flights_stream_expectations"),
-                mode="append")
+    return qualified("spark_catalog", schema, name)
+
+
+def flights_stream_ingest(spark: SparkSession, data_dir: str, table: str | None = None,
+                          checkpoint: str | None = None,
+                          expectations_table: str | None = None) -> DataFrame:
+    """Stream the landed flight files into ``table`` until all present files are consumed.
+
+    With the same table and checkpoint, a later call adds only files that landed since. Rows
+    dropped by ``remove_header`` are appended to ``expectations_table``, one row per micro-batch.
+    """
+    from lakeshift.streaming.flights import DroppedHeaders, ingest_stream
+    table = table or _new_table(spark, "stream_ingest", "flights_stream")
+    expectations_table = expectations_table or _new_table(spark, "stream_ingest",
+                                                          "flights_stream_expectations")
+    drops = DroppedHeaders()
+    spark.streams.addListener(drops)
+    try:
+        q = ingest_stream(spark, _flights_path(data_dir), table,
+                          checkpoint or run_folder(spark, "stream_ingest"), fmt="parquet")
+        q.awaitTermination()
+        dropped = [(str(q.id), batch, n) for batch, n in drops.of(q).items()]
+    finally:
+        spark.streams.removeListener(drops)
+    write_table(spark.createDataFrame(
+        dropped, "query_id string, batch_id bigint, dropped_remove_header bigint"),
+        expectations_table, mode="append")
     return spark.read.table(table)
 
 
-def flights_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream flights into a table and keep the carrier-year summary current behind it."""
+def flights_summary_refresh(spark: SparkSession, data_dir: str, table: str | None = None,
+                            summary: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream flights into ``table`` and keep the carrier-year ``summary`` current behind it.
+
+    With the same tables and checkpoint folder, a later call resumes where this one stopped.
+    """
     from lakeshift.streaming.flights import ingest_stream, summary_stream
-    schema, folder = _stream_names(spark, "summary_refresh")
-    table = qualified("spark_catalog", schema, "flights_stream")
-    summary = qualified("spark_catalog", schema, "flights_summary")
-    ingest_stream(spark, _flights_path(data_dir), table, f"{folder}/ingest",
+    table = table or _new_table(spark, "summary_refresh", "flights_stream")
+    summary = summary or _new_table(spark, "summary_refresh", "flights_summary")
+    checkpoint = checkpoint or run_folder(spark, "summary_refresh")
+    ingest_stream(spark, _flights_path(data_dir), table, f"{checkpoint}/ingest",
                   fmt="parquet").awaitTermination()
-    summary_stream(spark, table, summary, f"{folder}/summary").awaitTermination()
+    summary_stream(spark, table, summary, f"{checkpoint}/summary").awaitTermination()
     return read_table(spark, summary)
 
 INGEST_VALIDATION_SQL = """SELECT count(*) AS source_rows, count(*) AS target_rows,

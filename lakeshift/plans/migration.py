@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshift.operators import notebooks as nb
 from lakeshift.operators import quality as q
 from lakeshift.operators import scoring as sc
+from lakeshift.sources.storage import cut_lineage
 from lakeshift.sources.tables import load
 
 # Output tables of the migrated jobs whose parity decides the scorecards.
@@ -53,7 +54,7 @@ def batch_parity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scorecards(spark: SparkSession, data_dir: str, gate: float = CHANGE_GATE) -> DataFrame:
     """One pass/fail scorecard per migrated notebook, with the reasons."""
-    nested = _nested(spark, data_dir).cache()
+    nested = cut_lineage(_nested(spark, data_dir))  # parsed once for both coverages
     runs = load(spark, data_dir, "migration_runs")
     coverage, _ = sc.change_coverage(nested, runs)
     execution = sc.execution_coverage(runs, nb.explode_cells(nested))
@@ -68,4 +69,4 @@ def migration_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 def migration_batch_summary(spark: SparkSession, data_dir: str, gate: float = CHANGE_GATE
                             ) -> DataFrame:
     """Batch totals and mean coverages beside each card, failing cards first."""
-    return sc.batch_summary(scorecards(spark, data_dir, gate), gate)
+    return sc.batch_summary(cut_lineage(scorecards(spark, data_dir, gate)), gate)

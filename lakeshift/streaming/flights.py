@@ -1,8 +1,7 @@
 """Streaming flight ingest and a summary kept current while files land.
 
 The ingest stream reads the landing folder incrementally (files already present included),
-drops header rows by the ``remove_header`` expectation (the dropped count is reported in the
-query progress), classifies delays, stamps the micro-batch time and appends to a table. Its
+drops header rows by the ``remove_header`` expectation (``DroppedHeaders`` counts them), classifies delays, stamps the micro-batch time and appends to a table. Its
 checkpoint records which files were committed, so a stop and restart neither loses nor repeats a
 file.
 
@@ -13,9 +12,12 @@ current aggregate. State holds one row per carrier-year group, not per flight.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from lakeshift.operators import flights as fl
 from lakeshift.operators.quality import expect_or_drop_stream
@@ -37,14 +39,36 @@ def ingest_stream(spark: SparkSession, landing: str, table: str, checkpoint: str
     return writer.toTable(table)
 
 
-def dropped_headers(query: StreamingQuery) -> int:
-    """Rows the ``remove_header`` expectation dropped, summed over the query's recent progress."""
-    total = 0
-    for p in query.recentProgress:
-        m = (p.observedMetrics or {}).get("remove_header")
-        if m is not None:
-            total += int(m["dropped_remove_header"])
-    return total
+class DroppedHeaders(StreamingQueryListener):
+    """Rows the ``remove_header`` expectation dropped, by query id and micro-batch.
+
+    Add it with ``spark.streams.addListener`` before the stream starts. Spark reports every
+    micro-batch to it, however many there are; a batch retried after a restart keeps its number,
+    so it counts once.
+    """
+
+    def __init__(self) -> None:
+        self.batches: dict[tuple[str, int], int] = {}
+        self._ended: dict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        dropped = progress.observedMetrics.get("remove_header")
+        if dropped is not None:
+            self.batches[str(progress.id), progress.batchId] = int(dropped["dropped_remove_header"])
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended[str(event.runId)].set()
+
+    def of(self, query: StreamingQuery, timeout: float = 60) -> dict[int, int]:
+        """Dropped rows per micro-batch of an ended ``query``, once its last report is in."""
+        if not self._ended[str(query.runId)].wait(timeout):
+            raise TimeoutError(f"no final report of stream {query.id} within {timeout} seconds")
+        return {batch: n for (query_id, batch), n in sorted(self.batches.items())
+                if query_id == str(query.id)}
 
 
 def summary_stream(spark: SparkSession, source_table: str, summary_table: str, checkpoint: str,

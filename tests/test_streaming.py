@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeshift.operators import flights as fl
 from lakeshift.sources.flights import FLIGHT_COLUMN_NAMES, read_flight_files
 from lakeshift.sources.tables import read_table
-from lakeshift.streaming.flights import dropped_headers, ingest_stream, summary_stream
+from lakeshift.streaming.flights import DroppedHeaders, ingest_stream, summary_stream
 
 
 def _flight(year, carrier, num, arr_time, weather, nas, arr_flag, dep_flag):
@@ -69,15 +69,22 @@ def test_stream_equals_batch_across_restart(spark):
     table, summary = f"{schema}.flights_stream", f"{schema}.flights_summary"
     cp_ingest, cp_summary = os.path.join(root, "cp_ingest"), os.path.join(root, "cp_summary")
 
+    drops = DroppedHeaders()
+    spark.streams.addListener(drops)
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)  # fewer than the batches
     q1 = ingest_stream(spark, landing, table, cp_ingest, fmt="csv", max_files_per_trigger=1)
     q1.awaitTermination()
-    assert dropped_headers(q1) == 3  # two header lines and one NULL arrival time
+    spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert sorted(drops.of(q1).values()) == [1, 2]  # two header lines and one NULL arrival time
     summary_stream(spark, table, summary, cp_summary).awaitTermination()
     assert _rows(spark.read.table(table)) == _rows(_batch(spark, landing))
     assert _summary(read_table(spark, summary)) == _summary(fl.delay_summary(_batch(spark, landing)))
 
     _land(landing, "f3.csv", FILE_3)
-    ingest_stream(spark, landing, table, cp_ingest, fmt="csv").awaitTermination()
+    q2 = ingest_stream(spark, landing, table, cp_ingest, fmt="csv")
+    q2.awaitTermination()
+    assert sum(drops.of(q2).values()) == 4  # the restarted query keeps its id: one more header line
+    spark.streams.removeListener(drops)
     summary_stream(spark, table, summary, cp_summary).awaitTermination()
     streamed = spark.read.table(table)
     assert _rows(streamed) == _rows(_batch(spark, landing))
@@ -123,3 +130,16 @@ def test_batch_ingest_of_csv_landing_files(spark):
     assert {r["source_file"].rsplit("/", 1)[-1] for r in out.collect()} == {"f1.csv", "f2.csv"}
     again = ingest_flights(spark, landing, "spark_catalog", "batch_csv_test", mode="append")
     assert read_table(spark, again).count() == 2 * first
+
+
+def test_jobs_with_given_tables(spark, sf001):
+    from lakeshift.plans import flights as jobs
+    root = tempfile.mkdtemp(prefix="targets-")
+    schema = os.path.basename(root).replace("-", "_")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    names = dict(table=f"{schema}.flights", checkpoint=os.path.join(root, "cp"), expectations_table=f"{schema}.drops")
+    once = jobs.flights_stream_ingest(spark, sf001, **names).count()
+    assert once > 0 and jobs.flights_stream_ingest(spark, sf001, **names).count() == once
+    assert spark.read.table(f"{schema}.drops").select("batch_id").distinct().count() >= 1
+    summary = jobs.flights_delay_summary(spark, sf001, table=f"{schema}.summary").count()
+    assert jobs.flights_delay_summary(spark, sf001, table=f"{schema}.summary").count() == summary
