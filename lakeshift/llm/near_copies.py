@@ -226,7 +226,7 @@ def set_components(sets: DataFrame) -> DataFrame:
     for turn in count():
         mixed = _mixed_lists(entries, found)
         left = mixed.agg(F.sum("others")).first()[0] or 0
-        if before is not None and left > 0.8 * before:
+        if not left or (before is not None and left > 0.8 * before):
             break
         before = left
         pivots = (mixed.where("component = largest").groupBy("shingle")

@@ -47,3 +47,11 @@ def test_borderline_pairs_and_chains(spark):
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in job.near_copies(docs).collect()}
     assert found == _brute(rows)
     assert job.near_copies(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_nothing_left_to_compare(spark, copies):
+    """Documents that share nothing, and lists whose documents are all linked by one comparison."""
+    rows = [(10 * i + c, " ".join(f"w{i}x{k}" for k in range(20)) + f" end{c}" * (c > 0)) for i in range(5) for c in range(copies)]
+    found = job.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute(rows)
