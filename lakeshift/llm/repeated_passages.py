@@ -1,8 +1,14 @@
-"""Passages that repeat across documents, found as sliding runs of sentences.
+"""Passages that repeat across documents, found as runs of words between places that the text chooses.
 
-Every run of consecutive sentences that is long enough to be a passage is hashed, and the hashes are
-joined over all documents. The first occurrence of a passage stays, in order of doc_id and place;
-sentences that any later occurrence covers are removed.
+A text is cut into pieces: its sentences, and long sentences at words that the words around them
+choose, so that a shared passage is cut alike wherever it stands. The 25 words from the start of each
+piece and the 25 words up to its end are hashed, and the hashes are joined over all documents. Every
+shared passage of 50 words so holds a shared run with a whole piece in it, also when it starts and
+ends within a sentence. The first occurrence of a run stays, in order of doc_id and place; pieces that
+later occurrences cover are removed.
+
+Only words that go round in a circle, such as one word many times, choose no place. Such a stretch is
+one piece and is compared as a whole.
 """
 
 from __future__ import annotations
@@ -16,53 +22,73 @@ from lakeshift.llm.common import stored
 from lakeshift.llm.fingerprints import mix, run_hashes, word_hashes, word_spans
 from lakeshift.sources.tables import load
 
-SENTENCES = 2  # a run has at least so many sentences
-WORDS = 25  # and so many words
+WORDS = 25  # in a run
+PIECE = 20  # among so many words without the end of a sentence, one ends a piece
+CONTEXT = 3  # words that tell whether the last of them ends a piece
 _END = np.isin(np.arange(256), list(b".!?"))
 
 
-def sentences(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start (byte offset), number of words and fingerprint of each sentence. A sentence ends at a
-    word that ends in a full stop, exclamation or question mark, or at a line feed."""
+def _chosen(words: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether each word ends a piece. `last` marks the ends of sentences. Of any PIECE words without
+    one, the word with the smallest fingerprint of itself and those before it ends a piece, unless
+    that fingerprint comes twice."""
+    order = np.full(len(words), np.iinfo(np.uint64).max)
+    order[CONTEXT - 1 :] = run_hashes(words, CONTEXT)
+    for i in range(1, CONTEXT):  # the sentence before has no say
+        order[i:][last[:-i]] = np.iinfo(np.uint64).max
+    order[last] = 0
+    chosen = last.copy()
+    if len(words) >= PIECE:
+        windows = np.lib.stride_tricks.sliding_window_view(order, PIECE)
+        low = windows.argmin(axis=1)
+        once = low == PIECE - 1 - windows[:, ::-1].argmin(axis=1)
+        chosen[(low + np.arange(len(low)))[once]] = True
+    return chosen
+
+
+def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start (byte offset), first word and sentence of each piece, and the fingerprints of all words. A
+    sentence ends at a word that ends in a full stop, exclamation or question mark, or at a line feed."""
     starts, ends = word_spans(text)
+    words = word_hashes(text.lower())
     if not len(starts):
-        return starts, starts, np.zeros(0, np.uint64)
+        return starts, starts, starts, words
     raw = np.frombuffer(text, np.uint8)
     feeds = np.searchsorted(np.flatnonzero(raw == 10), starts)
-    first = np.flatnonzero(np.concatenate([[True], _END[raw[ends[:-1] - 1]] | (feeds[1:] != feeds[:-1])]))
-    sizes = np.diff(np.append(first, len(starts)))
-    place = (np.arange(len(starts)) - np.repeat(first, sizes)).astype(np.uint64)
-    return starts[first], sizes, np.add.reduceat(mix(word_hashes(text.lower()) + mix(place)), first)
+    last = np.append(_END[raw[ends[:-1] - 1]] | (feeds[1:] != feeds[:-1]), True)
+    first = np.append(0, np.flatnonzero(_chosen(words, last)[:-1]) + 1)
+    return starts[first], first, (np.cumsum(last) - last)[first], words
 
 
-def runs(sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First sentence, number of sentences and fingerprint of the shortest long enough run from each
-    sentence on."""
-    before = np.concatenate([[0], np.cumsum(sizes)])
-    ends = np.maximum(np.searchsorted(before, before[:-1] + WORDS), np.arange(len(sizes)) + SENTENCES)
-    first = np.flatnonzero(ends <= len(sizes))
-    lengths = ends[first] - first
-    found = np.zeros(len(first), np.uint64)
-    for length in np.unique(lengths):
-        found[lengths == length] = run_hashes(hashes, int(length))[first[lengths == length]]
-    return first, lengths, found
+def runs(first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and fingerprint of the runs at both ends of each piece, and of whole
+    pieces that these do not cover."""
+    bounds = np.append(first, len(words))
+    at = np.unique(np.concatenate([bounds, bounds - WORDS]))
+    at = at[(at >= 0) & (at <= len(words) - WORDS)]
+    sizes = np.diff(bounds)
+    whole = np.flatnonzero(sizes > 2 * WORDS)
+    hashes = [mix(words[a : a + n] + mix(np.arange(n, dtype=np.uint64))).sum() for a, n in zip(bounds[whole], sizes[whole])]
+    return (np.concatenate([at, bounds[whole]]), np.concatenate([np.full(len(at), WORDS), sizes[whole]]),
+            np.concatenate([run_hashes(words, WORDS)[at], np.array(hashes, np.uint64)]))
 
 
 def _all_runs(batches):
     for batch in batches:
         ids, parts = [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            _, sizes, hashes = sentences((text or "").encode("utf-8", "surrogatepass"))
-            parts.append(runs(sizes, hashes))
-            ids.append(np.full(len(parts[-1][0]), doc_id, np.int64))
+            _, first, _, words = pieces((text or "").encode("utf-8", "surrogatepass"))
+            if len(words) >= WORDS:
+                parts.append(runs(first, words))
+                ids.append(np.full(len(parts[-1][0]), doc_id, np.int64))
         if ids:
-            first, lengths, found = (np.concatenate([p[i] for p in parts]) for i in range(3))
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.concatenate(ids)), pa.array(first.astype(np.int32)),
+            at, lengths, found = (np.concatenate([p[i] for p in parts]) for i in range(3))
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.concatenate(ids)), pa.array(at.astype(np.int32)),
                                               pa.array(lengths.astype(np.int32))], ["run", "doc_id", "at", "length"])
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """Runs of sentences that occur before: doc_id, at, length and first_doc_id, where the first is."""
+    """Runs of words that occur before: doc_id, at, length and first_doc_id, where the first is."""
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_all_runs, "run long, doc_id long, at int, length int")
     found = stored(found, "passages_runs")
     first = (found.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
@@ -72,29 +98,34 @@ def repeats(docs: DataFrame) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The documents that lose sentences: doc_id, text without them, removed_sentences, removed_words
-    and first_doc_ids, the documents where the removed passages stay."""
+    """The documents that lose text: doc_id, text without the pieces that `found` covers,
+    removed_sentences (whole or in part), removed_words and first_doc_ids, the documents where the
+    removed passages stay."""
 
     def remove(batches):
         for batch in batches:
             rows = []
-            for doc_id, text, spans, first in zip(*[c.to_pylist() for c in batch.columns]):
+            for doc_id, text, spans in zip(*[c.to_pylist() for c in batch.columns]):
                 raw = text.encode("utf-8", "surrogatepass")
-                starts, sizes, _ = sentences(raw)
-                gone = np.zeros(len(starts) + 1, np.int64)
+                starts, first, sentence, words = pieces(raw)
+                covered = np.zeros(len(words) + 1, np.int64)
                 for span in spans:
-                    gone[span["at"]] += 1
-                    gone[span["at"] + span["length"]] -= 1
-                gone = np.cumsum(gone)[:-1] > 0
+                    covered[span["at"]] += 1
+                    covered[span["at"] + span["length"]] -= 1
+                gone = np.logical_and.reduceat(np.cumsum(covered)[:-1] > 0, first)
+                if not gone.any():
+                    continue
+                sizes = np.diff(np.append(first, len(words)))
+                before = np.append(0, np.cumsum(np.repeat(gone, sizes)))
+                origins = sorted({s["first_doc_id"] for s in spans if before[s["at"] + s["length"]] > before[s["at"]]})
                 ends = np.append(starts[1:], len(raw))
                 kept = raw[: starts[0]] + b"".join(raw[a:b] for a, b, g in zip(starts, ends, gone) if not g)
-                rows.append((doc_id, kept.decode("utf-8", "surrogatepass"), int(gone.sum()), int(sizes[gone].sum()), first))
+                rows.append((doc_id, kept.decode("utf-8", "surrogatepass"), len(np.unique(sentence[gone])), int(sizes[gone].sum()), origins))
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
                 (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
                 ["doc_id", "text", "removed_sentences", "removed_words", "first_doc_ids"])
 
-    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("at", "length")).alias("spans"),
-                                        F.array_sort(F.collect_set("first_doc_id")).alias("first_doc_ids"))
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("at", "length", "first_doc_id")).alias("spans"))
     return (docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id").where("text IS NOT NULL")
             .mapInArrow(remove, "doc_id long, text string, removed_sentences long, removed_words long, first_doc_ids array<long>"))
 

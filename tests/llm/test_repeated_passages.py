@@ -1,13 +1,32 @@
 """Repeated passages: a plain statement of the rule on the corpora, and odd rows."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from lakeshift.llm import repeated_passages as job
 
 
 def _plain(rows):
-    """Words left in each document that loses sentences."""
+    """Words left in each document that loses pieces."""
+    left, first = {}, {}
+    for doc_id, text in sorted(rows):
+        words = (text or "").encode().lower().split()
+        starts = job.pieces((text or "").encode())[1].tolist()
+        bounds = [*starts, len(words)]
+        runs = {(a, a + 25) for b in bounds for a in (b, b - 25) if 0 <= a <= len(words) - 25}
+        runs |= {(a, b) for a, b in zip(bounds, bounds[1:]) if b - a > 50}
+        covered = set()
+        for a, b in sorted(runs):
+            if first.setdefault(tuple(words[a:b]), (doc_id, a)) != (doc_id, a):
+                covered.update(range(a, b))
+        kept = [words[a:b] for a, b in zip(bounds, bounds[1:]) if not covered.issuperset(range(a, b))]
+        if len(kept) < len(starts):
+            left[doc_id] = [w for piece in kept for w in piece]
+    return left
+
+
+def _by_sentences(rows):
+    """Words left in each document when only repeated runs of two or more whole sentences go."""
     split, first = {}, {}
     for doc_id, text in sorted(rows):
         split[doc_id] = [s.lower().split() for line in (text or "").encode().split(b"\n") for s in re.findall(rb"(?:.(?<![.!?])|[.!?](?!\s|$))*(?:[.!?]|$)", line, re.S)]
@@ -29,6 +48,19 @@ def test_documents(spark, data_root):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()]
     found = {r.doc_id: r.text.encode().lower().split() for r in job.repeated_passages(spark, f"{data_root}/sf0.01").collect()}
     assert found and found == _plain(rows)
+    for doc_id, words in _by_sentences(rows).items():
+        assert not Counter(found[doc_id]) - Counter(words)
+
+
+def test_passages_cut_within_a_sentence(spark):
+    """Every shared passage of 50 words is found, without any end of a sentence in or near it."""
+    rows = []
+    for i in range(100):
+        passage = " ".join(f"p{i}x{k}" for k in range(50))
+        rows += [(i, " ".join(f"a{i}x{k}" for k in range(30)) + f" {passage} and more"), (1000 + i, f"Some {passage} " + " ".join(f"b{i}x{k}" for k in range(i)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.removed_sentences, r.first_doc_ids) for r in job.without_repeats(docs, job.repeats(docs)).collect()}
+    assert found == {1000 + i: (1, [i]) for i in range(100)}
 
 
 def test_odd_rows(spark):
