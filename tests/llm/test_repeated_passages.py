@@ -63,6 +63,13 @@ def test_passages_cut_within_a_sentence(spark):
     assert found == {1000 + i: (1, [i]) for i in range(100)}
 
 
+def test_short_last_sentences(spark):
+    """The last sentences of a passage go with it, however short they are."""
+    passage = " ".join(" ".join(f"s{i}x{k}" for k in range(n)) + "." for i, n in enumerate((20, 20, 3, 1)))
+    docs = spark.createDataFrame([(1, f"{passage} One end."), (2, f"{passage} Another end.")], "doc_id long, text string")
+    assert [(r.doc_id, r.text, r.removed_sentences) for r in job.without_repeats(docs, job.repeats(docs)).collect()] == [(2, "Another end.", 4)]
+
+
 def test_odd_rows(spark):
     passage = " ".join(f"One{i} two three four five." for i in range(12))
     rows = [(1, f"Intro here. {passage} End."), (2, f"{passage}"), (3, f"Other. {passage}\nLast é line"), (4, None), (5, ""),
