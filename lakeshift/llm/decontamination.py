@@ -1,6 +1,6 @@
 """Benchmark passages in documents, found by greedy string tiling.
 
-Documents and benchmark items are joined on shared runs of `seed` words. For every pair that shares
+Documents and benchmark items are joined on shared runs of `seed` words, shorter items on all their words. For every pair that shares
 one, the longest common run that is not marked yet is marked again and again, until none of at
 least `seed` words is left; running Karp-Rabin fingerprints find it. The marked runs, the tiles, do
 not overlap and may come in any order, so a reordered passage is covered as well as a plain copy. A
@@ -12,6 +12,7 @@ against all documents in one pass.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 import numpy as np
@@ -25,11 +26,17 @@ from lakeshift.sources.tables import load
 SEED = 5
 COVERAGE = 0.5
 BLOCK_BYTES = 16_000_000
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
 FOUND = "doc_id long, item_id long, covered_words long, item_words long, coverage double, tiles array<struct<document:int,item:int,words:int>>"
 
 
 def _words(text: str | None) -> np.ndarray:
-    return word_hashes((text or "").encode("utf-8", "surrogatepass").translate(PLAIN))
+    """Fingerprints of the words; in scripts without spaces, each character is one."""
+    text = text or ""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \1 ", text)
+    return word_hashes(text.encode("utf-8", "surrogatepass").translate(PLAIN))
 
 
 def _free_runs(words: np.ndarray, marked: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +76,9 @@ def tile(doc: np.ndarray, item: np.ndarray, seed: int = SEED) -> list[tuple[int,
 def _matcher(items: list[tuple[int, str]], seed: int, coverage: float):
     """Matches batches of documents against one block of benchmark items."""
     words = [_words(text) for _, text in items]
-    runs = [np.unique(run_hashes(w, min(seed, len(w)) or 1)) if len(w) >= seed else np.zeros(0, np.uint64) for w in words]
+    seeds = [min(seed, len(w)) for w in words]
+    lengths = sorted({*seeds} - {0})
+    runs = [np.unique(run_hashes(w, n)) if n else np.zeros(0, np.uint64) for w, n in zip(words, seeds)]
     of = np.repeat(np.arange(len(items)), [len(r) for r in runs])
     runs = np.concatenate([*runs, np.zeros(0, np.uint64)])
     order = np.argsort(runs, kind="stable")
@@ -82,10 +91,10 @@ def _matcher(items: list[tuple[int, str]], seed: int, coverage: float):
             rows = []
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 doc = _words(text.as_py())
-                seeds = np.unique(run_hashes(doc, seed))
-                low, high = np.searchsorted(runs, seeds), np.searchsorted(runs, seeds, "right")
+                own = np.unique(np.concatenate([np.zeros(0, np.uint64), *[run_hashes(doc, n) for n in lengths]]))
+                low, high = np.searchsorted(runs, own), np.searchsorted(runs, own, "right")
                 for i in np.unique(np.concatenate([of[a:b] for a, b in zip(low, high) if a < b] or [np.zeros(0, int)])):
-                    tiles = tile(doc, words[i], seed)
+                    tiles = tile(doc, words[i], seeds[i])
                     covered = sum(t[2] for t in tiles)
                     if covered >= coverage * len(words[i]):
                         rows.append((doc_id.as_py(), items[i][0], covered, len(words[i]), covered / len(words[i]),
@@ -100,8 +109,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, seed: int = SEED, covera
     """Pairs of documents (doc_id, text) and benchmark items (item_id, text) that leak.
 
     Case and ASCII punctuation do not count. `tiles` tells where the shared runs start, in words.
-    Items of fewer than `seed` words, NULL texts and empty texts match nothing. Repeated documents
-    give repeated rows. Blocks of the benchmark hold about `block_bytes` of text.
+    In scripts without spaces, each character counts as a word. Items of fewer than `seed` words match
+    as a whole; NULL texts and empty texts match nothing. Repeated documents give repeated rows. Blocks of the benchmark hold about `block_bytes` of text.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text IS NOT NULL").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

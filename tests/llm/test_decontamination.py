@@ -27,3 +27,11 @@ def test_planted_passages(spark, data_root):
     whole = {(d.doc_id, i) for d in docs for i, text in items.items() if text in (d.text or "") and len(text.split()) >= 5}
     found = {(r.doc_id, r.item_id) for r in job.benchmark_leaks(spark, path).collect()}
     assert whole and whole <= found and len(found) < len(docs) / 2
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    docs = spark.createDataFrame([(1, "It is in Paris, France today"), (2, "France, Paris"), (3, "我们知道北京是中国的首都。"), (4, "ab 中国的北京"), (5, "Paris")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(10, "paris France"), (11, "北京是中国的首都"), (12, "中国")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.covered_words for r in job.contaminated(docs, items).collect()}
+    assert found == {(1, 10): 2, (3, 11): 8, (3, 12): 2, (4, 12): 2}
