@@ -25,14 +25,14 @@ def test_vectors_are_those_of_each_text():
 
 
 def test_odd_rows(spark):
-    good = [(i, f"a quiet sentence about number {i}", 1) for i in range(60)]
-    bad = [(100 + i, f"BUY!! NOW!! {i}!! " * 5, 0) for i in range(40)]
-    odd = [(200, None, None), (201, "", 1), (202, "BUY!! " * 300_000, None), (203, "a quiet sentence", None), (203, "a quiet sentence", None)]
+    good = [(i, f"a quiet sentence about number {i}", 1) for i in range(300)]
+    bad = [(400 + i, f"BUY!! NOW!! {i}!! " * 5, 0) for i in range(200)]
+    odd = [(1000, None, None), (1001, "", 1), (1002, "BUY!! " * 300_000, None), (1003, "a quiet sentence", None), (1003, "a quiet sentence", None)]
     docs = spark.createDataFrame(good + bad + odd, "doc_id long, text string, quality int").withColumn("score", F.lit("clash"))
-    labels = docs.select("doc_id", "quality").union(spark.createDataFrame([(999, 1)], "doc_id long, quality int"))
-    found = [(r.doc_id, r.score) for r in job.with_score(docs, job.fit(docs, labels)).where("doc_id >= 200").collect()]
+    labels = docs.select("doc_id", "quality").union(spark.createDataFrame([(9999, 1)], "doc_id long, quality int"))
+    found = [(r.doc_id, r.score) for r in job.with_score(docs, job.fit(docs, labels)).where("doc_id >= 1000").collect()]
     score = dict(found)
-    assert len(found) == 5 and score[200] == score[201] and score[202] < 0.3 < 0.7 < score[203]
+    assert len(found) == 5 and score[1000] == score[1001] and score[1002] < 0.3 < 0.7 < score[1003]
     assert job.with_score(docs.limit(0), job.fit(docs.limit(0), labels)).count() == 0
     unknown = job.with_score(docs, job.fit(docs, labels.where("quality IS NULL")))
     assert {r.score for r in unknown.select("score").distinct().collect()} == {0.5}
