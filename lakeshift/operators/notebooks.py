@@ -276,7 +276,8 @@ METASTORE_PATTERNS = [
 ]
 
 
-def _snippet(text: Column) -> Column:
+def snippet(text: Column) -> Column:
+    """The start of a line, as shown with a site."""
     return F.substring(strip(text), 1, 160)
 
 
@@ -294,7 +295,7 @@ def ansi_sites(lines: DataFrame) -> DataFrame:
     x = explode_rows(m, hits, "h", "path", "cell_index", "language", "line_in_cell", "logical")
     return x.select("path", "cell_index", "language", "line_in_cell",
                     F.col("h.column").cast("int").alias("column"), "h.construct", "h.confidence",
-                    _snippet(F.col("logical")).alias("snippet"))
+                    snippet(F.col("logical")).alias("snippet"))
 
 
 def ansi_site_counts(sites: DataFrame) -> DataFrame:
@@ -310,18 +311,23 @@ def metastore_sites(lines: DataFrame) -> DataFrame:
     x = explode_rows(m, hits, "h", "path", "cell_index", "line_in_cell", "logical")
     return x.select("path", "cell_index", "line_in_cell",
                     F.col("h.start").cast("int").alias("column"), F.col("h.text").alias("text"),
-                    _snippet(F.col("logical")).alias("snippet"))
+                    snippet(F.col("logical")).alias("snippet"))
 
 
 _FLAG_SETTING = r"(?i)spark\.sql\.ansi\.enabled"
 _FALSE_WORD = r"(?iU)\bfalse\b"
 
 
+def turns_ansi_off(text: Column) -> Column:
+    """The code line names the ANSI setting and the word false."""
+    return text.rlike(_FLAG_SETTING) & text.rlike(_FALSE_WORD)
+
+
 def legacy_flag_check(nested: DataFrame) -> DataFrame:
     """Per source: whether a code line turns ANSI mode off (setting name and the word false)."""
     def cell_has(c: Column) -> Column:
         return F.exists(c["lines"], lambda l: is_code_line(c["language"], l)
-                        & logical(l).rlike(_FLAG_SETTING) & logical(l).rlike(_FALSE_WORD))
+                        & turns_ansi_off(logical(l)))
     return nested.select("path", F.coalesce(F.exists("cells", cell_has), F.lit(False))
                          .alias("has_flag"))
 

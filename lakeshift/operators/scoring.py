@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeshift.functions.numbers import ratio
 from lakeshift.operators import notebooks as nb
+from lakeshift.operators.relational import explode_rows
+
 
 def latest_runs(runs: DataFrame) -> DataFrame:
     """One report per run name: the latest ``finished_at``, ties to the greatest result state.
@@ -54,55 +56,69 @@ def _normalise(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"(?U)[`\s]", ""))
 
 
-def site_tables(nested: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """ANSI sites, metastore sites and the ANSI-off flag of every source."""
-    lines = nb.explode_lines(nb.explode_cells(nested))
-    return nb.ansi_sites(lines), nb.metastore_sites(lines), nb.legacy_flag_check(nested)
-
+def _marks(nested: DataFrame) -> DataFrame:
+    """What change coverage needs to know of every source, found in one pass over its lines.
 
-def change_coverage(nested: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    One row per mark: kind 'ansi' and 'metastore' for the sites (a metastore site with its normalised
+    text as key), 'flag' for a line that turns ANSI mode off, and one 'source' for every source.
+    """
+    cells = nested.select("path", F.posexplode_outer("cells").alias("_cell", "c"))
+    lines = cells.select("path", "_cell", "c.cell_index", "c.language",
+                         F.posexplode_outer("c.lines").alias("line_in_cell", "raw"))
+    text = nb.logical(F.col("raw"))
+    lines = lines.withColumn("logical", text).withColumn(
+        "logical", F.when(nb.is_code_line(F.col("language"), F.col("raw"), F.col("logical")), F.col("logical")))
+    patterns = [p for _, _, p in nb.ANSI_PATTERNS] + nb.METASTORE_PATTERNS
+    found = nb.with_matches(lines, "logical", patterns)
+
+    def mark(kind: str, key: Column, column: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"), column.cast("int").alias("column"))
+
+    def sites(i: int) -> Column:
+        ansi = i < len(nb.ANSI_PATTERNS)
+        made = F.transform(f"_m{i}", lambda m: mark("ansi" if ansi else "metastore",
+                                                    F.lit("") if ansi else _normalise(m["text"]), m["start"]))
+        return F.coalesce(made, F.array())
+
+    def single(kind: str, holds: Column) -> Column:
+        return F.when(F.coalesce(holds, F.lit(False)), F.array(mark(kind, F.lit(""), F.lit(0)))).otherwise(F.array())
+
+    first = (F.coalesce("_cell", F.lit(0)) == 0) & (F.coalesce("line_in_cell", F.lit(0)) == 0)
+    marks = F.concat(single("source", first), single("flag", nb.turns_ansi_off(F.col("logical"))),
+                     *[sites(i) for i in range(len(patterns))])
+    return explode_rows(found, marks, "m", "path", "cell_index", "line_in_cell", "logical") \
+        .select("path", "cell_index", "line_in_cell", "m.*", nb.snippet(F.col("logical")).alias("snippet"))
+
+
+def _run_marks(nested: DataFrame, runs: DataFrame) -> DataFrame:
+    """The marks of each migrated notebook's original and migrated copy, told apart by ``migrated``."""
+    pairs = latest_runs(runs).filter(F.col("migrated_path").isNotNull())
+    copies = F.array(F.struct(F.lit(False).alias("migrated"), F.col("original_path").alias("path")),
+                     F.struct(F.lit(True).alias("migrated"), F.col("migrated_path").alias("path")))
+    pairs = pairs.select("name", "original_path", "migrated_path", F.inline(copies))
+    return pairs.join(_marks(nested), "path")
+
+
+def change_coverage(nested: DataFrame, runs: DataFrame) -> DataFrame:
     """Per migrated notebook and category (ansi, metastore, overall): required, resolved and
-    residual sites and the coverage ratio; plus the residual sites themselves.
+    residual sites and the coverage ratio. Both copies must be among the sources.
 
     Required sites are those of the original. ANSI residuals are the migrated copy's sites, or
     none when it turns ANSI mode off. A metastore site is residual when its normalised text is
     still in the migrated copy, counted at most as often as the original had it.
     """
-    pairs = latest_runs(runs).filter(F.col("migrated_path").isNotNull()) \
-        .select("name", "original_path", "migrated_path")
-    present = nested.select("path")
-    pairs = pairs.join(present.withColumnRenamed("path", "original_path"), "original_path",
-                       "left_semi") \
-        .join(present.withColumnRenamed("path", "migrated_path"), "migrated_path", "left_semi")
-    ansi, meta, flags = site_tables(nested)
-
-    ansi_n = ansi.groupBy("path").agg(F.count(F.lit(1)).alias("n"))
-    meta_k = meta.withColumn("key", _normalise(F.col("text")))
-    # Per-path totals are derived from the per-text counts, so both share one aggregation.
-    req_key = meta_k.groupBy("path", "key").agg(F.count(F.lit(1)).alias("cap"))
-    meta_n = req_key.groupBy("path").agg(F.sum("cap").alias("n"))
-
-    p = pairs.alias("p")
-    a_req = ansi_n.select(F.col("path").alias("original_path"), F.col("n").alias("ansi_required"))
-    a_res = ansi_n.select(F.col("path").alias("migrated_path"), F.col("n").alias("ansi_found"))
-    fl = flags.select(F.col("path").alias("migrated_path"), "has_flag")
-    m_req = meta_n.select(F.col("path").alias("original_path"), F.col("n").alias("meta_required"))
-
-    # Residual metastore sites: migrated sites whose text the original required, capped per text.
-    mig = meta_k.join(pairs.select("name", "original_path", F.col("migrated_path").alias("path")),
-                      "path")
-    caps = req_key.select(F.col("path").alias("original_path"), "key", "cap")
-    mig = mig.join(caps, ["original_path", "key"])
-    order = Window.partitionBy("name", "key").orderBy("cell_index", "line_in_cell", "column")
-    meta_resid = mig.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") <= F.col("cap"))
-    m_res = meta_resid.groupBy("name").agg(F.count(F.lit(1)).alias("meta_residual"))
-
-    j = (p.join(a_req, "original_path", "left").join(a_res, "migrated_path", "left")
-         .join(fl, "migrated_path", "left").join(m_req, "original_path", "left")
-         .join(m_res, "name", "left").na.fill(0, ["ansi_required", "ansi_found",
-                                                  "meta_required", "meta_residual"]))
-    ansi_resid = F.when(F.coalesce(F.col("has_flag"), F.lit(False)), 0).otherwise(F.col("ansi_found"))
-    j = j.withColumn("ansi_residual", ansi_resid)
+    notebook = ["name", "original_path", "migrated_path"]
+    per_key = _run_marks(nested, runs).groupBy(*notebook, "kind", "key").agg(
+        F.count_if(~F.col("migrated")).alias("old"), F.count_if("migrated").alias("new"))
+
+    def total(kind: str, n: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, n)), F.lit(0))
+
+    per = per_key.groupBy(*notebook).agg(
+        total("source", F.least(F.col("old"), F.col("new"))).alias("both"), total("flag", F.col("new")).alias("flags"),
+        total("ansi", F.col("old")).alias("ansi_old"), total("ansi", F.col("new")).alias("ansi_new"),
+        total("metastore", F.col("old")).alias("meta_old"),
+        total("metastore", F.least(F.col("old"), F.col("new"))).alias("meta_left")).filter(F.col("both") > 0)
 
     def row(cat: str, req: Column, res: Column) -> Column:
         resolved = F.greatest(req - res, F.lit(0))
@@ -111,21 +127,48 @@ def change_coverage(nested: DataFrame, runs: DataFrame) -> tuple[DataFrame, Data
                         res.cast("bigint").alias("residual"),
                         ratio(resolved, req).alias("coverage"))
 
-    a_q, a_r = F.col("ansi_required"), F.col("ansi_residual")
-    m_q, m_r = F.col("meta_required"), F.col("meta_residual")
+    a_q, a_r = F.col("ansi_old"), F.when(F.col("flags") > 0, 0).otherwise(F.col("ansi_new"))
+    m_q, m_r = F.col("meta_old"), F.col("meta_left")
     rows = F.array(row("overall", a_q + m_q, a_r + m_r), row("ansi", a_q, a_r),
                    row("metastore", m_q, m_r))
-    coverage = j.select("name", "original_path", "migrated_path", F.explode(rows).alias("c")) \
-        .select("name", "original_path", "migrated_path", "c.*")
+    return per.select(*notebook, F.inline(rows))
+
+
+def residual_sites(nested: DataFrame, runs: DataFrame) -> DataFrame:
+    """The sites that change coverage counts as residual, with their place in the migrated copy.
 
-    ansi_sites_left = ansi.join(j.filter(F.col("ansi_residual") > 0)
-                                .select("name", F.col("migrated_path").alias("path")), "path") \
-        .select("name", F.lit("ansi").alias("category"), "path", "cell_index", "line_in_cell",
-                "column", "snippet")
-    meta_sites_left = meta_resid.select("name", F.lit("metastore").alias("category"), "path",
-                                        "cell_index", "line_in_cell", "column", "snippet")
-    residual = ansi_sites_left.unionByName(meta_sites_left)
-    return coverage, residual
+    Of equal metastore references the first ones are listed, as many as the original had.
+    """
+    notebook, key = Window.partitionBy("name"), Window.partitionBy("name", "kind", "key")
+    place = Window.partitionBy("name", "kind", "key", "migrated").orderBy("cell_index", "line_in_cell", "column")
+    kept = lambda kind, migrated: F.count_if((F.col("kind") == kind) & (F.col("migrated") == migrated)).over(notebook)
+    rows = _run_marks(nested, runs).select(
+        "*", F.count_if(~F.col("migrated")).over(key).alias("cap"), F.row_number().over(place).alias("k"),
+        kept("source", True).alias("new"), kept("source", False).alias("old"), kept("flag", True).alias("flags"))
+    left = ((F.col("kind") == "ansi") & (F.col("flags") == 0)) | ((F.col("kind") == "metastore") & (F.col("k") <= F.col("cap")))
+    return rows.filter(F.col("migrated") & left & (F.col("new") > 0) & (F.col("old") > 0)).select(
+        "name", F.col("kind").alias("category"), "path", "cell_index", "line_in_cell", "column", "snippet")
+
+
+RATED = ["pass", "fail", "not_evaluated"]
+
+
+def output_parity(specs: DataFrame, report: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Per notebook of ``specs`` (name, outputs): whether the tables it writes match their baselines.
+
+    ``report`` rates the tables that were compared with ``baseline``. A table that was not compared fails
+    when it has a baseline and is not evaluated otherwise. A notebook fails with any of its tables, else
+    passes with any of them; names compare exactly, and repeated and NULL names don't matter.
+    """
+    absent = baseline.select("table_name").distinct().join(report, "table_name", "left_anti").withColumn("result", F.lit("fail"))
+    rated = report.select("table_name", "result").unionByName(absent)
+    outputs = specs.select("name", F.explode_outer(F.array_distinct("outputs")).alias("table_name"))
+    tables = lambda result: F.array_sort(F.collect_set(F.when(F.col("_result") == result, F.col("table_name"))))
+    result = F.when(F.col("table_name").isNotNull(), F.coalesce("result", F.lit("not_evaluated")))
+    per = outputs.join(rated, "table_name", "left").withColumn("_result", result).groupBy("name").agg(
+        *[tables(r).alias(r) for r in RATED])
+    parity = F.when(F.size("fail") > 0, "fail").when(F.size("pass") > 0, "pass").otherwise("not_evaluated")
+    return per.select("name", parity.alias("parity"), F.col("fail").alias("failed"), "not_evaluated")
 
 
 def scorecards(coverage: DataFrame, execution: DataFrame, runs: DataFrame, parity: DataFrame,
@@ -134,7 +177,8 @@ def scorecards(coverage: DataFrame, execution: DataFrame, runs: DataFrame, parit
 
     Passing needs a clean run, overall change coverage at or above ``gate``, and parity that
     passed or was not evaluated. A missing change or run report fails; missing parity is
-    flagged as not evaluated. ``parity`` is a one-row table with the batch's ``parity`` state.
+    flagged as not evaluated. ``parity`` has the ``parity`` state of each notebook's own outputs by
+    ``name``; a notebook without a row there is not evaluated.
     """
     overall = coverage.filter(F.col("category") == "overall") \
         .select("name", F.col("coverage").alias("change_coverage"))
@@ -142,8 +186,7 @@ def scorecards(coverage: DataFrame, execution: DataFrame, runs: DataFrame, parit
     ex = execution.select("name", "success", "executable_cells", "executed_cells",
                           "execution_coverage")
     cards = overall.join(latest, "name", "full").join(ex, "name", "left")
-    cards = cards.crossJoin(parity.select(F.coalesce(F.col("parity"), F.lit("not_evaluated"))
-                                          .alias("parity")))
+    cards = cards.join(parity.select("name", "parity"), "name", "left").na.fill("not_evaluated", ["parity"])
     runs_ok = F.coalesce(F.col("success"), F.lit(False))
     change_ok = F.coalesce(F.col("change_coverage") >= gate, F.lit(False))
     evaluated = F.col("parity") != "not_evaluated"

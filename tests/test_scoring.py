@@ -88,7 +88,7 @@ def test_change_coverage(data):
                               ("metastore", m_req, m_res)):
             resolved = max(0, req - res)
             want.append((name, cat, req, resolved, res, _ratio(resolved, req)))
-    coverage, residual = sc.change_coverage(nested, runs_df)
+    coverage, residual = sc.change_coverage(nested, runs_df), sc.residual_sites(nested, runs_df)
     got = coverage.select("name", "category", "required", "resolved", "residual", "coverage")
     assert sorted(tuple(r) for r in got.collect()) == sorted(want)
     per = Counter((r["name"], r["category"]) for r in residual.collect())
@@ -113,11 +113,15 @@ def test_scorecards_rules(spark):
     for parity, expect in (("pass", {"a": True, "b": False, "c": False, "d": False}),
                            ("fail", {"a": False, "b": False, "c": False, "d": False}),
                            ("not_evaluated", {"a": True, "b": False, "c": False, "d": False})):
-        p = spark.createDataFrame([(parity,)], "parity string")
+        p = spark.createDataFrame([(n, parity) for n in "abcd"], "name string, parity string")
         cards = {r["name"]: r for r in sc.scorecards(cov, ex, runs, p, 1.0).collect()}
         assert {k: v["pass"] for k, v in cards.items()} == expect
         assert "missing change report" in cards["d"]["reasons"]
-    p = spark.createDataFrame([("pass",)], "parity string")
+    own = spark.createDataFrame([("a", "fail"), ("b", "pass")], "name string, parity string")
+    cards = {r["name"]: r for r in sc.scorecards(cov, ex, runs, own, 0.8).collect()}
+    assert {n: (c["parity"], c["pass"]) for n, c in cards.items()} == {
+        "a": ("fail", False), "b": ("pass", True), "c": ("not_evaluated", False), "d": ("not_evaluated", False)}
+    p = spark.createDataFrame([(n, "pass") for n in "abcd"], "name string, parity string")
     lower_gate = {r["name"]: r["pass"] for r in sc.scorecards(cov, ex, runs, p, 0.8).collect()}
     assert lower_gate["b"] is True
     summary = sc.batch_summary(sc.scorecards(cov, ex, runs, p, 1.0)).collect()
@@ -126,6 +130,18 @@ def test_scorecards_rules(spark):
     assert [r["pass"] for r in summary] == [False, False, False, True]
 
 
+def test_output_parity_rules(spark):
+    specs = spark.createDataFrame(
+        [("one", ["good", "bad"]), ("two", ["good", "good", None]), ("three", ["open", "nowhere"]), ("four", []),
+         ("five", None), ("six", ["unread", "bad", "open"]), ("seven", ["Good"])], "name string, outputs array<string>")
+    report = spark.createDataFrame([("good", "pass"), ("bad", "fail"), ("open", "not_evaluated")], "table_name string, result string")
+    baseline = spark.createDataFrame([("good",), ("bad",), ("unread",)], "table_name string")
+    assert {r.name: tuple(r)[1:] for r in sc.output_parity(specs, report, baseline).collect()} == {
+        "one": ("fail", ["bad"], []), "two": ("pass", [], []), "three": ("not_evaluated", [], ["nowhere", "open"]),
+        "four": ("not_evaluated", [], []), "five": ("not_evaluated", [], []), "six": ("fail", ["bad", "unread"], ["open"]),
+        "seven": ("not_evaluated", [], ["Good"])}
+
+
 def test_ratio_rounds_half_up_exactly(spark):
     from lakeshift.functions.numbers import ratio
     cases = [(1, 32), (1, 160), (5, 6), (0, 7), (7, 7), (3, 0), (12345, 100001), (1, 3), (2, 3)]
