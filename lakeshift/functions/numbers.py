@@ -65,11 +65,12 @@ def wrap_to_smallint(c) -> Column:
 
 
 def safe_div(a, b) -> Column:
-    """Integral division truncated toward zero; NULL when either side is NULL or ``b`` is 0."""
+    """Integral division truncated toward zero; NULL when either side is NULL, ``b`` is 0, or the
+    result is no BIGINT (the smallest BIGINT divided by -1)."""
     num = _col(a).cast("bigint")
     den = _col(b).cast("bigint")
     exact = (num - F.try_mod(num, den)).cast("decimal(38,0)") / den.cast("decimal(38,0)")
-    return F.when(den != 0, exact.cast("bigint"))
+    return F.when(den != 0, exact.try_cast("bigint"))
 
 
 def safe_divide(a, b) -> Column:
@@ -92,6 +93,23 @@ def round_half_even(c, places: int) -> Column:
     return F.bround(_col(c), places)
 
 
+def mean_half_up(total, count) -> Column:
+    """``total / count`` rounded half away from zero to 2 places, as a double; NULL without a count.
+
+    ``total`` is a DECIMAL(38,18). Whole part and fraction are divided apart, as exact integers, so that
+    neither a large sum overflows nor the mean is rounded twice.
+    """
+    size, n = F.abs(_col(total)), _col(count).cast("decimal(15,0)")
+    hundreds = F.floor(size).cast("decimal(23,0)") * 100
+    rest = hundreds % n
+    fraction = size % F.lit(1)
+    unit = F.lit(10 ** 18).cast("decimal(19,0)")
+    top = (((rest * 2 + n + fraction * 200).cast("decimal(38,18)")) * unit).cast("decimal(38,0)")
+    bottom = (n * 2 * unit).cast("decimal(38,0)")
+    whole = ((hundreds - rest) / n).cast("decimal(38,0)") + ((top - top % bottom) / bottom).cast("decimal(38,0)")
+    return F.when(n > 0, F.signum(_col(total)) * whole.cast("double") / 100)
+
+
 def ratio(num, den, places: int = 4, empty: float = 1.0) -> Column:
     """``num / den`` for non-negative integer counts, rounded half up to ``places``;
     ``empty`` when ``den`` is 0.

@@ -204,14 +204,17 @@ def integration_rules() -> list[tuple[Column, str]]:
     return [(F.col("enabled") == "false", "FAIL"), (F.col("type") != "ICEBERG_REST", "WARN")]
 
 
-def property_rules() -> list[tuple[Column, str]]:
-    """Integration properties: disabled, wrong source or REST path fail; bearer auth warns."""
-    p, v = F.col("property"), F.col("property_value")
+REST_PATH = "catalog/iceberg-rest"
+
+
+def property_rules(p: Column, v: Column, rest_path: str = REST_PATH) -> list[tuple[Column, str]]:
+    """Property ``p`` of an integration with value ``v``: disabled, wrong source or REST path fail;
+    bearer auth warns."""
     return [
         ((p == "ENABLED") & (v == "false"), "FAIL"),
         ((p == "CATALOG_SOURCE") & (v != "ICEBERG_REST"), "FAIL"),
-        ((p == "REST_AUTHENTICATION") & v.like("%BEARER%"), "WARN"),
-        ((p == "REST_CONFIG") & ~v.like("%unity-catalog/iceberg-rest%"), "FAIL"),
+        ((p == "REST_AUTHENTICATION") & v.contains("BEARER"), "WARN"),
+        ((p == "REST_CONFIG") & ~v.contains(rest_path), "FAIL"),
     ]
 
 
@@ -277,13 +280,43 @@ def integration_checks(integrations: DataFrame, properties: DataFrame, volumes:
                             first_matching_rule(integration_rules()).alias("status"))
     p = properties.select(F.lit("property").alias("object_type"),
                           F.col("integration").alias("name"), "property",
-                          first_matching_rule(property_rules()).alias("status"))
+                          first_matching_rule(property_rules(F.col("property"), F.col("property_value"))).alias("status"))
     v = volumes.select(F.lit("volume").alias("object_type"), "name",
                        F.lit(None).cast("string").alias("property"),
                        first_matching_rule(volume_rules()).alias("status"))
     return i.unionByName(p).unionByName(v)
 
 
+def integration_impact(integrations: DataFrame, tables: DataFrame, rest_path: str = REST_PATH) -> DataFrame:
+    """Per catalog integration, its worst status, the settings at fault and the tables that sync through it.
+
+    ``integrations`` is ``(name, type, enabled, properties)`` with a list of ``(property, property_value)``;
+    ``tables`` names each table's integration in ``catalog_sync_name``. An integration that only tables
+    name is MISSING. NULL and missing settings raise no problem.
+    """
+    def problem(name: Column, status: str) -> Column:
+        return F.struct(name.alias("name"), F.lit(status).alias("status"))
+
+    own = [F.when(cond, problem(F.lit(name), status))
+           for (cond, status), name in zip(integration_rules(), ("enabled", "type"))]
+
+    def judged(p: Column) -> Column:
+        status = first_matching_rule(property_rules(p["property"], p["property_value"], rest_path))
+        return F.struct(p["property"].alias("name"), status.alias("status"))
+
+    found = F.concat(F.array_compact(F.array(*own)), F.coalesce(F.transform("properties", judged), F.array()))
+    found = F.filter(found, lambda p: p["status"] != "PASS")
+    rated = integrations.select(F.col("name").alias("integration"), found.alias("found"))
+    synced = tables.filter("catalog_sync_name != ''").groupBy(F.col("catalog_sync_name").alias("integration")) \
+        .agg(F.count(F.lit(1)).alias("tables"))
+    worst = lambda status: F.exists("found", lambda p: p["status"] == status)
+    return rated.join(synced, "integration", "full").select(
+        "integration", F.when(F.col("found").isNull(), "MISSING").when(worst("FAIL"), "FAIL").when(worst("WARN"), "WARN")
+        .otherwise("PASS").alias("status"),
+        F.coalesce(F.array_sort(F.array_distinct(F.col("found.name"))), F.array()).alias("problems"),
+        F.coalesce("tables", F.lit(0)).cast("bigint").alias("tables"))
+
+
 def same_path_names(tables: DataFrame, old: str = "hive_metastore", new: str = "lakehouse") -> DataFrame:
     """``(old_name, new_name)``, lower-cased, of tables in catalog ``old`` whose exact storage path
     is that of exactly one table in catalog ``new``."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeshift.functions.numbers import decimal_text
+from lakeshift.functions.numbers import decimal_text, mean_half_up
 
 # The delay-cause columns in the order the classifier checks them.
 CAUSE_COLUMNS = ["WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay"]
@@ -116,27 +116,23 @@ def carrier_delay_report(flights: DataFrame, carriers: DataFrame) -> DataFrame:
 
     Header rows are dropped first. Flights are pre-aggregated per code (count, delayed count,
     delay sum and count), joined to carriers, then re-aggregated per description, so the mean
-    is exact and no flight row crosses the join.
+    is exact and no flight row crosses the join. A mean is NULL when its sum has over 20 digits.
     """
     clean = classify_delay(flights.filter(header_passes())) \
         .withColumn("_delay", decimal_text("ArrDelay", "decimal(38,18)"))
     per_code = clean.groupBy("UniqueCarrier").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("delay_type").alias("d"),
-        F.sum("_delay").alias("s"),
+        F.try_sum("_delay").alias("s"),
         F.count("_delay").alias("k"),
     )
     joined = per_code.join(carriers, per_code["UniqueCarrier"] == carriers["Code"], "left")
     out = joined.groupBy("Description").agg(
         F.sum("n").cast("bigint").alias("total_flights"),
         F.sum("d").cast("bigint").alias("delayed_flights"),
-        F.sum("s").alias("s"),
+        F.try_sum("s").alias("s"),
         F.sum("k").alias("k"),
     )
-    # Hundredths in whole numbers, so that the mean is rounded once: (200 s + k) div 2k.
-    unscaled = "cast(replace(cast(abs(s) AS string), '.', '') AS decimal(38,0))"  # s has 18 places
-    hundredths = F.expr(f"(200 * {unscaled} + k * 1000000000000000000BD) div (2 * k * 1000000000000000000BD)")
-    avg = F.when(F.col("k") > 0, F.signum(F.col("s")) * hundredths / 100)
     return (out.select("Description", "total_flights", "delayed_flights",
-                       avg.cast("double").alias("avg_arrival_delay"))
+                       mean_half_up("s", "k").alias("avg_arrival_delay"))
             .orderBy(F.col("total_flights").desc(), F.col("Description").asc_nulls_first()))

@@ -346,6 +346,25 @@ def ab_parity(old: DataFrame, new: DataFrame) -> DataFrame:
                      & (F.col("diff_rows") == 0)).alias("parity"))
 
 
+def value_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """Every value that differs between rows of ``old`` and ``new`` with equal ``keys``.
+
+    One row per key and differing column, with both values as text; NULL equals NULL, and rows in one
+    version only are left out. Keys should identify a row; of different rows with one key the greatest
+    counts. Each version is shuffled once, by its keys.
+    """
+    values = [c for c in old.columns if c not in keys]
+
+    def rows(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.max(F.struct(*values)).alias(name))
+
+    both = rows(old, "_old").join(rows(new, "_new"), keys)
+    changes = [F.when(~F.col(f"_old.{c}").eqNullSafe(F.col(f"_new.{c}")), F.struct(
+        F.lit(c).alias("column_name"), F.col(f"_old.{c}").cast("string").alias("old_value"),
+        F.col(f"_new.{c}").cast("string").alias("new_value"))) for c in values]
+    return both.select(*keys, F.inline(F.array_compact(F.array(*changes))))
+
+
 def null_count_compare(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per column (and ``'*'`` for rows): NULL counts in both versions and whether they agree."""
     cols = old.columns

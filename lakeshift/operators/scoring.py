@@ -51,6 +51,36 @@ def execution_coverage(runs: DataFrame, cells: DataFrame) -> DataFrame:
                       ratio("executed_cells", "executable_cells").alias("execution_coverage"))
 
 
+def failure_triage(runs: DataFrame, nested: DataFrame) -> DataFrame:
+    """Every notebook whose last run did not succeed: its error, the failing cell's code, and how many
+    cast-sensitive places are in that cell, or in the whole migrated copy when the cell is unknown.
+
+    The error class is the text in brackets that an error may start with.
+    """
+    failed = latest_runs(runs).filter(~F.coalesce(run_success(runs), F.lit(False)))
+    lines = nested.select(F.col("path").alias("migrated_path"), "cells")
+    known = F.filter("cells", lambda c: c["cell_index"] == F.col("first_failing_cell"))
+    failing = F.when(F.size(known) > 0, F.get(known, F.lit(0)))
+    rows = failed.join(lines, "migrated_path", "left").withColumn("cell", failing)
+    searched = F.when(F.col("first_failing_cell").isNull(), F.col("cells")).when(F.col("cell").isNotNull(), F.array("cell"))
+
+    def sites(cell: Column) -> Column:
+        code = F.filter(F.transform(cell["lines"], lambda l: F.when(nb.is_code_line(cell["language"], l), nb.logical(l))),
+                        lambda text: text.isNotNull())
+        counts = lambda text: sum((F.regexp_count(text, F.lit(p)) for _, _, p in nb.ANSI_PATTERNS), F.lit(0))
+        return F.aggregate(code, F.lit(0).cast("bigint"), lambda n, text: n + counts(text))
+
+    error = F.when(F.col("error") != "", F.col("error"))
+    named = r"^\[([^\]]*)\]"
+    return rows.select(
+        "name", F.coalesce("result_state", F.lit("FAILED")).alias("state"),
+        F.when(error.rlike(named), F.regexp_extract(error, named, 1)).alias("error_class"), error.alias("error"),
+        F.col("first_failing_cell").alias("failing_cell"), F.col("cell.language").alias("cell_language"),
+        F.array_join(F.transform("cell.lines", nb.logical), "\n").alias("cell_code"),
+        F.coalesce(F.aggregate(F.transform(searched, sites), F.lit(0).cast("bigint"), lambda n, c: n + c), F.lit(0))
+        .alias("suspect_sites"))
+
+
 def _normalise(text: Column) -> Column:
     """Legacy reference text without back-quotes and white space, lower-cased."""
     return F.lower(F.regexp_replace(text, r"(?U)[`\s]", ""))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -40,6 +40,32 @@ def spend_alerts(usage: DataFrame, as_of: dt.datetime, days: int = 7,
                     F.size("paths").cast("bigint").alias("notebooks"), "paths"))
 
 
+def overrun_episodes(usage: DataFrame, days: int = 7, threshold: float = 1000.0) -> DataFrame:
+    """Per user and workspace, the unbroken runs of midnights at which ``spend_alerts`` would list them.
+
+    A cost counts at the first midnight from its time on and stops counting ``days`` midnights later.
+    So the spend only changes on those days: their changes are summed per day before they are shuffled
+    by user, and a running total gives the spend from one change to the next. No day without a change
+    is ever generated.
+    """
+    pair = ["user_email", "workspace_id"]
+    once = usage.filter("cost IS NOT NULL").select("record_id", *pair, "ts", "cost").distinct()
+    day = F.to_date("ts")
+    first = F.when(F.col("ts") == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
+    cost = F.col("cost").cast("decimal(38,12)")
+    moves = once.select(*pair, F.inline(F.array(F.struct(first.alias("day"), cost.alias("change")),
+                                                F.struct(F.date_add(first, days).alias("day"), (-cost).alias("change")))))
+    daily = moves.groupBy(*pair, "day").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy(*pair).orderBy("day")
+    spans = daily.select(*pair, "day", F.sum("change").over(order).alias("spend"), F.lead("day").over(order).alias("until"))
+    spans = spans.withColumn("over", F.col("spend") > F.lit(threshold))
+    spans = spans.withColumn("episode", F.count_if(~F.col("over")).over(order)).filter("over")
+    return spans.groupBy(*pair, "episode").agg(
+        F.min("day").alias("first_day"), F.date_sub(F.max("until"), 1).alias("last_day"),
+        F.sum(F.date_diff("until", "day")).cast("bigint").alias("days"),
+        F.max("spend").cast("double").alias("peak_cost")).drop("episode")
+
+
 def alert_notices(alerts: DataFrame, as_of: dt.datetime, days: int = 7) -> DataFrame:
     """One notice per alert row: recipient, subject and a plain-text body."""
     body = F.format_string(

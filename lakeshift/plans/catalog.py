@@ -61,6 +61,11 @@ def catalog_metadata_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.metadata_checks(federated_tables(spark, data_dir))
 
 
+def catalog_integration_impact(spark: SparkSession, data_dir: str, rest_path: str = audit.REST_PATH) -> DataFrame:
+    """Each catalog integration's status, its problems and how many federated tables sync through it."""
+    return audit.integration_impact(load(spark, data_dir, "catalog_integrations"), federated_tables(spark, data_dir), rest_path)
+
+
 def path_matched_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legacy-to-new table mapping verified by equal storage paths."""
     return audit.match_by_path(load(spark, data_dir, "catalog_tables"))
@@ -77,18 +82,42 @@ class DeploymentBlocked(RuntimeError):
 
 
 def job_policy_gate(spark: SparkSession, data_dir: str, prefix: str = "flights_",
-                    enforce: bool = False) -> DataFrame:
-    """Whether the bundle may deploy; with ``enforce`` a deny violation raises."""
+                    report_only: bool = False) -> DataFrame:
+    """Whether the bundle may deploy; a deny violation raises, unless only the report is asked for."""
     jobs = load(spark, data_dir, "bundle_jobs")
     gate = audit.policy_gate(jobs, audit.policy_violations(jobs, prefix))
-    if enforce and not gate.first()["passed"]:
+    if not report_only and not gate.first()["passed"]:
         raise DeploymentBlocked("bundle has jobs that violate the deployment policy")
     return gate
 
 
+def job_policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployment decision and its counts, without blocking anything."""
+    return job_policy_gate(spark, data_dir, report_only=True)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 
+INTEGRATION_IMPACT_SQL = """
+WITH p AS (SELECT name, unnest(properties) AS p FROM catalog_integrations),
+found AS (
+  SELECT name, 'enabled' AS problem, 'FAIL' AS status FROM catalog_integrations WHERE enabled = 'false'
+  UNION SELECT name, 'type', 'WARN' FROM catalog_integrations WHERE type <> 'ICEBERG_REST'
+  UNION SELECT name, p.property, 'FAIL' FROM p WHERE (p.property = 'ENABLED' AND p.property_value = 'false')
+    OR (p.property = 'CATALOG_SOURCE' AND p.property_value <> 'ICEBERG_REST')
+    OR (p.property = 'REST_CONFIG' AND NOT contains(p.property_value, 'catalog/iceberg-rest'))
+  UNION SELECT name, p.property, 'WARN' FROM p
+    WHERE p.property = 'REST_AUTHENTICATION' AND contains(p.property_value, 'BEARER')),
+n AS (SELECT name FROM catalog_integrations UNION
+  SELECT catalog_sync_name FROM catalog_tables WHERE catalog = 'ext_iceberg' AND catalog_sync_name <> '')
+SELECT name AS integration,
+  CASE WHEN name NOT IN (SELECT name FROM catalog_integrations) THEN 'MISSING'
+    ELSE coalesce((SELECT min(status) FROM found f WHERE f.name = n.name), 'PASS') END AS status,
+  coalesce((SELECT list(DISTINCT problem ORDER BY problem) FROM found f WHERE f.name = n.name), []) AS problems,
+  (SELECT count(*) FROM (SELECT DISTINCT * FROM catalog_tables) t
+    WHERE catalog = 'ext_iceberg' AND catalog_sync_name = n.name) AS tables FROM n"""
+
 _SCOPE = "(SELECT DISTINCT * FROM catalog_tables WHERE catalog = 'ext_iceberg')"
 _ACCT = r"abfss://([^@]+)@([^.]+)\.(blob|dfs)\.core\.windows\.net"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshift.operators import evaluation as ev
 from lakeshift.operators import spend
-from lakeshift.sources.storage import run_folder
+from lakeshift.sources.storage import cut_lineage, run_folder
 from lakeshift.sources.tables import load, write_json
 
 # The end of the spend window: the alerts look at the seven days up to this instant.
@@ -55,16 +55,34 @@ def spend_alerts(spark: SparkSession, data_dir: str, as_of: dt.datetime = SPEND_
                  days: int = 7, threshold: float = 1000.0, outbox: str | None = None
                  ) -> DataFrame:
     """Users whose notebook spend in a workspace over the last ``days`` exceeds ``threshold``;
-    one notice per alert is delivered to the outbox."""
-    alerts = spend.spend_alerts(load(spark, data_dir, "usage_records"), as_of, days, threshold)
+    one notice per alert is delivered to the outbox.
+
+    The alerts are few and stored first, so the notices and the result share one aggregation."""
+    alerts = cut_lineage(spend.spend_alerts(load(spark, data_dir, "usage_records"), as_of, days, threshold))
     spend.deliver_notices(spend.alert_notices(alerts, as_of, days),
                           outbox or run_folder(spark, "spend_notices"))
     return alerts
 
 
+def spend_overrun_episodes(spark: SparkSession, data_dir: str, days: int = 7, threshold: float = 1000.0) -> DataFrame:
+    """When each user's spend in a workspace was over the alert threshold, for how long and how high."""
+    return spend.overrun_episodes(load(spark, data_dir, "usage_records"), days, threshold)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 
+OVERRUN_EPISODES_SQL = """
+WITH u AS (SELECT DISTINCT record_id, user_email, workspace_id, ts, cost::DECIMAL(38, 12) AS cost
+    FROM usage_records WHERE cost IS NOT NULL),
+m AS (SELECT unnest(generate_series((SELECT min(ts)::DATE FROM u)::TIMESTAMP, (SELECT max(ts)::DATE FROM u) + INTERVAL 8 DAY,
+    INTERVAL 1 DAY)) AS d),
+over_ AS (SELECT user_email, workspace_id, d, sum(cost) AS spend FROM m JOIN u ON ts <= d AND ts > d - INTERVAL 7 DAY
+    GROUP BY ALL HAVING sum(cost) > 1000),
+runs AS (SELECT *, d - INTERVAL 1 DAY * row_number() OVER (PARTITION BY user_email, workspace_id ORDER BY d) AS run FROM over_)
+SELECT user_email, workspace_id, min(d)::DATE AS first_day, max(d)::DATE AS last_day, count(*) AS days,
+  max(spend)::DOUBLE AS peak_cost FROM runs GROUP BY user_email, workspace_id, run"""
+
 _PARSE = r"""WITH c AS (SELECT DISTINCT ON (case_id) * FROM eval_results),
 t AS (SELECT *, regexp_replace(judge_response, '^\s+|\s+$', '', 'g') AS tr FROM c),
 u AS (SELECT *, CASE WHEN starts_with(tr, '```json') AND ends_with(tr, '```') AND length(tr) >= 10

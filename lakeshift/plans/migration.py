@@ -41,6 +41,11 @@ def migration_residual_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return sc.residual_sites(_nested(spark, data_dir), load(spark, data_dir, "migration_runs"))
 
 
+def migration_failure_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every migrated notebook whose last run failed, with its error, the failing code and places to look at."""
+    return sc.failure_triage(load(spark, data_dir, "migration_runs"), _nested(spark, data_dir))
+
+
 def notebook_output_parity(spark: SparkSession, data_dir: str, row_count_tol: int = 0,
                            null_rate_tol: float = OUTPUT_NULL_RATE_TOL) -> DataFrame:
     """Whether the tables that each migrated notebook writes match their captured baselines."""

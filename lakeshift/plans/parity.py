@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshift.operators import quality as q
-from lakeshift.sources.storage import run_schema
+from lakeshift.sources.storage import cut_lineage, run_schema
 from lakeshift.sources.tables import ensure_schema, load, qualified, write_table
 
 # Output tables whose parity against the captured baseline is checked.
@@ -41,13 +41,14 @@ def capture_baselines(spark: SparkSession, data_dir: str, tables: list[str]) ->
 def baseline_capture(spark: SparkSession, data_dir: str,
                      tables: tuple[str, ...] = ("ridership", "carriers"),
                      target: str | None = None) -> DataFrame:
-    """Capture a parity baseline and append it to the baseline table."""
+    """Capture a parity baseline, append it to the baseline table and return the captured rows."""
     if target is None:
         schema = run_schema("baseline")
         ensure_schema(spark, "spark_catalog", schema)
         target = qualified("spark_catalog", schema, "table_baselines")
-    write_table(capture_baselines(spark, data_dir, list(tables)), target, mode="append")
-    return spark.read.table(target)
+    captured = cut_lineage(capture_baselines(spark, data_dir, list(tables)))
+    write_table(captured, target, mode="append")
+    return captured
 
 
 def baseline_parity_check(spark: SparkSession, data_dir: str, row_count_tol: int = 0,
@@ -84,6 +85,11 @@ def ab_parity_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     return q.ab_parity(*_versions(spark, data_dir))
 
 
+def ab_value_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ridership value that the upgraded runtime computed differently for a station and day."""
+    return q.value_changes(*_versions(spark, data_dir), ["station", "date"])
+
+
 def ab_null_count_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts and per-column NULL counts of both ridership versions."""
     return q.null_count_compare(*_versions(spark, data_dir))
@@ -114,6 +120,11 @@ SELECT sum(a)::BIGINT AS old_rows, sum(b)::BIGINT AS new_rows, true AS schemas_e
   sum(abs(a - b))::BIGINT AS diff_rows,
   sum(a) = sum(b) AND sum(abs(a - b)) = 0 AS parity FROM t"""
 
+VALUE_CHANGES_SQL = " UNION ALL ".join(f"""
+SELECT DISTINCT station, date, '{c}' AS column_name, o.{c}::VARCHAR AS old_value, n.{c}::VARCHAR AS new_value
+FROM ridership o JOIN ridership_upgraded n USING (station, date) WHERE o.{c} IS DISTINCT FROM n.{c}"""
+                                for c in _RCOLS if c not in ("station", "date"))
+
 NULL_COUNT_COMPARE_SQL = " UNION ALL ".join(
     [f"""SELECT '{c}' AS column_name,
   (SELECT count(*) - count({c}) FROM ridership) AS old_count,

@@ -1,8 +1,7 @@
 """Where jobs keep the files they write: tables, stream checkpoints and review copies.
 
 Jobs never invent a machine-local folder. They write under the shared folder the session names
-in ``spark.checkpoint.dir`` (the folder every executor can reach), falling back to the
-session's warehouse directory when no checkpoint folder is configured.
+in ``spark.checkpoint.dir``, the folder every executor can reach.
 """
 
 from __future__ import annotations
@@ -13,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints, else the warehouse folder."""
+    """The shared folder that the session names for checkpoints; an error when it names none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     return root.rstrip("/")
 
 
@@ -48,6 +47,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run got from :func:`run_folder` and no longer needs."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream source needs a folder: a single file becomes its folder plus a name filter."""
     if is_directory(spark, path):

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshift.sources.storage import run_folder
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` from the folder ``data_dir`` (one file or folder per table)."""
@@ -68,6 +70,23 @@ def write_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "p
         df.sparkSession.catalog.refreshTable(name)
 
 
+def replace_table(df: DataFrame, name: str) -> str:
+    """Replace the contents of table ``name`` in one step, creating it when missing.
+
+    The rows are first written to a folder of their own, then the table switches to it by one change in
+    the catalog. A reader sees the old or the new contents, never neither; one that started before goes on
+    with the old files, which stay. A failed write leaves the table as it is. Returns the new folder.
+    """
+    spark, folder = df.sparkSession, run_folder(df.sparkSession, "tables")
+    df.write.parquet(folder)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+    else:
+        spark.catalog.createTable(name, path=folder, source="parquet")
+    spark.catalog.refreshTable(name)
+    return folder
+
+
 def sample_table(spark: SparkSession, source: DataFrame, target: str, n: int = 1000) -> DataFrame:
     """Create ``target`` holding at most ``n`` rows of ``source`` unless it already exists.
 

@@ -140,7 +140,7 @@ def test_match_by_path(spark):
 def test_policy_gate_blocks_deployment(spark, sf001):
     import pytest
     from lakeshift.plans import catalog
-    gate = catalog.job_policy_gate(spark, sf001).first()
+    gate = catalog.job_policy_report(spark, sf001).first()
     if not gate["passed"]:
         with pytest.raises(catalog.DeploymentBlocked):
-            catalog.job_policy_gate(spark, sf001, enforce=True)
+            catalog.job_policy_gate(spark, sf001)

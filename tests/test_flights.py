@@ -65,13 +65,13 @@ def test_batch_ingest_and_validation(spark, data_root):
 def test_expectations_report_then_fail(spark, data_root):
     d = os.path.join(data_root, "odd")
     report = {r["expectation"]: (r["observed"], r["passed"])
-              for r in jobs.flights_expectations(spark, d, expected_rows=1000).collect()}
+              for r in jobs.flights_expectations(spark, d, expected_rows=1000, report_only=True).collect()}
     assert list(report) == ["keep_all_rows", "null_ids_removed", "valid_count", "valid_type",
                             "last_updated_time_not_null"]
     assert report["valid_type"] == (0, True)
     assert report["last_updated_time_not_null"] == (0, True)
     with pytest.raises(ExpectationFailed):
-        jobs.flights_expectations(spark, d, expected_rows=1000, enforce=True)
+        jobs.flights_expectations(spark, d, expected_rows=1000)
 
 
 def test_sample_copy_created_once(spark, data_root):

@@ -3,12 +3,11 @@ pruning at the scan, partial aggregation before shuffles."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 import pytest
 
+from lakeshift.operators import spend
 from lakeshift.plans import catalog, evaluation, flights, migration, notebooks, parity, ridership
+from lakeshift.sources.tables import load
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow")
@@ -56,6 +55,5 @@ def test_aggregations_are_partial_before_the_shuffle(spark, sf001):
 
 
 def test_spend_filter_reaches_the_scan(spark, sf001):
-    outbox = os.path.join(tempfile.mkdtemp(prefix="outbox-"), "notices")
-    plan = _plan(evaluation.spend_alerts(spark, sf001, outbox=outbox))
+    plan = _plan(spend.spend_alerts(load(spark, sf001, "usage_records"), evaluation.SPEND_AS_OF))
     assert "GreaterThan(ts," in plan and "LessThanOrEqual(ts," in plan

@@ -35,6 +35,15 @@ def _python_checksum(rows, names):
     return hashlib.md5(str(total).encode()).hexdigest() if rows else None
 
 
+def test_value_changes_swap(spark):
+    old = spark.createDataFrame([("a", 1, None, "x "), ("a", 1, None, "x "), ("b", 1, 5, "y"), ("c", 1, 7, "z")], "k string, d int, n long, t string")
+    new = spark.createDataFrame([("a", 1, 3, "x"), ("b", 1, 5, "y"), ("d", 1, 7, "z")], "k string, d int, n long, t string")
+    found = sorted(tuple(r) for r in q.value_changes(old, new, ["k", "d"]).collect())
+    assert found == [("a", 1, "n", None, "3"), ("a", 1, "t", "x ", "x")]
+    back = q.value_changes(new, old, ["k", "d"]).collect()
+    assert sorted((*r[:3], r.new_value, r.old_value) for r in back) == found
+
+
 def test_checksum_matches_python(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
     got = q.table_checksum(df).first()["checksum"]

@@ -42,6 +42,7 @@ CASES = [
     (parity.ab_missing_rows, parity.MISSING_ROWS_SQL),
     (parity.ab_table_diff, parity.TABLE_DIFF_SQL),
     (parity.ab_parity_verdict, parity.PARITY_VERDICT_SQL),
+    (parity.ab_value_changes, parity.VALUE_CHANGES_SQL),
     (parity.ab_null_count_compare, parity.NULL_COUNT_COMPARE_SQL),
     (catalog.storage_uri_parts, catalog.STORAGE_URI_PARTS_SQL),
     (catalog.location_prefix_coverage, catalog.PREFIX_COVERAGE_SQL),
@@ -50,17 +51,19 @@ CASES = [
     (catalog.direct_read_mode, catalog.DIRECT_READ_MODE_SQL),
     (catalog.catalog_sync_checks, catalog.SYNC_CHECKS_SQL),
     (catalog.catalog_metadata_checks, catalog.METADATA_CHECKS_SQL),
+    (catalog.catalog_integration_impact, catalog.INTEGRATION_IMPACT_SQL),
     (catalog.path_matched_mapping, catalog.PATH_MATCHED_MAPPING_SQL),
     (catalog.job_policy_violations, catalog.POLICY_VIOLATIONS_SQL),
-    (catalog.job_policy_gate, catalog.POLICY_GATE_SQL),
+    (catalog.job_policy_report, catalog.POLICY_GATE_SQL),
     (evaluation.spend_alerts, evaluation.SPEND_ALERTS_SQL),
+    (evaluation.spend_overrun_episodes, evaluation.OVERRUN_EPISODES_SQL),
     (evaluation.eval_grade_parse, evaluation.GRADE_PARSE_SQL),
     (evaluation.eval_summary, evaluation.SUMMARY_SQL),
     (evaluation.eval_score_bands, evaluation.SCORE_BANDS_SQL),
     (evaluation.eval_grading_prompts, evaluation.GRADING_PROMPTS_SQL),
     (notebooks.notebook_sources_ingest, notebooks.SOURCES_INGEST_SQL),
     (flights.flights_ingest_validation, flights.INGEST_VALIDATION_SQL),
-    (flights.flights_expectations, flights.EXPECTATIONS_SQL),
+    (flights.flights_expectation_report, flights.EXPECTATIONS_SQL),
 ]
 
 

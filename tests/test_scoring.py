@@ -142,6 +142,36 @@ def test_output_parity_rules(spark):
         "seven": ("not_evaluated", [], ["Good"])}
 
 
+def test_failure_triage(spark):
+    # Made-up runs of two small notebooks; the second cell of the first one holds two casts.
+    source = "# Notebook source\nx = 1\n# COMMAND ----------\n# MAGIC %sql\n# MAGIC SELECT cast(a AS int), CAST(b AS int)\n"
+    sources = spark.createDataFrame([("m/a.py", source), ("m/b.sql", "SELECT to_date(a)")], "path string, content string")
+    runs = spark.createDataFrame(
+        [("cell", "m/a.py", "FAILED", "[CAST_INVALID_INPUT] bad", 1), ("whole", "m/a.py", None, "[] odd", None),
+         ("none", "m/b.sql", "TIMEDOUT", "", 7), ("lost", None, "FAILED", "no [CLASS]", None), ("fine", "m/b.sql", "SUCCESS", "", None),
+         ("error", "m/b.sql", "SUCCESS", "late", 0)],
+        "name string, migrated_path string, result_state string, error string, first_failing_cell int").selectExpr(
+        "*", "timestamp'2024-01-01 00:00:00' AS finished_at")
+    found = sc.failure_triage(runs, nb.nested_cells(nb.notebook_sources(sources))).collect()
+    code = "%sql\nSELECT cast(a AS int), CAST(b AS int)"
+    assert {r.name: tuple(r)[1:] for r in found} == {
+        "cell": ("FAILED", "CAST_INVALID_INPUT", "[CAST_INVALID_INPUT] bad", 1, "sql", code, 2),
+        "whole": ("FAILED", "", "[] odd", None, None, None, 2), "none": ("TIMEDOUT", None, None, 7, None, None, 0),
+        "lost": ("FAILED", None, "no [CLASS]", None, None, None, 0),
+        "error": ("SUCCESS", None, "late", 0, "sql", "SELECT to_date(a)", 1)}
+
+
+def test_triage_counts_the_listed_sites(data):
+    runs, nested, runs_df = data
+    sites = Counter()
+    for s in nb.ansi_sites(nb.explode_lines(nb.explode_cells(nested))).collect():
+        sites[s.path, None] += 1
+        sites[s.path, s.cell_index] += 1
+    paths = {n: r["migrated_path"] for n, r in _latest(runs).items()}
+    found = sc.failure_triage(runs_df, nested).collect()
+    assert found and all(r.suspect_sites == sites[paths[r.name], r.failing_cell] for r in found)
+
+
 def test_ratio_rounds_half_up_exactly(spark):
     from lakeshift.functions.numbers import ratio
     cases = [(1, 32), (1, 160), (5, 6), (0, 7), (7, 7), (3, 0), (12345, 100001), (1, 3), (2, 3)]

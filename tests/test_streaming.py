@@ -6,12 +6,14 @@ import csv
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshift.operators import flights as fl
 from lakeshift.sources.flights import FLIGHT_COLUMN_NAMES, read_flight_files
-from lakeshift.sources.tables import read_table
-from lakeshift.streaming.flights import DroppedHeaders, ingest_stream, summary_stream
+from lakeshift.sources.tables import read_table, replace_table
+from lakeshift.streaming import flights as stream
+from lakeshift.streaming.flights import counted_ingest_stream, ingest_stream, run_counts, summary_stream
 
 
 def _flight(year, carrier, num, arr_time, weather, nas, arr_flag, dep_flag):
@@ -69,22 +71,13 @@ def test_stream_equals_batch_across_restart(spark):
     table, summary = f"{schema}.flights_stream", f"{schema}.flights_summary"
     cp_ingest, cp_summary = os.path.join(root, "cp_ingest"), os.path.join(root, "cp_summary")
 
-    drops = DroppedHeaders()
-    spark.streams.addListener(drops)
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", 1)  # fewer than the batches
-    q1 = ingest_stream(spark, landing, table, cp_ingest, fmt="csv", max_files_per_trigger=1)
-    q1.awaitTermination()
-    spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
-    assert sorted(drops.of(q1).values()) == [1, 2]  # two header lines and one NULL arrival time
+    ingest_stream(spark, landing, table, cp_ingest, fmt="csv", max_files_per_trigger=1).awaitTermination()
     summary_stream(spark, table, summary, cp_summary).awaitTermination()
     assert _rows(spark.read.table(table)) == _rows(_batch(spark, landing))
     assert _summary(read_table(spark, summary)) == _summary(fl.delay_summary(_batch(spark, landing)))
 
     _land(landing, "f3.csv", FILE_3)
-    q2 = ingest_stream(spark, landing, table, cp_ingest, fmt="csv")
-    q2.awaitTermination()
-    assert sum(drops.of(q2).values()) == 4  # the restarted query keeps its id: one more header line
-    spark.streams.removeListener(drops)
+    ingest_stream(spark, landing, table, cp_ingest, fmt="csv").awaitTermination()
     summary_stream(spark, table, summary, cp_summary).awaitTermination()
     streamed = spark.read.table(table)
     assert _rows(streamed) == _rows(_batch(spark, landing))
@@ -96,8 +89,57 @@ def test_stream_equals_batch_across_restart(spark):
     assert spark.read.table(table).count() == len(_rows(_batch(spark, landing)))
 
 
+@pytest.mark.parametrize("lost", ["rows", "counts"])
+def test_counted_stream_survives_a_crash(spark, monkeypatch, lost):
+    root = tempfile.mkdtemp(prefix="counted-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    _land(landing, "f1.csv", FILE_1)
+    _land(landing, "f2.csv", FILE_2)
+    schema = os.path.basename(root).replace("-", "_")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    table, counts, checkpoint = f"{schema}.flights", f"{schema}.counts", os.path.join(root, "cp")
+    replace_batch = stream._replace_batch
+
+    def crash_in_second_batch(rows, name, key, batch_id):
+        if batch_id == 1 and name == (table if lost == "rows" else counts):
+            raise RuntimeError("made-up crash")
+        replace_batch(rows, name, key, batch_id)
+
+    def run(**options):
+        counted_ingest_stream(spark, landing, table, counts, checkpoint, fmt="csv", **options).awaitTermination()
+        return sorted(tuple(r) for r in run_counts(read_table(spark, counts), checkpoint).collect())
+
+    monkeypatch.setattr(stream, "_replace_batch", crash_in_second_batch)
+    with pytest.raises(Exception, match="made-up crash"):
+        run(max_files_per_trigger=1)
+    monkeypatch.setattr(stream, "_replace_batch", replace_batch)
+    _land(landing, "f3.csv", FILE_3)
+    found = run(max_files_per_trigger=1)
+    assert [r[0] for r in found] == [1, 2] and found[0][2] in (3, 5)  # the file of the first micro-batch
+    assert (sum(r[2] for r in found), sum(r[3] for r in found)) == (11, 4)  # three header lines and a NULL arrival time
+    assert _rows(read_table(spark, table)) == _rows(_batch(spark, landing))
+    assert run() == [*found, (3, "remove_header", 0, 0)]
+    # Another stream into the same tables leaves these rows alone.
+    counted_ingest_stream(spark, landing, table, counts, os.path.join(root, "cp2"), fmt="csv").awaitTermination()
+    assert read_table(spark, table).count() == 2 * len(_rows(_batch(spark, landing)))
+    assert sorted(tuple(r) for r in run_counts(read_table(spark, counts), checkpoint).collect())[:2] == found
+
+
+def test_replaced_table_is_always_whole(spark):
+    schema = os.path.basename(tempfile.mkdtemp(prefix="replaced-")).replace("-", "_")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    name = f"{schema}.t"
+    replace_table(spark.range(5), name)
+    before = spark.read.table(name)
+    replace_table(spark.range(7), name)
+    assert (before.count(), spark.read.table(name).count()) == (5, 7)
+    with pytest.raises(Exception):
+        replace_table(spark.range(9).select(F.raise_error(F.lit("made-up failure")).cast("long").alias("id")), name)
+    assert spark.read.table(name).count() == 7
+
+
 def test_stream_fails_on_a_violated_expectation(spark):
-    import pytest
     from lakeshift.operators.quality import expect_or_fail_rows
     from lakeshift.sources.flights import stream_flight_files
     root = tempfile.mkdtemp(prefix="stream-fail-")

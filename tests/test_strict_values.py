@@ -31,6 +31,15 @@ def test_mean_delay_is_rounded_once(spark, sf001):
     assert found == {"a": 0.0, "b": -0.01, "c": 1.01}
 
 
+def test_single_extreme_values_give_a_result(spark, sf001):
+    from lakeshift.functions.numbers import mean_half_up, safe_div
+    edge = spark.sql("SELECT -9223372036854775808L AS a, -1L AS b").select(safe_div("a", "b"), safe_div("b", "a")).first()
+    assert tuple(edge) == (None, 0)
+    sums = [("1000000000000000000", 1), ("0.005", 1), ("-0.005", 1), ("0.014999999999999999", 3), ("12345678901234567890.5", 7), ("1", 0)]
+    rows = spark.createDataFrame(sums, "s string, k long").select(mean_half_up(F.col("s").cast("decimal(38,18)"), "k"))
+    assert [r[0] for r in rows.collect()] == [1e18, 0.01, -0.01, 0.0, 1763668414462081127.21, None]
+
+
 def test_checksum_ignores_session_json_setting(spark):
     rows = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
     before = table_checksum(rows).first()[0]
