@@ -1,23 +1,20 @@
 """Batch evaluation of prompts: render, call a model, parse the judge's grade, summarise.
 
 Parsing and summaries are built-in column expressions (JSON is read with ``try_parse_json`` into
-a VARIANT, so a reply's member types can be checked exactly). Model calls are the only Python on
-executors: :func:`apply_callable` runs a user function over Arrow batches with a bounded number
-of concurrent tasks.
+a VARIANT, so a reply's member types can be checked exactly). Model calls go through
+:mod:`lakeshift.operators.model_calls`, which stores every reply.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lakeshift.functions.json_text import one_json_value
 from lakeshift.functions.templates import placeholders, render_template
-from lakeshift.sources.storage import cut_lineage
+from lakeshift.operators.model_calls import apply_callable
 
 # Variant type names of JSON numbers.
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
@@ -123,32 +120,6 @@ def grading_prompts(cases: DataFrame, template: str = GRADING_TEMPLATE) -> DataF
 # Model calls
 
 
-def apply_callable(df: DataFrame, fn: Callable[[str], str], input_col: str, output_col: str,
-                   concurrency: int = 3, on_error: str = "null") -> DataFrame:
-    """Call ``fn`` on ``input_col`` of every row with at most ``concurrency`` tasks in flight.
-
-    ``on_error='null'`` records a failed call as a NULL reply (callers drop such rows);
-    ``'raise'`` fails the job. The output keeps all input columns plus ``output_col``.
-    The result should be written or checkpointed before reuse, or Spark will call ``fn`` again.
-    """
-    schema = T.StructType(df.schema.fields + [T.StructField(output_col, T.StringType(), True)])
-
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            replies = []
-            for text in pdf[input_col]:
-                try:
-                    replies.append(None if text is None else fn(text))
-                except Exception:
-                    if on_error == "raise":
-                        raise
-                    replies.append(None)
-            pdf[output_col] = replies
-            yield pdf
-
-    return df.repartition(concurrency).mapInPandas(call, schema)
-
-
 # Prompt asking for test scenarios; the model replies with a JSON array of strings.
 IDEA_TEMPLATE = ("Task under test:\n{task_description}\nInputs it is given: {prompt_inputs}\n"
                  "List {num_cases} situations in which this task could go wrong or be hard, one "
@@ -167,18 +138,24 @@ JUDGE_TEMPLATE = ("Grade this output of a prompt.\nTask: {task_description}\n"
                   '"reasoning": "...", "score": n}} with a score from 1 to 10.')
 
 
+def _json_reply(schema: str) -> Column:
+    """The column ``reply`` read as ``schema``; NULL unless it holds exactly one JSON value."""
+    text = unfence(F.col("reply"))
+    return F.when(one_json_value(text).isNotNull(), F.from_json(text, schema))
+
+
 def expand_ideas(tasks: DataFrame, fn: Callable[[str], str], n: int, concurrency: int = 3,
                  input_spec: str = "") -> DataFrame:
     """Each distinct task description yields up to ``n`` scenarios (``idea_index`` from 0).
 
-    Replies that are not a JSON array of strings yield no scenarios.
+    Replies that are anything else than one JSON array of strings yield no scenarios.
     """
     t = tasks.select("task_description").distinct()
     prompts = t.select("task_description", render_template(IDEA_TEMPLATE, {
         "num_cases": F.lit(str(n)), "task_description": F.col("task_description"),
         "prompt_inputs": F.lit(input_spec)}).alias("prompt"))
     replies = apply_callable(prompts, fn, "prompt", "reply", concurrency)
-    ideas = F.from_json(unfence(F.col("reply")), "array<string>")
+    ideas = F.slice(_json_reply("array<string>"), 1, n)
     return replies.select("task_description", F.posexplode(ideas).alias("idea_index", "scenario")) \
         .filter(F.col("scenario").isNotNull())
 
@@ -194,7 +171,7 @@ def generate_cases(ideas: DataFrame, fn: Callable[[str], str], concurrency: int
         "task_description": F.col("task_description"), "scenario": F.col("scenario")})
         .alias("prompt"))
     replies = apply_callable(prompts, fn, "prompt", "reply", concurrency)
-    case = F.from_json(unfence(F.col("reply")), _CASE_SCHEMA)
+    case = _json_reply(_CASE_SCHEMA)
     out = replies.select("task_description", "scenario", case.alias("c"))
     return out.filter(F.col("c").isNotNull() & F.col("c.prompt_inputs").isNotNull()
                       & F.col("c.solution_criteria").isNotNull()) \
@@ -202,10 +179,12 @@ def generate_cases(ideas: DataFrame, fn: Callable[[str], str], concurrency: int
 
 
 def grade(cases: DataFrame, run_fn: Callable[[str], str], judge_fn: Callable[[str], str],
-          prompt_template: str, extra_criteria: list[str] = (), concurrency: int = 3
-          ) -> DataFrame:
+          prompt_template: str, extra_criteria: list[str] = (), concurrency: int = 3,
+          store: str | None = None) -> DataFrame:
     """Run each case through the prompt under test, then the judge; record output, score and
-    reasoning. Failures of the prompt under test or the judge fail the job."""
+    reasoning. Failures of the prompt under test or the judge fail the job; with the same ``store``
+    folder, the next run only sends the prompts still open."""
+    outputs, grades = (f"{store}/{part}" if store else None for part in ("outputs", "grades"))
     criteria = F.concat(F.col("solution_criteria"),
                         F.array(*[F.lit(c) for c in extra_criteria]).cast("array<string>"))
     c = cases.withColumn("solution_criteria", criteria)
@@ -214,18 +193,28 @@ def grade(cases: DataFrame, run_fn: Callable[[str], str], judge_fn: Callable[[st
         k: F.coalesce(F.try_element_at(F.col("prompt_inputs"), F.lit(k)), F.lit("{" + k + "}"))
         for k in placeholders(prompt_template)}
     prompts = c.withColumn("run_prompt", render_template(prompt_template, run_vars))
-    ran = apply_callable(prompts, run_fn, "run_prompt", "output", concurrency, on_error="raise")
-    # Keep the outputs in the shared checkpoint folder: a lost executor must not make Spark
-    # call the prompt under test again while the judge runs.
-    ran = cut_lineage(ran)
+    ran = apply_callable(prompts, run_fn, "run_prompt", "output", concurrency, on_error="raise", store=outputs)
     judged = ran.withColumn("judge_prompt", render_template(JUDGE_TEMPLATE, {
         "task_description": F.col("task_description"),
         "inputs": flatten_inputs(F.col("prompt_inputs"), "=", ", "),
         "output": F.coalesce(F.col("output"), F.lit("")),
         "solution_criteria": F.array_join("solution_criteria", "\n")}))
     replies = apply_callable(judged, judge_fn, "judge_prompt", "judge_response", concurrency,
-                             on_error="raise")
+                             on_error="raise", store=grades)
     g = parse_judge_response(F.col("judge_response"))
     return replies.select("case_id", "task_description", "scenario", "prompt_inputs",
                           "solution_criteria", "output", "judge_response",
                           g["score"].alias("score"), g["reasoning"].alias("reasoning"))
+
+
+def regrade_unusable(cases: DataFrame, judge: Callable[[str], str], store: str | None = None, concurrency: int = 3) -> DataFrame:
+    """``(case_id, asked, reply, score)``: the judge's replies, asked for again where they have no valid score.
+
+    Replies that the judge gave in an earlier run with the same ``store`` folder are taken from there.
+    """
+    graded = cases.select("*", parse_judge_response(F.col("judge_response"))["valid"].alias("_valid"))
+    prompts = grading_prompts(graded.filter(~F.col("_valid")))
+    replies = apply_callable(prompts, judge, "prompt", "reply", concurrency, on_error="raise", store=store)
+    kept = graded.filter("_valid").select("case_id", F.lit(False).alias("asked"), F.col("judge_response").alias("reply"))
+    rows = kept.unionByName(replies.select("case_id", F.lit(True).alias("asked"), "reply"))
+    return rows.select("*", parse_judge_response(F.col("reply"))["score"].alias("score"))
