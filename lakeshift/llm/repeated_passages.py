@@ -1,4 +1,7 @@
-"""Passages that repeat across documents, found as runs of words between places that the text chooses.
+"""Passages that repeat across documents, found by the runs of consecutive sentences that they share.
+
+Every run of three sentences is looked for in all documents, from 12 words on. One of fewer than 25 words is
+hashed whole. Longer ones, and passages cut within a sentence, are found piece by piece:
 
 A text is cut into pieces: its sentences, and long sentences at words that the words around them
 choose, so that a shared passage is cut alike wherever it stands. The 25 words from the start of each
@@ -22,9 +25,13 @@ from lakeshift.llm.common import stored
 from lakeshift.llm.fingerprints import mix, run_hashes, word_hashes, word_spans
 from lakeshift.sources.tables import load
 
-WORDS = 25  # in a run
+SENTENCES = 3  # in a run of sentences
+SHORTEST = 12  # words of such a run, at least
+WORDS = 25  # in a run at the end of a piece
 PIECE = 20  # among so many words without the end of a sentence, one ends a piece
 CONTEXT = 3  # words that tell whether the last of them ends a piece
+_BASE = 0xD6E8FEB86659FD93  # odd, so it has an inverse among 64-bit numbers
+_INVERSE = pow(_BASE, -1, 2**64)
 _END = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -60,26 +67,36 @@ def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return starts[first], first, (np.cumsum(last) - last)[first], words
 
 
-def runs(first: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, number of words and fingerprint of the runs at both ends of each piece, and of whole
-    pieces that these do not cover."""
+def fingerprints(words: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The fingerprint of each run of `sizes` words from `at`, wherever it stands in the text."""
+    powers, inverses = (np.cumprod(np.append(np.uint64(1), np.full(len(words), b, np.uint64))) for b in (_BASE, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(words * powers[:-1]))
+    return mix((sums[at + sizes] - sums[at]) * inverses[at] + sizes.astype(np.uint64))
+
+
+def runs(first: np.ndarray, sentence: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, number of words and fingerprint of the runs at both ends of each piece, of whole
+    pieces that these do not cover, and of short runs of sentences."""
     bounds = np.append(first, len(words))
     at = np.unique(np.concatenate([bounds, bounds - WORDS]))
     at = at[(at >= 0) & (at <= len(words) - WORDS)]
     sizes = np.diff(bounds)
     whole = np.flatnonzero(sizes > 2 * WORDS)
-    hashes = [mix(words[a : a + n] + mix(np.arange(n, dtype=np.uint64))).sum() for a, n in zip(bounds[whole], sizes[whole])]
-    return (np.concatenate([at, bounds[whole]]), np.concatenate([np.full(len(at), WORDS), sizes[whole]]),
-            np.concatenate([run_hashes(words, WORDS)[at], np.array(hashes, np.uint64)]))
+    edges = np.append(first[np.append(True, sentence[1:] != sentence[:-1])], len(words))
+    begins, lengths = edges[:-SENTENCES], edges[SENTENCES:] - edges[:-SENTENCES]
+    short = (lengths >= SHORTEST) & (lengths < WORDS)
+    at, sizes = (np.concatenate(parts) for parts in ((at, bounds[whole], begins[short]),
+                                                     (np.full(len(at), WORDS), sizes[whole], lengths[short])))
+    return at, sizes, fingerprints(words, at, sizes)
 
 
 def _all_runs(batches):
     for batch in batches:
         ids, parts = [], []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            _, first, _, words = pieces((text or "").encode("utf-8", "surrogatepass"))
-            if len(words) >= WORDS:
-                parts.append(runs(first, words))
+            _, first, sentence, words = pieces((text or "").encode("utf-8", "surrogatepass"))
+            if len(words) >= SHORTEST:
+                parts.append(runs(first, sentence, words))
                 ids.append(np.full(len(parts[-1][0]), doc_id, np.int64))
         if ids:
             at, lengths, found = (np.concatenate([p[i] for p in parts]) for i in range(3))
@@ -88,19 +105,23 @@ def _all_runs(batches):
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """Runs of words that occur before: doc_id, at, length and first_doc_id, where the first is."""
+    """Runs of words that occur before: run (their fingerprint), doc_id, at, length and first_doc_id, where
+    the first is. NULL and empty texts have none, and further columns are not read."""
     found = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_all_runs, "run long, doc_id long, at int, length int")
     found = stored(found, "passages_runs")
     first = (found.groupBy("run").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("times")).where("times > 1")
              .select("run", "first"))
     return (found.join(stored(first, "passages_repeated"), "run").where(F.struct("doc_id", "at") != F.col("first"))
-            .select("doc_id", "at", "length", F.col("first.doc_id").alias("first_doc_id")))
+            .select("run", "doc_id", "at", "length", F.col("first.doc_id").alias("first_doc_id")))
 
 
 def without_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The documents that lose text: doc_id, text without the pieces that `found` covers,
     removed_sentences (whole or in part), removed_words and first_doc_ids, the documents where the
-    removed passages stay."""
+    removed passages stay.
+
+    Rows with the same doc_id count as one document when it comes to which occurrence is first, and each
+    loses the runs that it holds itself. An empty table gives no rows."""
 
     def remove(batches):
         for batch in batches:
@@ -108,6 +129,12 @@ def without_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
             for doc_id, text, spans in zip(*[c.to_pylist() for c in batch.columns]):
                 raw = text.encode("utf-8", "surrogatepass")
                 starts, first, sentence, words = pieces(raw)
+                spans = [s for s in spans if s["at"] + s["length"] <= len(words)]
+                if not spans:
+                    continue
+                at, sizes, names = (np.array([s[c] for s in spans]) for c in ("at", "length", "run"))
+                own = fingerprints(words, at, sizes).view(np.int64) == names  # not those of another row with this doc_id
+                spans = [s for s, o in zip(spans, own) if o]
                 covered = np.zeros(len(words) + 1, np.int64)
                 for span in spans:
                     covered[span["at"]] += 1
@@ -125,7 +152,7 @@ def without_repeats(docs: DataFrame, found: DataFrame) -> DataFrame:
                 (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
                 ["doc_id", "text", "removed_sentences", "removed_words", "first_doc_ids"])
 
-    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("at", "length", "first_doc_id")).alias("spans"))
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("run", "at", "length", "first_doc_id")).alias("spans"))
     return (docs.select(F.col("doc_id").cast("long"), "text").join(spans, "doc_id").where("text IS NOT NULL")
             .mapInArrow(remove, "doc_id long, text string, removed_sentences long, removed_words long, first_doc_ids array<long>"))
 

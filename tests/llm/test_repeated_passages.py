@@ -11,10 +11,13 @@ def _plain(rows):
     left, first = {}, {}
     for doc_id, text in sorted(rows):
         words = (text or "").encode().lower().split()
-        starts = job.pieces((text or "").encode())[1].tolist()
+        _, starts, sentence, _ = job.pieces((text or "").encode())
+        starts, sentence = starts.tolist(), sentence.tolist()
         bounds = [*starts, len(words)]
         runs = {(a, a + 25) for b in bounds for a in (b, b - 25) if 0 <= a <= len(words) - 25}
         runs |= {(a, b) for a, b in zip(bounds, bounds[1:]) if b - a > 50}
+        edges = [a for i, a in enumerate(starts) if not i or sentence[i] != sentence[i - 1]] + [len(words)]
+        runs |= {(a, b) for a, b in zip(edges, edges[3:]) if 12 <= b - a < 25}
         covered = set()
         for a, b in sorted(runs):
             if first.setdefault(tuple(words[a:b]), (doc_id, a)) != (doc_id, a):
@@ -26,7 +29,8 @@ def _plain(rows):
 
 
 def _by_sentences(rows):
-    """Words left in each document when only repeated runs of two or more whole sentences go."""
+    """Words left in each document when only repeated runs of whole sentences go: three of them from 12 words on, and
+    two or more from 25."""
     split, first = {}, {}
     for doc_id, text in sorted(rows):
         split[doc_id] = [s.lower().split() for line in (text or "").encode().split(b"\n") for s in re.findall(rb"(?:.(?<![.!?])|[.!?](?!\s|$))*(?:[.!?]|$)", line, re.S)]
@@ -37,7 +41,9 @@ def _by_sentences(rows):
             end = at + 2
             while end <= len(found) and sum(map(len, found[at:end])) < 25:
                 end += 1
-            if end <= len(found):
+            ends = [end] if end <= len(found) else []
+            ends += [at + 3] if at + 3 <= len(found) and sum(map(len, found[at : at + 3])) >= 12 else []
+            for end in ends:
                 key = tuple(map(tuple, found[at:end]))
                 if first.setdefault(key, (doc_id, at)) != (doc_id, at):
                     gone[doc_id].update(range(at, end))
@@ -52,6 +58,27 @@ def test_documents(spark, data_root):
         assert not Counter(found[doc_id]) - Counter(words)
 
 
+def test_only_repeated_words_go(spark, data_root):
+    """Whatever goes stands in 12 words that occur elsewhere too."""
+    rows = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
+    words = {r.doc_id: (r.text or "").lower().split() for r in rows}
+    times = Counter(tuple(w[i : i + 12]) for w in words.values() for i in range(len(w) - 11))
+    for r in job.repeated_passages(spark, f"{data_root}/sf0.01").collect():
+        w, again = words[r.doc_id], set()
+        for i in range(len(w) - 11):
+            if times[tuple(w[i : i + 12])] > 1:
+                again.update(range(i, i + 12))
+        assert not (Counter(w) - Counter(r.text.lower().split())) - Counter(w[i] for i in again)
+
+
+def test_few_short_sentences_and_repeated_ids(spark):
+    passage = "The cat sat down there. It was a warm day. Nobody came to see it. So it slept all day."
+    rows = [(1, f"Before. {passage} After."), (2, f"{passage} Something else."), (3, "A short text."), (3, f"Yes. {passage}"), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((r.doc_id, r.text, r.removed_sentences) for r in job.without_repeats(docs, job.repeats(docs)).collect())
+    assert found == [(2, "Something else.", 4), (3, "Yes. ", 4)]
+
+
 def test_passages_cut_within_a_sentence(spark):
     """Every shared passage of 50 words is found, without any end of a sentence in or near it."""
     rows = []
