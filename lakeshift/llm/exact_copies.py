@@ -5,7 +5,8 @@ number of copies. Copies collapse inside each task before anything is shuffled,
 third of all rows repeat costs one entry per task. Texts whose keys collide form a chain under the
 key and are told apart by their bytes. A directory of key suffixes places the entries in buckets:
 it doubles until no bucket holds more than `bucket_entries`, and only overfull buckets split. Each
-bucket is one range of the index files, sorted by key, and belongs to one task.
+bucket is one range of the index files, sorted by key, and belongs to one task. A lookup goes through the
+directory to the bucket; a bucket with a text that very many rows repeat answers from several copies of it.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from lakeshift.sources.tables import load
 
 BUCKET_ENTRIES = 4096
 MAX_DEPTH = 24
+LOOKUP_ROWS = 2**16  # rows of one text that are looked up in one copy of its entry
 
 
 def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
@@ -55,15 +57,31 @@ def build_index(docs: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> DataFr
                   .repartition("bucket").sortWithinPartitions("bucket", "key"), "exact_copies_index")
 
 
+def bucket_slots(index: DataFrame) -> tuple[DataFrame, int]:
+    """The directory of `index`: for each slot its bucket and the copies that the bucket's entries need, and the
+    mask that gives a key's slot."""
+    buckets = stored(index.groupBy("bucket").agg(F.max("group_size").alias("most")).select(
+        "bucket", F.split("bucket", "-")[0].cast("int").alias("depth"), F.split("bucket", "-")[1].cast("long").alias("suffix"),
+        F.ceil(F.col("most") / LOOKUP_ROWS).cast("long").alias("copies")), "exact_copies_buckets")
+    final = buckets.agg(F.max("depth")).first()[0] or 0
+    slots = F.sequence("suffix", F.lit(2**final - 1).cast("long"), F.expr("shiftleft(1L, depth)"))
+    return buckets.select(F.explode(slots).alias("slot"), "bucket", "copies"), 2**final - 1
+
+
 def find_copies(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """Every row of `docs` with the row that stays of its text.
+    """Every row of `docs` with the row that stays of its text, looked up in `index`.
 
     Columns: doc_id, keep_id, group_size, kept, text_sha256. An empty table gives no rows; further
     columns of `docs` are not read.
     """
     content = ascii_lower(F.coalesce("text", F.lit("")))
     rows = docs.select("doc_id", F.xxhash64(content).alias("key"), F.sha2(content, 256).alias("text_sha256"))
-    return (rows.join(index, ["key", "text_sha256"])
+    slots, mask = bucket_slots(index)
+    routed = (rows.withColumn("slot", F.col("key").bitwiseAND(F.lit(mask))).join(slots, "slot")
+              .withColumn("copy", F.pmod(F.xxhash64("doc_id"), F.col("copies"))))
+    entries = index.join(slots.select("bucket", "copies").distinct(), "bucket")
+    entries = entries.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1))).drop("copies")
+    return (routed.join(entries, ["bucket", "copy", "key", "text_sha256"])
             .select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
                     "text_sha256"))
 

@@ -25,6 +25,15 @@ def test_odd_rows(spark):
     assert job.find_copies(docs.limit(0), job.build_index(docs.limit(0))).count() == 0
 
 
+def test_lookup_spreads_a_hot_text(spark, monkeypatch):
+    monkeypatch.setattr(job, "LOOKUP_ROWS", 10)
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.expr("if(id % 3 = 0, 'Same', string(id))").alias("text"))
+    index = job.build_index(docs, bucket_entries=20)
+    assert index.select("bucket").distinct().count() > 10 and job.bucket_slots(index)[0].agg(F.max("copies")).first()[0] == 17
+    found = [tuple(r)[:4] for r in job.find_copies(docs, index).collect()]
+    assert sorted(found) == [(i, 498, 167, i == 498) if i % 3 == 0 else (i, i, 1, True) for i in range(500)]
+
+
 def test_overfull_buckets_split(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
     index = job.build_index(docs, bucket_entries=100)
