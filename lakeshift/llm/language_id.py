@@ -8,7 +8,6 @@ the classifier itself is fitted on a bounded sample of them, whose size is a par
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +23,6 @@ GRAMS = (1, 2, 3)
 SAMPLE = 2000  # labelled documents that the classifier is fitted on, shared equally by the languages
 UNKNOWN = "und"
 MIN_SCORE = 0.5
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -63,7 +61,7 @@ class Model:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language of the whole `text` and its probability; `und` and 0 without letters."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not text or not any(map(str.isalpha, text)) or not self.languages:
             return UNKNOWN, 0.0
         features, values = tf_idf(text, self.idf)
         odds = softmax(values @ self.weights[features] / self.temperature)

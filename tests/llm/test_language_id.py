@@ -14,7 +14,7 @@ def test_held_out_accuracy(spark, data_root):
 
 def test_odd_rows(spark):
     rows = [(i, f"the cat and the dog {i}", "en", 1) for i in range(40)] + [(50 + i, f"der hund und die katze {i}", "de", 1) for i in range(40)]
-    rows += [(200, None, "en", 1), (201, "", None, 1), (202, "123 !?", "de", 1), (203, "und der hund " * 30_000, None, 1), (203, "the dog", None, 1)]
+    rows += [(200, None, "en", 1), (201, "", None, 1), (202, "123 !? ½ ² ① Ⅷ", "de", 1), (203, "und der hund " * 30_000, None, 1), (203, "the dog", None, 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score int")
     found = job.identify(docs, job.fit(docs)).where("doc_id >= 200").collect()
     assert sorted((r.doc_id, r.lang_pred) for r in found) == [(200, "und"), (201, "und"), (202, "und"), (203, "de"), (203, "en")]
