@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeshift.sources.storage import run_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -27,8 +28,16 @@ def word_count(text: Column) -> Column:
 def stored(df: DataFrame, job: str) -> DataFrame:
     """`df` written as Parquet under the shared folder and read back.
 
-    Later stages start from the files, so losing an executor repeats only the running stage.
+    Later stages start from the files, so losing an executor repeats only the running stage. What the
+    query shuffled is freed once the table is written, instead of filling the executors' disks until
+    the session's next garbage collection.
     """
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
