@@ -2,12 +2,15 @@
 
 Every reply goes to a store on shared files, under the digest of its prompt. Equal prompts are sent once, and
 prompts with a stored reply not at all. The open prompts are sent in waves: a wave has as many tasks as calls
-may run at once, each with a few prompts, so the limit holds however many rows there are and however they are
-spread. The replies of a wave are stored before the next one starts, those of failed calls excepted.
+may run at once, so the limit holds however many rows there are and however they are spread. The replies of a
+wave are stored before the next one starts, those of failed calls excepted. The first wave has a few prompts for
+each task; later ones grow until they take about WAVE_SECONDS. So a run that is killed loses the replies of
+about that time, and a quick model gets its prompts in a few waves however many there are.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -16,7 +19,9 @@ from pyspark.sql import functions as F
 
 from lakeshift.sources.storage import run_folder
 
-WAVE_PROMPTS = 20  # prompts that a task sends, one after the other, before its replies are stored
+WAVE_PROMPTS = 20  # prompts that a task of the first wave sends, one after the other
+WAVE_SECONDS = 60
+KEYS = 16**12  # of the leading digits of a prompt's digest, by which prompts are dealt to waves
 _REPLIES = "key string, reply string, error string"
 
 
@@ -29,8 +34,8 @@ def stored_replies(prompts: DataFrame, fn: Callable[[str], str], store: str, con
     """``(key, reply)`` for every prompt of ``prompts`` (one column ``prompt``), ``key`` being its SHA-256.
 
     Calls ``fn`` for prompts without a reply in the folder ``store``, which belongs to one model. A failed
-    call leaves no reply; with ``on_error='raise'`` the job then stops after the wave, and a later run goes on
-    with the prompts still open.
+    call leaves no reply; with ``on_error='raise'`` its task sends no more, the job stops after the wave, and a
+    later run goes on with the prompts still open.
     """
     spark = prompts.sparkSession
     spark.createDataFrame([], _REPLIES).write.mode("append").parquet(store)
@@ -41,30 +46,35 @@ def stored_replies(prompts: DataFrame, fn: Callable[[str], str], store: str, con
     open_ = (prompts.filter("prompt IS NOT NULL").select(F.sha2("prompt", 256).alias("key"), "prompt").dropDuplicates(["key"])
              .join(answered(), "key", "left_anti"))
     folder = run_folder(spark, "open_prompts")
-    open_.write.parquet(folder + "/all")
-    open_ = spark.read.parquet(folder + "/all")
-    waves = -(-open_.count() // (concurrency * WAVE_PROMPTS))
-    if waves:
-        wave = F.pmod(F.xxhash64("key"), F.lit(waves))
-        open_.withColumn("wave", wave).repartition("wave").write.partitionBy("wave").parquet(folder + "/waves")
+    open_.repartitionByRange("key").sortWithinPartitions("key").write.parquet(folder)  # in order, so that a wave reads its own part only
+    open_ = spark.read.schema("key string, prompt string").parquet(folder)
+    total = open_.count()
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        failed = False
         for batch in batches:
             rows = []
             for key, prompt in zip(batch["key"], batch["prompt"]):
+                if failed and on_error == "raise":
+                    break
                 try:
                     rows.append((key, fn(prompt), None))
                 except Exception as error:
+                    failed = True
                     rows.append((key, None, f"{type(error).__name__}: {error}"))
             yield pd.DataFrame(rows, columns=["key", "reply", "error"])
 
-    for number in range(waves):
-        sent = spark.read.parquet(folder + "/waves").filter(F.col("wave") == number).select("key", "prompt")
-        errors = Observation()
+    start, size = 0, concurrency * WAVE_PROMPTS
+    while total and start < KEYS:
+        end = min(KEYS, start + max(1, KEYS * size // total))
+        sent = open_.filter((F.col("key") >= f"{start:012x}") & (F.col("key") < (f"{end:012x}" if end < KEYS else "g")))
+        errors, began = Observation(), time.monotonic()
         replies = sent.repartition(concurrency).mapInPandas(call, _REPLIES).observe(errors, F.max("error").alias("error"))
         replies.write.mode("append").parquet(store)
         if on_error == "raise" and errors.get.get("error"):
             raise ModelCallFailed(errors.get["error"])
+        seconds = time.monotonic() - began
+        start, size = end, size * 2 if seconds < WAVE_SECONDS / 2 else max(concurrency, size // 2) if seconds > WAVE_SECONDS else size
     return answered()
 
 
