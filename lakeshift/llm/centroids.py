@@ -16,7 +16,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,10 +59,26 @@ def partial_distances(block: bytes, centroids: np.ndarray) -> np.ndarray:
     return found.astype(np.min_scalar_type(int(found.max())))
 
 
-def distances(blocks: RDD, slices: list[np.ndarray]) -> RDD:
-    """(chunk, distances of its rows to every centroid), the partial distances of all its blocks added up."""
-    partial = blocks.map(lambda b: (b[0][0], partial_distances(b[1], slices[b[0][1]])))
-    return partial.reduceByKey(lambda a, b: np.add(a, b, dtype=np.int64), blocks.getNumPartitions())
+def nearest(blocks: DataFrame, slices: list[np.ndarray]) -> DataFrame:
+    """chunk, labels and distances: the nearest centroid of each of its rows and how far it is, the partial distances
+    of all blocks added up."""
+    clusters = len(slices[0])
+
+    def measure(batches):
+        for batch in batches:
+            for chunk, shard, block in zip(*[batch.column(c) for c in ("chunk", "shard", "block")]):
+                far = partial_distances(block.as_py(), slices[shard.as_py()])
+                yield pa.RecordBatch.from_arrays([pa.array([chunk.as_py()]), pa.array([far.dtype.str]), pa.array([far.tobytes()])],
+                                                 ["chunk", "kind", "far"])
+
+    def add(table: pa.Table) -> pa.Table:
+        far = sum(np.frombuffer(f, kind).reshape(clusters, -1).astype(np.int64)
+                  for kind, f in zip(table["kind"].to_pylist(), table["far"].to_pylist()))
+        labels = far.argmin(axis=0).astype(np.min_scalar_type(clusters))
+        return pa.table({"chunk": table["chunk"][:1], "labels": [labels.tobytes()], "distances": [far.min(axis=0).tobytes()]})
+
+    far = blocks.mapInArrow(measure, "chunk long, kind string, far binary")
+    return far.groupBy("chunk").applyInArrow(add, "chunk long, labels binary, distances binary")
 
 
 def label_sums(block: bytes, labels: np.ndarray, clusters: int) -> np.ndarray:
@@ -71,18 +87,30 @@ def label_sums(block: bytes, labels: np.ndarray, clusters: int) -> np.ndarray:
     return np.stack([np.append(rows[labels == c].sum(axis=0, dtype=np.int64), (labels == c).sum()) for c in range(clusters)])
 
 
-def updated(slices: list[np.ndarray], blocks: RDD) -> list[np.ndarray]:
+def updated(slices: list[np.ndarray], blocks: DataFrame) -> list[np.ndarray]:
     """The slices after one round: every cluster that has vectors moves to the floor of their mean."""
-    parts, clusters = blocks.getNumPartitions(), len(slices[0])
-    labels = distances(blocks, slices).mapValues(lambda d: d.argmin(axis=0).astype(np.min_scalar_type(clusters)))
-    labels = labels.flatMap(lambda c: [((c[0], s), c[1]) for s in range(len(slices))]).partitionBy(parts)
+    clusters = len(slices[0])
+    # Stored, so that Spark knows its size: while it is small, the blocks are not shuffled.
+    labels = stored(nearest(blocks, slices).select("chunk", "labels"), "centroid_rounds")
 
-    def move(shard: int, sums: np.ndarray) -> np.ndarray:
+    def add(batches):
+        sums = {}
+        for batch in batches:
+            for shard, block, of in zip(*[batch.column(c) for c in ("shard", "block", "labels")]):
+                of = np.frombuffer(of.as_py(), np.min_scalar_type(clusters))
+                sums[shard.as_py()] = sums.get(shard.as_py(), 0) + label_sums(block.as_py(), of, clusters)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
+                                         ["shard", "sums"])
+
+    def move(table: pa.Table) -> pa.Table:
+        sums = sum(np.frombuffer(s, np.int64).reshape(clusters, -1) for s in table["sums"].to_pylist())
         count = sums[:, -1:]
-        return np.where(count > 0, sums[:, :-1] // np.maximum(count, 1), slices[shard])
+        moved = np.where(count > 0, sums[:, :-1] // np.maximum(count, 1), slices[table["shard"][0].as_py()])
+        return pa.table({"shard": table["shard"][:1], "centroids": [moved.tobytes()]})
 
-    sums = blocks.join(labels).map(lambda b: (b[0][1], label_sums(*b[1], clusters))).reduceByKey(np.add, len(slices))
-    moved = dict(sums.map(lambda s: (s[0], move(*s))).collect())
+    sums = blocks.join(labels, "chunk").mapInArrow(add, "shard int, sums binary")
+    moved = {r.shard: np.frombuffer(r.centroids, np.int64).reshape(clusters, -1)
+             for r in sums.groupBy("shard").applyInArrow(move, "shard int, centroids binary").collect()}
     return [moved[s] for s in range(len(slices))]
 
 
@@ -112,19 +140,18 @@ def cluster(vectors: DataFrame, dimensions: int = DIMENSIONS, clusters: int = CL
     if not len(start):
         return spark.createDataFrame([], "vec_id long, cluster int, distance long, cluster_inertia long, inertia long, centroid_sha256 string")
     slices = [start[:, i : i + width] for i in range(0, dimensions, width)]
-    blocks = packed.select("chunk", "blocks").rdd.flatMap(lambda r: [((r[0], s), bytes(b)) for s, b in enumerate(r[1])])
-    blocks = blocks.partitionBy(max(blocks.getNumPartitions(), spark.sparkContext.defaultParallelism))
+    blocks = packed.select("chunk", F.posexplode("blocks").alias("shard", "block"))
+    blocks = stored(blocks.repartition("chunk", "shard"), "centroid_blocks")
     for _ in range(rounds):
         slices = updated(slices, blocks)
 
-    found = distances(blocks, slices).map(lambda c: (c[0], c[1].argmin(axis=0).astype(np.int32).tobytes(),
-                                                     c[1].min(axis=0).astype(np.int64).tobytes()))
-    found = spark.createDataFrame(found, "chunk long, clusters binary, distances binary")
+    found = stored(nearest(blocks, slices), "centroid_nearest")
+    kind = np.min_scalar_type(len(start))
 
     def unpack(batches):
         for batch in batches:
-            for ids, labels, far in zip(*[batch.column(c).to_pylist() for c in ("ids", "clusters", "distances")]):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(ids, np.int64)), pa.array(np.frombuffer(labels, np.int32)),
+            for ids, labels, far in zip(*[batch.column(c).to_pylist() for c in ("ids", "labels", "distances")]):
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(ids, np.int64)), pa.array(np.frombuffer(labels, kind).astype(np.int32)),
                                                   pa.array(np.frombuffer(far, np.int64))], ["vec_id", "cluster", "distance"])
 
     rows = packed.select("chunk", "ids").join(found, "chunk").mapInArrow(unpack, "vec_id long, cluster int, distance long")

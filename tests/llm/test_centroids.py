@@ -1,6 +1,10 @@
 """Clusters of embeddings: a plain k-means over whole vectors as comparison, and odd rows."""
 
 import hashlib
+import os
+import subprocess
+import sys
+import tempfile
 from math import floor
 
 import pytest
@@ -52,3 +56,25 @@ def test_few_vectors(spark):
     got = job.cluster(table, dimensions=2, clusters=5, rounds=2).collect()
     assert sorted(map(tuple, got)) == plain_clusters([(1, [1.0, 2.0]), (2, [1.0, 2.0])], 5, 2)
     assert job.cluster(table.limit(0), dimensions=2).count() == 0
+
+
+TASKS = """
+import glob, json, sys
+from pyspark.sql import SparkSession
+from lakeshift.llm.centroids import cluster
+spark = (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", sys.argv[1] + "/shared")
+         .config("spark.default.parallelism", "200").config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", sys.argv[1])
+         .config("spark.eventLog.rolling.enabled", "false").config("spark.eventLog.compress", "false").getOrCreate())
+vectors = spark.range(0, 40, 1, 2).selectExpr("id AS vec_id", "array(id * 0.5D, -id * 0.25D) AS embedding")
+print("rows", len(cluster(vectors, dimensions=2, clusters=3, rounds=5).collect()))
+spark.stop()
+print("tasks", sum('"Event":"SparkListenerTaskEnd"' in line for line in open(glob.glob(sys.argv[1] + "/local-*")[0])))
+"""
+
+
+def test_few_vectors_on_a_large_cluster():
+    """The number of tasks follows the vectors: not every round has one for each of 200 cores."""
+    run = subprocess.run([sys.executable, "-c", TASKS, tempfile.mkdtemp(prefix="centroids-")], capture_output=True, text=True,
+                         cwd=os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
+    found = run.stdout.split()
+    assert found[:2] == ["rows", "40"] and int(found[3]) < 1000, run.stdout + run.stderr[-2000:]
