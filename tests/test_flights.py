@@ -175,27 +175,26 @@ def test_quarantine_tables_hold_the_split(spark, data_root):
 SPILLS = """
 import glob, json, sys
 from pyspark.sql import SparkSession
-from lakeshift.plans.flights import flights_header_quarantine
-spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.checkpoint.dir", sys.argv[2] + "/shared")
-         .config("spark.sql.warehouse.dir", sys.argv[2] + "/warehouse").config("spark.eventLog.enabled", "true")
-         .config("spark.eventLog.dir", sys.argv[2]).config("spark.eventLog.rolling.enabled", "false").config("spark.eventLog.compress", "false")
+from lakeshift.plans.flights import quarantine_headers
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.warehouse.dir", sys.argv[1] + "/warehouse")
+         .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", sys.argv[1]).config("spark.eventLog.rolling.enabled", "false").config("spark.eventLog.compress", "false")
          .config("spark.shuffle.spill.numElementsForceSpillThreshold", "10").getOrCreate())
-flights_header_quarantine(spark, sys.argv[1]).collect()
+raw = spark.range(0, 100, 1, 2).selectExpr("id", "if(id % 3 = 0, 'ArrTime', string(id)) AS ArrTime")
+print(quarantine_headers(raw, sys.argv[1] + "/flights", spark, "quarantine")[2]["rows_kept"])
 spark.stop()
-events = [json.loads(line) for line in open(max(glob.glob(sys.argv[2] + "/local-*")))]
+events = [json.loads(line) for line in open(glob.glob(sys.argv[1] + "/local-*")[0])]
 print("spilled", sum(e["Task Metrics"]["Memory Bytes Spilled"] for e in events if e["Event"] == "SparkListenerTaskEnd"))
 """
 
 
-def test_quarantine_does_not_sort_rows(data_root):
+def test_quarantine_does_not_sort_rows():
     """A session that spills every sort of more than ten rows spills nothing."""
     import subprocess
     import sys
     import tempfile
-    folder = tempfile.mkdtemp(prefix="quarantine-")
-    run = subprocess.run([sys.executable, "-c", SPILLS, os.path.join(data_root, "odd"), folder], capture_output=True, text=True,
+    run = subprocess.run([sys.executable, "-c", SPILLS, tempfile.mkdtemp(prefix="quarantine-")], capture_output=True, text=True,
                          cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    assert run.stdout.split()[-2:] == ["spilled", "0"], run.stderr[-2000:]
+    assert run.stdout.split() == ["66", "spilled", "0"], run.stdout + run.stderr[-2000:]
 
 
 def test_integer_and_decimal_text_against_python(spark):
