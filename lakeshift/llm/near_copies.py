@@ -6,7 +6,8 @@ that occurs in at least 75% of its n lists, so it occurs in one of the shortest
 only those are merged to find candidates. The long lists are never merged; a candidate is looked up
 in them by binary search, and it stays when it reaches the required overlap.
 
-Inverted lists are built once, by ranges of shingles. Shingles that one text alone holds link
+Every text is hashed once: the same pass names the document's set and deals its shingles to inverted
+lists, by ranges of shingles. Shingles that one text alone holds link
 nothing, so only the others go back to their documents, and documents that hold too few of them are
 done. Documents with equal sets count as one throughout. Within a list, documents are first compared
 with one pivot; only those that are still in different components are compared with each other. A
@@ -29,13 +30,15 @@ from lakeshift.sources.tables import load
 
 WORDS = 5
 SIMILAR = 75  # per cent
-RANGE_SHINGLES = 3_000_000  # shingles in one range of the inverted lists, about 150 MB for its task
+RANGE_BYTES = 15_000_000  # of text for each range of the inverted lists: two to three million words, about 150 MB for its task
 BATCH_SHINGLES = 1_000_000
 LOW_BITS = 40
 FIRST = 12
 
-LISTS = "range int, keys binary, sizes binary, counts binary, shingles binary"
+#: Ranges below 0 hold documents (doc_ids, with the key and the size of their sets), the others shingles.
+LISTS = "range int, keys binary, sizes binary, counts binary, shingles binary, doc_ids array<long>"
 SHARED = LISTS + ", texts binary"
+DOC_IDS = pa.list_(pa.int64())
 SETS = "set_key long, size long, rare array<long>, shingles binary"
 
 
@@ -54,16 +57,16 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles ^ np.uint64(len(shingles))).sum()], np.uint64)).astype(np.int64)[0])
 
 
-def profiles(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and set_key of every row."""
+def profiles(lists: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and set_key of every document in `lists`."""
 
     def profile(batches):
         for batch in batches:
-            sets = [shingle_set(t) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                                              pa.array([set_key(s) for s in sets], pa.int64())], ["doc_id", "n_shingles", "set_key"])
+            for keys, sizes, doc_ids in zip(*[batch.column(c) for c in ("keys", "sizes", "doc_ids")]):
+                yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(np.frombuffer(sizes.as_py(), "<i4").astype(np.int64)),
+                                                  pa.array(np.frombuffer(keys.as_py(), "<i8"))], ["doc_id", "n_shingles", "set_key"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, n_shingles long, set_key long")
+    return lists.where("range < 0").select("keys", "sizes", "doc_ids").mapInArrow(profile, "doc_id long, n_shingles long, set_key long")
 
 
 def _runs(values: np.ndarray) -> np.ndarray:
@@ -83,8 +86,8 @@ def _packed(ranges: np.ndarray, keys: np.ndarray, sizes: np.ndarray, columns: li
         rows.append([int(ranges[start]), of[first].tobytes(), sizes[start:end][first].astype("<i4").tobytes(), counts.tobytes(),
                      *[c[start:end].tobytes() for c in columns]])
     kinds = [pa.int32(), *[pa.binary()] * (3 + len(columns))]
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)],
-                                      ["range", "keys", "sizes", "counts", *names])
+    return pa.RecordBatch.from_arrays([*[pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], pa.nulls(len(rows), DOC_IDS)],
+                                      ["range", "keys", "sizes", "counts", *names, "doc_ids"])
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +97,8 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def inverted_lists(docs: DataFrame, ranges: int) -> DataFrame:
-    """The shingles of all documents, dealt to `ranges` ranges. A set that a task meets again is left out."""
+    """The shingles of all documents, dealt to `ranges` ranges, and the documents themselves, dealt to as
+    many ranges below 0. The shingles of a set that a task meets again are left out."""
 
     def deal(sets, keys):
         sizes = np.array([len(s) for s in sets])
@@ -105,12 +109,20 @@ def inverted_lists(docs: DataFrame, ranges: int) -> DataFrame:
         of = of[order]
         return _packed(to[order], np.array(keys, "<i8")[of], sizes[of], [low], ["shingles"])
 
+    def documents(doc_ids, keys, sizes):
+        row = {"range": -1 - int(keys.sum()) % ranges, "keys": keys.astype("<i8").tobytes(), "sizes": sizes.astype("<i4").tobytes(),
+               "counts": None, "shingles": None, "doc_ids": doc_ids.to_pylist()}
+        kinds = [pa.int32(), *[pa.binary()] * 4, DOC_IDS]
+        return pa.RecordBatch.from_arrays([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
+
     def read(batches):
         seen, sets, keys, size = set(), [], [], 0
         for batch in batches:
-            for text in batch.column(0):
+            of_batch = []
+            for text in batch.column("text"):
                 found = shingle_set(text.as_py())
                 key = set_key(found)
+                of_batch.append((key, len(found)))
                 if len(found) and key not in seen:
                     seen.add(key)
                     sets.append(found)
@@ -119,16 +131,21 @@ def inverted_lists(docs: DataFrame, ranges: int) -> DataFrame:
                 if size >= BATCH_SHINGLES:
                     yield deal(sets, keys)
                     sets, keys, size = [], [], 0
+            if of_batch:
+                yield documents(batch.column("doc_id"), *np.array(of_batch, np.int64).T)
         if sets:
             yield deal(sets, keys)
 
-    return docs.select("text").mapInArrow(read, LISTS)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, LISTS)
 
 
 def shared_shingles(lists: DataFrame, ranges: int) -> DataFrame:
-    """Shingles that several sets hold, with the number of sets, dealt by set."""
+    """Shingles that several sets hold, with the number of sets, dealt by set. Documents stay as they are."""
+    columns = [c.split()[0] for c in SHARED.split(", ")]
 
     def share(table: pa.Table) -> pa.Table:
+        if table["range"][0].as_py() < 0:
+            return table.append_column("texts", pa.nulls(len(table), pa.binary())).select(columns)
         of, sizes = _unpacked(table)
         low = np.zeros((len(of), 8), np.uint8)
         low[:, : LOW_BITS // 8] = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint8).reshape(-1, LOW_BITS // 8)
@@ -148,7 +165,8 @@ def shared_shingles(lists: DataFrame, ranges: int) -> DataFrame:
         by = np.lexsort((of[order], to))
         order = order[by]
         names = shingles[order].astype("<i8") + (table["range"][0].as_py() << LOW_BITS)
-        return pa.Table.from_batches([_packed(to[by], of[order], sizes[order], [names, texts[by].astype("<i4")], ["shingles", "texts"])])
+        packed = _packed(to[by], of[order], sizes[order], [names, texts[by].astype("<i4")], ["shingles", "texts"])
+        return pa.Table.from_batches([packed]).select(columns)
 
     return lists.groupBy("range").applyInArrow(share, SHARED)
 
@@ -173,7 +191,7 @@ def candidate_sets(shared: DataFrame) -> DataFrame:
         return pa.table({"set_key": pa.array([r[0] for r in rows], pa.int64()), "size": pa.array([r[1] for r in rows], pa.int64()),
                          "rare": pa.array([r[2] for r in rows], pa.list_(pa.int64())), "shingles": pa.array([r[3] for r in rows], pa.binary())})
 
-    return shared.groupBy("range").applyInArrow(choose, SETS)
+    return shared.where("range >= 0").groupBy("range").applyInArrow(choose, SETS)
 
 
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -235,6 +253,8 @@ def set_components(sets: DataFrame) -> DataFrame:
                  .select(F.col("pivot.set_key").alias("a"), F.col("set_key").alias("b")).distinct())
         links = stored(similar(pairs, sets), "near_copies_links")
         found = components(found.where("node != component").union(links))
+        # Components only grow, so a list within one of them stays there.
+        entries = mixed.select(*entries.columns)
     # A pair is compared once: it counts in the first list that both sets are in, as far as FIRST lists tell.
     first = sets.select("set_key", F.slice("rare", 1, FIRST).alias("first"))
     place = F.array_position("first", F.col("shingle")).cast("int")
@@ -254,9 +274,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
     by its smallest doc_id. Rows without words are linked with nothing. An empty table gives no rows;
     further columns are not read.
     """
-    rows = stored(profiles(docs), "near_copies_profiles")
-    ranges = -(-(rows.agg(F.sum("n_shingles")).first()[0] or 0) // RANGE_SHINGLES) or 1
-    sets = stored(candidate_sets(shared_shingles(inverted_lists(docs, ranges), ranges)), "near_copies_sets")
+    ranges = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES) or 1
+    shared = stored(shared_shingles(inverted_lists(docs, ranges), ranges), "near_copies_shared")
+    rows = stored(profiles(shared), "near_copies_profiles")
+    sets = stored(candidate_sets(shared), "near_copies_sets")
     first = rows.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
     joined = first.join(set_components(sets).withColumnRenamed("node", "set_key"), "set_key", "left")
     joined = stored(joined.withColumn("component", F.coalesce("component", "set_key")), "near_copies_components")

@@ -55,3 +55,12 @@ def test_nothing_left_to_compare(spark, copies):
     rows = [(10 * i + c, " ".join(f"w{i}x{k}" for k in range(20)) + f" end{c}" * (c > 0)) for i in range(5) for c in range(copies)]
     found = job.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _brute(rows)
+
+
+def test_one_pass_names_documents_and_deals_shingles(spark):
+    """The lists hold every document with its set, so that no text is hashed again for them."""
+    rows = [(1, "a b c d e f"), (2, "A b c d e f"), (2, None), (None, "a b c d e f"), (4, "one two")]
+    lists = job.inverted_lists(spark.createDataFrame(rows, "doc_id long, text string"), 3)
+    found = job.profiles(lists).collect()
+    assert Counter((r.doc_id, r.n_shingles) for r in found) == Counter([(1, 2), (2, 2), (2, 0), (None, 2), (4, 1)])
+    assert len({r.set_key for r in found}) == 3
