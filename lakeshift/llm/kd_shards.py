@@ -108,7 +108,8 @@ def shard(docs: DataFrame, shards: int | None = None, target_bytes: int | None =
     rows, narrow = rows.withColumns(begin), narrow.withColumns(begin)
     for level in range((shards - 1).bit_length()):
         splits = _split(narrow, level)
-        rows, narrow = _descend(rows, splits, level), _descend(narrow, splits, level)
+        # Stored, so that the next level starts from the nodes instead of repeating all earlier splits.
+        rows, narrow = _descend(rows, splits, level), stored(_descend(narrow, splits, level), "kd_nodes")
     blocks = -(-narrow.count() // (shards * SLOT_ROWS)) or 1
     block = F.pmod(F.xxhash64("doc_id", F.lit("slot")), F.lit(blocks)).alias("block")
     before = Window.partitionBy("node").orderBy("block")

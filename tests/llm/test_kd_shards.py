@@ -35,3 +35,18 @@ def test_odd_rows(spark):
     found = job.shard(docs, target_bytes=50_000).collect()
     assert sorted(r.doc_id for r in found) == [1, 1, 2, 3] and found[0].asDict().keys() >= {"text", "shard", "slot"}
     assert job.shard(docs.limit(0), 4).count() == 0
+
+
+def test_levels_do_not_repeat_earlier_splits(spark, monkeypatch, capsys):
+    """Each level reads the nodes that the level before stored, so plans do not grow with the shards."""
+    split = job._split
+
+    def explained(rows, level):
+        rows.explain()
+        return split(rows, level)
+
+    monkeypatch.setattr(job, "_split", explained)
+    docs = spark.createDataFrame([(i, "word " * (i % 40)) for i in range(400)], "doc_id long, text string")
+    assert job.shard(docs, 8).count() == 400
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 3 and "Join" not in plans
